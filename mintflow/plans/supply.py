@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintflow.functions import json
-from mintflow.functions.amounts import checked, lenient, no_error, strip_quotes, tokens
+from mintflow.functions.amounts import MICRO, checked, lenient, no_error, strip_quotes, tokens
 from mintflow.functions.time import day, since
 from mintflow.operators.daily import by_day, with_checked_amount
 from mintflow.sources import Sources

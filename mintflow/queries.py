@@ -8,9 +8,14 @@ folder.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mintflow.plans import supply, users, volume
+from mintflow.plans import blocks, jobs, overview, quality, refresh, supply, users, volume
+from mintflow.session import state_root
 from mintflow.sources import Sources, load_sources as _load_sources
 
 
@@ -48,7 +53,9 @@ def usdn_circulating_supply(spark: SparkSession, root: str) -> DataFrame:
 
 
 def usdc_circulating_supply(spark: SparkSession, root: str) -> DataFrame:
-    return supply.usdc_circulating_supply(_src(spark, root))
+    """The snapshot stamped with the run clock (see ``run_clock``)."""
+    src = _src(spark, root)
+    return supply.usdc_circulating_supply(src, as_of=run_clock(src))
 
 
 def usdc_supply_reconcile(spark: SparkSession, root: str) -> DataFrame:
@@ -196,3 +203,98 @@ def usdn_dau_approx(spark: SparkSession, root: str) -> DataFrame:
 # Sources.
 def load_sources(spark: SparkSession, root: str) -> DataFrame:
     return _load_sources(_src(spark, root))
+
+
+# Run clock of the scheduled jobs: 08:00 UTC on the last day with foreign-chain
+# blocks, the morning run that sees that day.  Derived from the data, so that
+# the lookback windows hold rows whatever the wall clock says.
+def run_clock(src: Sources) -> dt.datetime:
+    last = src.chain_transactions.agg(F.max("block_date")).first()[0]
+    return dt.datetime.combine(last, dt.time(8, 0))
+
+
+def _fresh_folder(spark: SparkSession, name: str) -> str:
+    return state_root(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def daily_overview(spark: SparkSession, root: str) -> DataFrame:
+    return overview.daily_overview(_src(spark, root))
+
+
+# Block counts: the view and the rebuilt table at the run clock; the three
+# incremental tables after a full first run the day before and an incremental
+# second run at the run clock.
+def block_tx_counts_view(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return blocks.block_tx_counts_view(src, run_clock(src))
+
+
+def block_tx_counts_table(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return blocks.block_tx_counts_table(src, _fresh_folder(spark, "block_tx_counts_table"), run_clock(src))
+
+
+def _two_runs(spark: SparkSession, root: str, strategy: str) -> DataFrame:
+    src = _src(spark, root)
+    second = run_clock(src)
+    target = _fresh_folder(spark, f"block_tx_counts_{strategy}")
+    blocks.refresh_block_tx_counts(src, target, strategy, second - dt.timedelta(days=1))
+    return blocks.refresh_block_tx_counts(src, target, strategy, second)
+
+
+def block_tx_counts_merge(spark: SparkSession, root: str) -> DataFrame:
+    return _two_runs(spark, root, "merge")
+
+
+def block_tx_counts_delete_insert(spark: SparkSession, root: str) -> DataFrame:
+    return _two_runs(spark, root, "delete_insert")
+
+
+def block_tx_counts_append(spark: SparkSession, root: str) -> DataFrame:
+    return _two_runs(spark, root, "append")
+
+
+# Quality.
+def dq_null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_null_counts(_src(spark, root))
+
+
+def dq_repeated_tx_ids(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_repeated_tx_ids(_src(spark, root))
+
+
+def dq_repeated_tx_height_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_repeated_tx_height_pairs(_src(spark, root))
+
+
+def declared_data_tests(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return jobs.declared_data_tests(src, run_clock(src))
+
+
+# Scheduled jobs, writing under a fresh folder of the checkpoint storage.
+def build_all(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return jobs.build_all(src, _fresh_folder(spark, "build_all"), run_clock(src))
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Two scheduled mornings: the day before the run clock (first run builds), then the run clock."""
+    src = _src(spark, root)
+    clock = run_clock(src)
+    out = _fresh_folder(spark, "daily_refresh")
+    jobs.daily_refresh(src, out, clock - dt.timedelta(days=1))
+    return jobs.daily_refresh(src, out, clock)
+
+
+# Backfills.
+def usdc_supply_replay(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    stored = refresh.replay_supply(src, _fresh_folder(spark, "usdc_supply_replay"), refresh.USDC)
+    return refresh.published(stored, refresh.USDC)
+
+
+def usdn_supply_replay(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    stored = refresh.replay_supply(src, _fresh_folder(spark, "usdn_supply_replay"), refresh.USDN)
+    return refresh.published(stored, refresh.USDN)

@@ -87,14 +87,23 @@ class Sources:
             out._frames[name] = conform(df, name)
         return out
 
-    def where_before(self, ts_column_end) -> Sources:
-        """A copy in which every fact table holds only rows with block_timestamp before ``ts_column_end``."""
+    def within(self, start: Column | None = None, end: Column | None = None) -> Sources:
+        """A copy whose chain fact tables hold only rows with ``start <= block_timestamp < end``.
+
+        ``transactions`` is left whole: a fact's success row may be stamped later.
+        The bounds are literals, so they reach the Parquet scans.
+        """
         out = Sources(self.spark, self.root)
-        out._frames = {}
+        out._frames = dict(self._frames)
         for name in SOURCE_SCHEMAS:
-            if name == "chain_transactions":
+            if name in ("chain_transactions", "transactions"):
                 continue
-            out._frames[name] = self.table(name).where(F.col("block_timestamp") < ts_column_end)
+            df = self.table(name)
+            if start is not None:
+                df = df.where(F.col("block_timestamp") >= start)
+            if end is not None:
+                df = df.where(F.col("block_timestamp") < end)
+            out._frames[name] = df
         return out
 
     @property
