@@ -1,8 +1,9 @@
 """Reference SQL of the queries, for checking results with a second engine.
 
-Each ``sql/<name>.sql`` file states in plain SQL what the query of that name
-returns, over views named after the source tables.  Placeholders in braces
-(``{as_of}``) are run parameters.
+Each ``sql/<name>.sql`` file states in plain SQL (DuckDB dialect) what the
+query of that name returns, over views named after the source tables.  Run
+parameters follow the entry points in ``mintflow.queries``: the run clock is
+08:00 on the last day with foreign-chain blocks.
 """
 
 from __future__ import annotations
@@ -10,9 +11,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str, **params: str) -> str:
-    text = resources.files("mintflow.plans").joinpath("sql", f"{name}.sql").read_text()
-    return text.format(**params) if params else text
+def reference_sql(name: str) -> str:
+    return resources.files("mintflow.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
 def reference_names() -> list[str]:

@@ -1,0 +1,142 @@
+-- The nine declared tests over freshly built outputs: failures per test (0 passes).
+SELECT 'usdn_circulating_supply' AS model, 'unique' AS test, 'date' AS column_names, (SELECT COUNT(*) FROM (
+  SELECT date FROM (
+    WITH raw AS (
+      SELECT block_timestamp, 'mint' AS kind, replace(attribute_value, '"', '') AS v FROM block_events
+      WHERE event_type = 'hub.dollar.portal.v1.MTokenReceived' AND attribute_key = 'amount' AND block_timestamp >= TIMESTAMP '2025-03-01'
+      UNION ALL
+      SELECT block_timestamp, 'yield', replace(attribute_value, '"', '') FROM block_events
+      WHERE event_type = 'hub.dollar.v1.IndexUpdated' AND attribute_key = 'yield_accrued' AND block_timestamp >= TIMESTAMP '2025-03-01'
+      UNION ALL
+      SELECT block_timestamp, 'burn', replace(attribute_value, '"', '') FROM message_events
+      WHERE event_type = 'hub.dollar.portal.v1.USDNTokenSent' AND attribute_key = 'amount' AND block_timestamp >= TIMESTAMP '2025-03-01'),
+    facts AS (
+      SELECT CAST(block_timestamp AS DATE) AS date, kind,
+             CASE WHEN v IS NOT NULL AND TRY_CAST(v AS DECIMAL(38, 6)) IS NULL THEN error('not a number')
+                  ELSE TRY_CAST(v AS DECIMAL(38, 6)) END AS amount
+      FROM raw),
+    daily AS (
+      SELECT date, COALESCE(SUM(CASE WHEN kind = 'mint' THEN amount END), 0) AS minted,
+             COALESCE(SUM(CASE WHEN kind = 'burn' THEN amount END), 0) AS burned,
+             COALESCE(SUM(CASE WHEN kind = 'yield' THEN amount END), 0) AS yield
+      FROM facts GROUP BY date)
+    SELECT date, CAST(minted AS DOUBLE) / 1e6 AS daily_minted, CAST(burned AS DOUBLE) / 1e6 AS daily_burned,
+           CAST(yield AS DOUBLE) / 1e6 AS daily_yield, CAST(minted + yield - burned AS DOUBLE) / 1e6 AS daily_net_flow,
+           CAST(SUM(minted + yield - burned) OVER (ORDER BY date ROWS UNBOUNDED PRECEDING) AS DOUBLE) / 1e6 AS total_circulating
+    FROM daily ORDER BY date
+  ) WHERE date IS NOT NULL GROUP BY date HAVING COUNT(*) > 1
+)) AS failures
+UNION ALL
+SELECT 'usdn_circulating_supply' AS model, 'not_null' AS test, 'date' AS column_names, (SELECT COUNT(*) FROM (
+  SELECT 1 FROM (
+    WITH raw AS (
+      SELECT block_timestamp, 'mint' AS kind, replace(attribute_value, '"', '') AS v FROM block_events
+      WHERE event_type = 'hub.dollar.portal.v1.MTokenReceived' AND attribute_key = 'amount' AND block_timestamp >= TIMESTAMP '2025-03-01'
+      UNION ALL
+      SELECT block_timestamp, 'yield', replace(attribute_value, '"', '') FROM block_events
+      WHERE event_type = 'hub.dollar.v1.IndexUpdated' AND attribute_key = 'yield_accrued' AND block_timestamp >= TIMESTAMP '2025-03-01'
+      UNION ALL
+      SELECT block_timestamp, 'burn', replace(attribute_value, '"', '') FROM message_events
+      WHERE event_type = 'hub.dollar.portal.v1.USDNTokenSent' AND attribute_key = 'amount' AND block_timestamp >= TIMESTAMP '2025-03-01'),
+    facts AS (
+      SELECT CAST(block_timestamp AS DATE) AS date, kind,
+             CASE WHEN v IS NOT NULL AND TRY_CAST(v AS DECIMAL(38, 6)) IS NULL THEN error('not a number')
+                  ELSE TRY_CAST(v AS DECIMAL(38, 6)) END AS amount
+      FROM raw),
+    daily AS (
+      SELECT date, COALESCE(SUM(CASE WHEN kind = 'mint' THEN amount END), 0) AS minted,
+             COALESCE(SUM(CASE WHEN kind = 'burn' THEN amount END), 0) AS burned,
+             COALESCE(SUM(CASE WHEN kind = 'yield' THEN amount END), 0) AS yield
+      FROM facts GROUP BY date)
+    SELECT date, CAST(minted AS DOUBLE) / 1e6 AS daily_minted, CAST(burned AS DOUBLE) / 1e6 AS daily_burned,
+           CAST(yield AS DOUBLE) / 1e6 AS daily_yield, CAST(minted + yield - burned AS DOUBLE) / 1e6 AS daily_net_flow,
+           CAST(SUM(minted + yield - burned) OVER (ORDER BY date ROWS UNBOUNDED PRECEDING) AS DOUBLE) / 1e6 AS total_circulating
+    FROM daily ORDER BY date
+  ) WHERE date IS NULL
+)) AS failures
+UNION ALL
+SELECT 'usdc_circulating_supply' AS model, 'not_null' AS test, 'updated_at' AS column_names, (SELECT COUNT(*) FROM (
+  SELECT 1 FROM (
+    WITH s AS (
+      SELECT SUM(CASE WHEN event_type = 'hub.fiattokenfactory.MsgMint' THEN a END) AS m0,
+             SUM(CASE WHEN event_type = 'circle.fiattokenfactory.v1.MsgMint' THEN a END) AS m1,
+             SUM(CASE WHEN event_type = 'hub.fiattokenfactory.MsgBurn' THEN a END) AS b0,
+             SUM(CASE WHEN event_type = 'circle.fiattokenfactory.v1.MsgBurn' THEN a END) AS b1
+      FROM (SELECT event_type,
+                   TRY_CAST(CASE WHEN json_valid(attribute_value) AND json_type(attribute_value, '$.amount') NOT IN ('OBJECT', 'ARRAY')
+                                 THEN json_extract_string(attribute_value, '$.amount') END AS DECIMAL(38, 6)) AS a
+            FROM message_events
+            WHERE event_type IN ('hub.fiattokenfactory.MsgMint', 'circle.fiattokenfactory.v1.MsgMint',
+                                 'hub.fiattokenfactory.MsgBurn', 'circle.fiattokenfactory.v1.MsgBurn')
+              AND attribute_key = 'amount'))
+    SELECT (SELECT CAST(MAX(block_date) AS TIMESTAMP) + INTERVAL 8 HOUR FROM chain_transactions) AS updated_at, CAST(m0 + m1 AS DOUBLE) / 1e6 AS total_minted,
+           CAST(b0 + b1 AS DOUBLE) / 1e6 AS total_burned, CAST((m0 + m1) - (b0 + b1) AS DOUBLE) / 1e6 AS circulating_supply
+    FROM s
+  ) WHERE updated_at IS NULL
+)) AS failures
+UNION ALL
+SELECT 'usdn_daily_mints' AS model, 'not_null' AS test, 'date' AS column_names, (SELECT COUNT(*) FROM (
+  SELECT 1 FROM (
+    SELECT CAST(block_timestamp AS DATE) AS date,
+           CAST(SUM(CASE WHEN v IS NOT NULL AND TRY_CAST(v AS DECIMAL(38, 6)) IS NULL THEN error('not a number')
+                         ELSE TRY_CAST(v AS DECIMAL(38, 6)) END) AS DOUBLE) / 1e6 AS usdn_minted
+    FROM (SELECT block_timestamp, replace(attribute_value, '"', '') AS v FROM block_events
+          WHERE event_type = 'hub.dollar.portal.v1.MTokenReceived' AND attribute_key = 'amount'
+            AND block_timestamp >= TIMESTAMP '2025-03-01')
+    GROUP BY 1
+  ) WHERE date IS NULL
+)) AS failures
+UNION ALL
+SELECT 'usdn_daily_burns' AS model, 'not_null' AS test, 'date' AS column_names, (SELECT COUNT(*) FROM (
+  SELECT 1 FROM (
+    SELECT CAST(block_timestamp AS DATE) AS date,
+           CAST(SUM(CASE WHEN v IS NOT NULL AND TRY_CAST(v AS DECIMAL(38, 6)) IS NULL THEN error('not a number')
+                         ELSE TRY_CAST(v AS DECIMAL(38, 6)) END) AS DOUBLE) / 1e6 AS usdn_burned
+    FROM (SELECT block_timestamp, replace(attribute_value, '"', '') AS v FROM message_events
+          WHERE event_type = 'hub.dollar.portal.v1.USDNTokenSent' AND attribute_key = 'amount'
+            AND block_timestamp >= TIMESTAMP '2025-03-01')
+    GROUP BY 1
+  ) WHERE date IS NULL
+)) AS failures
+UNION ALL
+SELECT 'usdn_daily_yields' AS model, 'not_null' AS test, 'date' AS column_names, (SELECT COUNT(*) FROM (
+  SELECT 1 FROM (
+    SELECT CAST(block_timestamp AS DATE) AS date,
+           CAST(SUM(CASE WHEN v IS NOT NULL AND TRY_CAST(v AS DECIMAL(38, 6)) IS NULL THEN error('not a number')
+                         ELSE TRY_CAST(v AS DECIMAL(38, 6)) END) AS DOUBLE) / 1e6 AS usdn_yield
+    FROM (SELECT block_timestamp, replace(attribute_value, '"', '') AS v FROM block_events
+          WHERE event_type = 'hub.dollar.v1.IndexUpdated' AND attribute_key = 'yield_accrued'
+            AND block_timestamp >= TIMESTAMP '2025-03-01')
+    GROUP BY 1
+  ) WHERE date IS NULL
+)) AS failures
+UNION ALL
+SELECT 'block_tx_counts_merge' AS model, 'unique_combination' AS test, 'block_number,block_date' AS column_names, (SELECT COUNT(*) FROM (
+  SELECT block_number, block_date FROM (
+    WITH clock AS (SELECT CAST(MAX(block_date) AS TIMESTAMP) + INTERVAL 8 HOUR AS t FROM chain_transactions)
+    SELECT block_number, block_date, COUNT(*) AS total_tx_per_block
+    FROM chain_transactions, clock
+    WHERE CAST(block_date AS TIMESTAMP) >= clock.t - INTERVAL 7 DAY
+    GROUP BY block_number, block_date
+  ) GROUP BY block_number, block_date HAVING COUNT(*) > 1
+)) AS failures
+UNION ALL
+SELECT 'block_tx_counts_delete_insert' AS model, 'unique_combination' AS test, 'block_number,block_date' AS column_names, (SELECT COUNT(*) FROM (
+  SELECT block_number, block_date FROM (
+    WITH clock AS (SELECT CAST(MAX(block_date) AS TIMESTAMP) + INTERVAL 8 HOUR AS t FROM chain_transactions)
+    SELECT block_number, block_date, COUNT(*) AS total_tx_per_block
+    FROM chain_transactions, clock
+    WHERE CAST(block_date AS TIMESTAMP) >= clock.t - INTERVAL 7 DAY
+    GROUP BY block_number, block_date
+  ) GROUP BY block_number, block_date HAVING COUNT(*) > 1
+)) AS failures
+UNION ALL
+SELECT 'block_tx_counts_append' AS model, 'unique_combination' AS test, 'block_number,block_date' AS column_names, (SELECT COUNT(*) FROM (
+  SELECT block_number, block_date FROM (
+    WITH clock AS (SELECT CAST(MAX(block_date) AS TIMESTAMP) + INTERVAL 8 HOUR AS t FROM chain_transactions)
+    SELECT block_number, block_date, COUNT(*) AS total_tx_per_block
+    FROM chain_transactions, clock
+    WHERE CAST(block_date AS TIMESTAMP) >= clock.t - INTERVAL 7 DAY
+    GROUP BY block_number, block_date
+  ) GROUP BY block_number, block_date HAVING COUNT(*) > 1
+)) AS failures
