@@ -2,8 +2,8 @@
 
 An activity leg yields ``(activity_date, user_address)`` rows, duplicates
 kept.  The marts read each source table once (legs on the same table share a
-scan through ``explode``), keep non-null addresses, apply the success check
-once as a semi join and count distinct users in one pass.
+scan through ``explode``), keep non-null addresses, join ``transactions``
+once and count distinct users in one pass.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mintflow.functions import json
 from mintflow.functions.amounts import strip_quotes
 from mintflow.functions.time import day, since
-from mintflow.operators.success import join_successful, semi_successful
+from mintflow.operators.success import join_successful
 from mintflow.operators.users import active_new_cumulative, approx_active
 from mintflow.sources import Sources
 from mintflow.spec import HUB, ChainSpec
@@ -187,7 +187,10 @@ def usdc_activity_pairs(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
     swaps = src.swaps.where(since(spec.usdc_start) & _either_side(spec.usdc_denom)).select(
         "tx_id", day().alias("date"), F.col("sender").alias("address"))
     pairs = reduce(DataFrame.unionByName, [bridge, cctp, messages, swaps]).where(_home("address", spec))
-    return semi_successful(pairs, src.transactions).select("date", "address")
+    # An inner join (not a semi join, which the optimizer would push below the
+    # union, once per source) keeps one join against transactions; the distinct
+    # that follows absorbs the rows a repeated transaction adds.
+    return join_successful(pairs, src.transactions).select("date", "address")
 
 
 def usdn_activity_pairs(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
@@ -206,7 +209,7 @@ def usdn_activity_pairs(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
         .when(_has_usdn_coins(doc, spec) > 0, F.array(json.scalar(doc, "$.from_address"), json.scalar(doc, "$.to_address")))
     )
     messages = msgs.select(*_TX_HEIGHT, day().alias("date"), F.explode(addresses).alias("address"))
-    messages = semi_successful(messages.where(F.col("address").isNotNull()), src.transactions, _TX_HEIGHT)
+    messages = join_successful(messages.where(F.col("address").isNotNull()), src.transactions, _TX_HEIGHT)
     pairs = reduce(DataFrame.unionByName, [bridge, swaps, portal, messages.select("date", "address")])
     return pairs.where(F.col("address").isNotNull())
 
