@@ -1,7 +1,13 @@
 """Reading JSON text columns.
 
-Bodies are parsed once into a variant (``try_parse_json``): malformed text
-gives NULL as a whole, so no field of a truncated body is ever read.
+A body is parsed once with ``from_json`` into a struct holding only the
+top-level fields a job needs, each as a ``variant``, so scalars can be told
+from objects and arrays.  ``from_json`` keeps the fields it read before a
+syntax error, so the struct also carries a corrupt-record column, and
+:func:`field` returns NULL for every field of such a body.
+
+Project :func:`parse` as a column of its own and read it with :func:`field`
+in a later projection: the parse then runs once per row.
 """
 
 from __future__ import annotations
@@ -10,31 +16,41 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse(text: Column | str) -> Column:
-    """JSON text to a variant; NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+_CORRUPT = "_corrupt_record"
 
 
-def scalar(doc: Column, path: str) -> Column:
+def parse(text: Column | str, *fields: str) -> Column:
+    """JSON text to a struct of the given top-level fields (as variants) and a corrupt-record flag."""
+    col = F.col(text) if isinstance(text, str) else text
+    schema = ", ".join(f"`{f}` variant" for f in fields) + f", `{_CORRUPT}` string"
+    return F.from_json(col, schema, {"columnNameOfCorruptRecord": _CORRUPT})
+
+
+def field(doc: Column | str, name: str) -> Column:
+    """A top-level field of a parsed body as a variant; NULL when missing or when the body is not valid JSON."""
+    doc = F.col(doc) if isinstance(doc, str) else doc
+    return F.when(doc[_CORRUPT].isNull(), doc[name])
+
+
+def scalar(value: Column, path: str = "$") -> Column:
     """A JSON scalar as text: NULL when missing, JSON null, an object or an array."""
-    raw = F.try_variant_get(doc, path, "variant")
+    raw = value if path == "$" else F.try_variant_get(value, path, "variant")
     kind = F.schema_of_variant(raw)
     return F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(None).cast("string")).otherwise(
-        F.try_variant_get(doc, path, "string")
+        F.try_variant_get(raw, "$", "string")
     )
 
 
-def text(doc: Column, path: str) -> Column:
+def text(value: Column, path: str = "$") -> Column:
     """A JSON value as text: strings unquoted, objects and arrays as JSON text."""
-    return F.try_variant_get(doc, path, "string")
+    return F.try_variant_get(value, path, "string")
 
 
-def items(doc: Column, path: str) -> Column:
+def items(value: Column, path: str = "$") -> Column:
     """A JSON array as ``array<variant>``; NULL when missing or not an array."""
-    return F.try_variant_get(doc, path, "array<variant>")
+    return F.try_variant_get(value, path, "array<variant>")
 
 
-def is_non_array(doc: Column, path: str) -> Column:
-    """True when the field holds a non-null JSON value that is not an array."""
-    raw = F.try_variant_get(doc, path, "variant")
-    return raw.isNotNull() & ~F.is_variant_null(raw) & ~F.schema_of_variant(raw).startswith("ARRAY")
+def is_non_array(value: Column) -> Column:
+    """True when the value is present, not JSON null and not an array."""
+    return value.isNotNull() & ~F.is_variant_null(value) & ~F.schema_of_variant(value).startswith("ARRAY")

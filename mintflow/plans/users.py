@@ -54,16 +54,28 @@ def _either_side(spec_denom: str) -> Column:
     return (F.col("token_denom_in") == spec_denom) | (F.col("token_denom_out") == spec_denom)
 
 
-def _first_coin_denom(doc: Column) -> Column:
-    return json.scalar(doc, "$.amount[0].denom")
+MESSAGE_FIELDS = ("signer", "from_address", "to_address", "amount")
+
+
+def _with_doc(df: DataFrame, *keep: str) -> DataFrame:
+    """Keep columns plus ``doc``: the message's fields of interest, parsed once."""
+    return df.select(*keep, json.parse("message", *MESSAGE_FIELDS).alias("doc"))
+
+
+def _msg(name: str) -> Column:
+    return json.scalar(json.field("doc", name))
+
+
+def _first_coin_denom() -> Column:
+    return json.scalar(json.field("doc", "amount"), "$[0].denom")
 
 
 def _usdn_signer_types(spec: ChainSpec) -> tuple[str, ...]:
     return (spec.transfer_msg, spec.lock_msg, spec.unlock_msg, spec.claim_msg)
 
 
-def _has_usdn_coins(doc: Column, spec: ChainSpec) -> Column:
-    return F.coalesce(F.size(F.filter(json.items(doc, "$.amount"), lambda c: json.scalar(c, "$.denom") == spec.usdn_denom)), F.lit(0))
+def _has_usdn_coins(spec: ChainSpec) -> Column:
+    return F.exists(json.items(json.field("doc", "amount")), lambda c: json.scalar(c, "$.denom") == spec.usdn_denom)
 
 
 # --- USDC legs (each keeps facts of successful transactions, once per matching row).
@@ -92,15 +104,14 @@ def usdc_act_cctp_out(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
 def usdc_act_mint_burn(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
     """Signers of the chain's own mint and burn messages; the newer names do not count."""
     kept = src.tx_messages.where(since(spec.usdc_start) & F.col("message_type").isin(spec.mint_msg_old, spec.burn_msg_old))
-    return _publish(join_successful(_out(kept, json.scalar(json.parse("message"), "$.signer")), src.transactions))
+    return _publish(join_successful(_out(_with_doc(kept, "tx_id", "block_timestamp"), _msg("signer")), src.transactions))
 
 
 def usdc_act_send(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
     """Senders of bank sends whose first coin is USDC."""
-    kept = src.tx_messages.where(since(spec.usdc_start) & (F.col("message_type") == spec.send_msg))
-    doc = json.parse("message")
-    facts = kept.select("tx_id", day().alias("date"), _first_coin_denom(doc).alias("d0"),
-                        json.scalar(doc, "$.from_address").alias("address"))
+    kept = _with_doc(src.tx_messages.where(since(spec.usdc_start) & (F.col("message_type") == spec.send_msg)),
+                     "tx_id", "block_timestamp")
+    facts = kept.select("tx_id", day().alias("date"), _first_coin_denom().alias("d0"), _msg("from_address").alias("address"))
     facts = facts.where(F.col("d0") == spec.usdc_denom).drop("d0")
     return _publish(join_successful(facts, src.transactions))
 
@@ -142,15 +153,14 @@ _TX_HEIGHT = ("tx_id", "block_height")
 def usdn_act_signer(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
     """Signers of portal transfers, vault locks and unlocks and yield claims; success on (tx_id, block_height)."""
     kept = src.tx_messages.where(since(spec.usdn_start) & F.col("message_type").isin(*_usdn_signer_types(spec)))
-    facts = _out(kept, json.scalar(json.parse("message"), "$.signer"), _TX_HEIGHT)
+    facts = _out(_with_doc(kept, *_TX_HEIGHT, "block_timestamp"), _msg("signer"), _TX_HEIGHT)
     return _publish(join_successful(facts, src.transactions, _TX_HEIGHT))
 
 
 def _usdn_send_coin_rows(src: Sources, spec: ChainSpec, field: str) -> DataFrame:
-    kept = src.tx_messages.where(since(spec.usdn_start) & (F.col("message_type") == spec.send_msg))
-    doc = json.parse("message")
-    msgs = kept.select(*_TX_HEIGHT, day().alias("date"), json.scalar(doc, f"$.{field}").alias("address"),
-                       json.items(doc, "$.amount").alias("coins"))
+    kept = _with_doc(src.tx_messages.where(since(spec.usdn_start) & (F.col("message_type") == spec.send_msg)),
+                     *_TX_HEIGHT, "block_timestamp")
+    msgs = kept.select(*_TX_HEIGHT, day().alias("date"), _msg(field).alias("address"), json.items(json.field("doc", "amount")).alias("coins"))
     coins = msgs.select(*_TX_HEIGHT, "date", "address", F.explode("coins").alias("coin"))
     coins = coins.where(json.scalar(F.col("coin"), "$.denom") == spec.usdn_denom).drop("coin")
     return join_successful(coins, src.transactions, _TX_HEIGHT)
@@ -176,14 +186,14 @@ def usdc_activity_pairs(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
     cctp = src.cctp_transactions.where(since(spec.usdc_start) & (_usdc_cctp_in(spec) | _usdc_cctp_out(spec))).select(
         "tx_id", day().alias("date"),
         F.explode(F.array(F.when(_usdc_cctp_in(spec), F.col("receiver")), F.when(_usdc_cctp_out(spec), F.col("sender")))).alias("address"))
-    msgs = src.tx_messages.where(
-        since(spec.usdc_start) & F.col("message_type").isin(spec.mint_msg_old, spec.burn_msg_old, spec.send_msg))
-    doc = json.parse("message")
+    msgs = _with_doc(src.tx_messages.where(
+        since(spec.usdc_start) & F.col("message_type").isin(spec.mint_msg_old, spec.burn_msg_old, spec.send_msg)),
+        "tx_id", "block_timestamp", "message_type")
     is_send = F.col("message_type") == spec.send_msg
     messages = msgs.select(
         "tx_id", day().alias("date"),
-        F.when(~is_send, json.scalar(doc, "$.signer"))
-        .when(_first_coin_denom(doc) == spec.usdc_denom, json.scalar(doc, "$.from_address")).alias("address"))
+        F.when(~is_send, _msg("signer"))
+        .when(_first_coin_denom() == spec.usdc_denom, _msg("from_address")).alias("address"))
     swaps = src.swaps.where(since(spec.usdc_start) & _either_side(spec.usdc_denom)).select(
         "tx_id", day().alias("date"), F.col("sender").alias("address"))
     pairs = reduce(DataFrame.unionByName, [bridge, cctp, messages, swaps]).where(_home("address", spec))
@@ -202,11 +212,11 @@ def usdn_activity_pairs(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
     portal = src.block_events.where(
         (F.col("event_type") == spec.portal_in_event) & (F.col("attribute_key") == "recipient") & start
     ).select(day().alias("date"), strip_quotes(F.col("attribute_value")).alias("address"))
-    msgs = src.tx_messages.where(start & F.col("message_type").isin(*_usdn_signer_types(spec), spec.send_msg))
-    doc = json.parse("message")
+    msgs = _with_doc(src.tx_messages.where(start & F.col("message_type").isin(*_usdn_signer_types(spec), spec.send_msg)),
+                     *_TX_HEIGHT, "block_timestamp", "message_type")
     addresses = (
-        F.when(F.col("message_type") != spec.send_msg, F.array(json.scalar(doc, "$.signer")))
-        .when(_has_usdn_coins(doc, spec) > 0, F.array(json.scalar(doc, "$.from_address"), json.scalar(doc, "$.to_address")))
+        F.when(F.col("message_type") != spec.send_msg, F.array(_msg("signer")))
+        .when(_has_usdn_coins(spec), F.array(_msg("from_address"), _msg("to_address")))
     )
     messages = msgs.select(*_TX_HEIGHT, day().alias("date"), F.explode(addresses).alias("address"))
     messages = join_successful(messages.where(F.col("address").isNotNull()), src.transactions, _TX_HEIGHT)

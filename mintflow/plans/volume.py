@@ -103,15 +103,16 @@ def usdc_swap_facts(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
 def _send_messages(src: Sources, spec: ChainSpec, start: dt.date) -> DataFrame:
     m = src.tx_messages
     kept = m.where((F.col("message_type") == spec.send_msg) & since(start))
-    doc = json.parse("message")
-    return kept.select(
+    doc = kept.select("tx_id", "block_height", "block_timestamp",
+                      json.parse("message", "from_address", "to_address", "amount").alias("doc"))
+    return doc.select(
         "tx_id",
         "block_height",
         "block_timestamp",
-        json.scalar(doc, "$.from_address").alias("from_address"),
-        json.scalar(doc, "$.to_address").alias("to_address"),
-        json.items(doc, "$.amount").alias("coins"),
-        json.is_non_array(doc, "$.amount").alias("non_array"),
+        json.scalar(json.field("doc", "from_address")).alias("from_address"),
+        json.scalar(json.field("doc", "to_address")).alias("to_address"),
+        json.items(json.field("doc", "amount")).alias("coins"),
+        F.coalesce(json.is_non_array(json.field("doc", "amount")), F.lit(False)).alias("non_array"),
     )
 
 
@@ -182,7 +183,8 @@ def usdn_vault_facts(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
     """Vault locks and unlocks, both positive; the scalar ``amount`` is strict, a missing one ignored."""
     m = src.tx_messages
     kept = m.where(F.col("message_type").isin(spec.lock_msg, spec.unlock_msg) & since(spec.usdn_vol_start))
-    amount, error = checked(json.scalar(json.parse("message"), "$.amount"), "vault message")
+    kept = kept.select("tx_id", "block_timestamp", json.parse("message", "amount").alias("doc"))
+    amount, error = checked(json.scalar(json.field("doc", "amount")), "vault message")
     return _facts(kept, "vault", amount, error)
 
 
@@ -275,12 +277,13 @@ def usdn_daily_vol(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
 def bank_send_coins(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
     """Bank sends flattened to one row per coin; unreadable or non-array amounts give none."""
     m = src.tx_messages.where(F.col("message_type") == spec.send_msg)
-    doc = json.parse("message")
-    msgs = m.select(
+    parsed = m.select("tx_id", "msg_index", "block_timestamp",
+                      json.parse("message", "from_address", "to_address", "amount").alias("doc"))
+    msgs = parsed.select(
         "tx_id", "msg_index", "block_timestamp",
-        json.scalar(doc, "$.from_address").alias("from_address"),
-        json.scalar(doc, "$.to_address").alias("to_address"),
-        json.items(doc, "$.amount").alias("coins"),
+        json.scalar(json.field("doc", "from_address")).alias("from_address"),
+        json.scalar(json.field("doc", "to_address")).alias("to_address"),
+        json.items(json.field("doc", "amount")).alias("coins"),
     )
     coins = msgs.select("*", F.posexplode("coins").alias("coin_index", "coin"))
     return coins.select(

@@ -21,9 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mintflow.functions import json
-from mintflow.functions.amounts import strip_quotes
-from mintflow.functions.time import day, since
 from mintflow.operators.daily import by_day
 from mintflow.plans import users
 from mintflow.spec import HUB, ChainSpec
@@ -36,24 +33,11 @@ DELTA_SCHEMA = "date date, d_active bigint, d_new bigint"
 
 
 def activity_stream(src, spec: ChainSpec) -> DataFrame:
-    """Streaming ``(date, address)`` pairs of the seven USDN legs, non-null addresses."""
-    start = since(spec.usdn_start)
-    bridge = src.bridge_transfers.where((F.col("token_denom") == spec.usdn_denom) & start).select(
-        day().alias("date"), F.explode(F.array("sender", "receiver")).alias("address"))
-    swaps = src.swaps.where(start & users._either_side(spec.usdn_denom)).select(day().alias("date"), F.col("sender").alias("address"))
-    portal = src.block_events.where(
-        (F.col("event_type") == spec.portal_in_event) & (F.col("attribute_key") == "recipient") & start
-    ).select(day().alias("date"), strip_quotes(F.col("attribute_value")).alias("address"))
-    msgs = src.tx_messages.where(start & F.col("message_type").isin(*users._usdn_signer_types(spec), spec.send_msg))
-    doc = json.parse("message")
-    addresses = (
-        F.when(F.col("message_type") != spec.send_msg, F.array(json.scalar(doc, "$.signer")))
-        .when(users._has_usdn_coins(doc, spec) > 0, F.array(json.scalar(doc, "$.from_address"), json.scalar(doc, "$.to_address")))
-    )
-    messages = msgs.select("tx_id", "block_height", day().alias("date"), F.explode(addresses).alias("address"))
-    ok = src.transactions.where(F.col("tx_code") == 0).select("tx_id", "block_height")
-    joined = messages.where(F.col("address").isNotNull()).join(ok, ["tx_id", "block_height"], "inner").select("date", "address")
-    return reduce(DataFrame.unionByName, [bridge, swaps, portal, joined]).where(F.col("address").isNotNull())
+    """Streaming ``(date, address)`` pairs of the seven USDN legs: the batch definition over stream sources.
+
+    Its success join becomes a stream-stream inner join.
+    """
+    return users.usdn_activity_pairs(src, spec)
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, out_root: str, batch_id: int) -> None:
