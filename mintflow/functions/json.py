@@ -6,13 +6,13 @@ from objects and arrays.  ``from_json`` keeps the fields it read before a
 syntax error, so the struct also carries a corrupt-record column, and
 :func:`field` returns NULL for every field of such a body.
 
-Project :func:`parse` as a column of its own and read it with :func:`field`
-in a later projection: the parse then runs once per row.
+Use :func:`with_doc` to add the parsed body to a DataFrame: the parse then
+runs once per row, also when later filters test the fields it yields.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,19 @@ def parse(text: Column | str, *fields: str) -> Column:
     return F.from_json(col, schema, {"columnNameOfCorruptRecord": _CORRUPT})
 
 
+def with_doc(df: DataFrame, text: str, fields: tuple[str, ...], *keep: str, name: str = "doc") -> DataFrame:
+    """The ``keep`` columns plus ``name``: column ``text`` parsed by :func:`parse`, once per row.
+
+    The parse is the element of a one-element ``explode``.  A filter on a
+    generator's output stays above the generator, so a predicate on a parsed
+    field reads the parsed column; after a plain projection the optimizer
+    would push the predicate below it and substitute the whole parse into
+    every reference (tens of parses per row).  A NULL body gives a NULL
+    ``name``; no row is added or dropped.
+    """
+    return df.select(*keep, F.explode(F.array(parse(text, *fields))).alias(name))
+
+
 def field(doc: Column | str, name: str) -> Column:
     """A top-level field of a parsed body as a variant; NULL when missing or when the body is not valid JSON."""
     doc = F.col(doc) if isinstance(doc, str) else doc

@@ -31,7 +31,7 @@ def usdc_flow_facts(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
     mints = (spec.mint_event_old, spec.mint_event_new)
     burns = (spec.burn_event_old, spec.burn_event_new)
     kept = me.where(F.col("event_type").isin(*mints, *burns) & (F.col("attribute_key") == "amount"))
-    parsed = kept.select("block_timestamp", "event_type", json.parse("attribute_value", "amount").alias("doc"))
+    parsed = json.with_doc(kept, "attribute_value", ("amount",), "block_timestamp", "event_type")
     return parsed.select(
         day().alias("date"),
         F.when(F.col("event_type").isin(*mints), F.lit("mint")).otherwise(F.lit("burn")).alias("kind"),
@@ -176,7 +176,7 @@ def usdc_circulating_supply(src: Sources, spec: ChainSpec = HUB, as_of: dt.datet
     me = src.message_events
     names = (spec.mint_event_old, spec.mint_event_new, spec.burn_event_old, spec.burn_event_new)
     kept = me.where(F.col("event_type").isin(*names) & (F.col("attribute_key") == "amount"))
-    kept = kept.select("event_type", json.parse("attribute_value", "amount").alias("doc"))
+    kept = json.with_doc(kept, "attribute_value", ("amount",), "event_type")
     amount = lenient(json.scalar(json.field("doc", "amount")))
     sums = kept.groupBy().agg(*[F.sum(F.when(F.col("event_type") == n, amount)).alias(f"s{i}") for i, n in enumerate(names)])
     minted = F.col("s0") + F.col("s1")

@@ -59,7 +59,7 @@ MESSAGE_FIELDS = ("signer", "from_address", "to_address", "amount")
 
 def _with_doc(df: DataFrame, *keep: str) -> DataFrame:
     """Keep columns plus ``doc``: the message's fields of interest, parsed once."""
-    return df.select(*keep, json.parse("message", *MESSAGE_FIELDS).alias("doc"))
+    return json.with_doc(df, "message", MESSAGE_FIELDS, *keep)
 
 
 def _msg(name: str) -> Column:

@@ -103,8 +103,7 @@ def usdc_swap_facts(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
 def _send_messages(src: Sources, spec: ChainSpec, start: dt.date) -> DataFrame:
     m = src.tx_messages
     kept = m.where((F.col("message_type") == spec.send_msg) & since(start))
-    doc = kept.select("tx_id", "block_height", "block_timestamp",
-                      json.parse("message", "from_address", "to_address", "amount").alias("doc"))
+    doc = json.with_doc(kept, "message", ("from_address", "to_address", "amount"), "tx_id", "block_height", "block_timestamp")
     return doc.select(
         "tx_id",
         "block_height",
@@ -183,7 +182,7 @@ def usdn_vault_facts(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
     """Vault locks and unlocks, both positive; the scalar ``amount`` is strict, a missing one ignored."""
     m = src.tx_messages
     kept = m.where(F.col("message_type").isin(spec.lock_msg, spec.unlock_msg) & since(spec.usdn_vol_start))
-    kept = kept.select("tx_id", "block_timestamp", json.parse("message", "amount").alias("doc"))
+    kept = json.with_doc(kept, "message", ("amount",), "tx_id", "block_timestamp")
     amount, error = checked(json.scalar(json.field("doc", "amount")), "vault message")
     return _facts(kept, "vault", amount, error)
 
@@ -277,8 +276,7 @@ def usdn_daily_vol(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
 def bank_send_coins(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
     """Bank sends flattened to one row per coin; unreadable or non-array amounts give none."""
     m = src.tx_messages.where(F.col("message_type") == spec.send_msg)
-    parsed = m.select("tx_id", "msg_index", "block_timestamp",
-                      json.parse("message", "from_address", "to_address", "amount").alias("doc"))
+    parsed = json.with_doc(m, "message", ("from_address", "to_address", "amount"), "tx_id", "msg_index", "block_timestamp")
     msgs = parsed.select(
         "tx_id", "msg_index", "block_timestamp",
         json.scalar(json.field("doc", "from_address")).alias("from_address"),
