@@ -36,3 +36,13 @@ def test_scan_reads_only_needed_columns(src01):
 def test_time_bound_pushed_as_literal(src01):
     plan = _plan(volume.leg_volume(src01, "usdn_vol_bridge"))
     assert "GreaterThanOrEqual(block_timestamp,2025-03-05T00:00)" in plan
+
+
+@pytest.mark.parametrize("build", [volume.usdc_daily_vol, volume.bank_send_coins, users.usdc_dau, users.usdn_dau,
+                                   users.usdc_act_send, supply.usdc_circulating_supply_daily])
+def test_json_parsed_once_per_scan(src01, build):
+    # A filter on a parsed field must not pull the parse into the filter, once per reference.
+    df = build(src01)
+    locations = re.findall(r"Location: InMemoryFileIndex \[([^\]]*)\]", _plan(df))
+    scans = len([loc for loc in locations if loc.endswith(("/tx_messages.parquet", "/message_events.parquet"))])
+    assert 0 < df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") <= scans
