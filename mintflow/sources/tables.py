@@ -54,6 +54,20 @@ def conform(df: DataFrame, name: str, schema: T.StructType | None = None) -> Dat
     return df.select(*cols)
 
 
+# Stored schemas of table paths already checked, per Spark application.  A
+# later read of the same path hands the stored schema to the reader, which then
+# skips schema inference (a footer read and a listing pass per table and
+# query); the declared-schema check has passed for it already.  A table
+# rewritten with other column types needs a new application, or
+# ``forget_schemas()``.
+_STORED: dict[tuple[str, str], T.StructType] = {}
+
+
+def forget_schemas() -> None:
+    """Drop the remembered stored schemas, so the next reads infer and check them again."""
+    _STORED.clear()
+
+
 class Sources:
     """The chain's source tables, read from ``{root}/{name}.parquet``.
 
@@ -76,7 +90,16 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = conform(self.spark.read.parquet(self.path(name)), name)
+            path = self.path(name)
+            key = (self.spark.sparkContext.applicationId, path)
+            stored = _STORED.get(key)
+            if stored is None:
+                df = self.spark.read.parquet(path)
+                conformed = conform(df, name)
+                _STORED[key] = T.StructType([df.schema[f.name] for f in SOURCE_SCHEMAS[name].fields])
+            else:
+                conformed = conform(self.spark.read.schema(stored).parquet(path), name)
+            self._frames[name] = conformed
         return self._frames[name]
 
     def with_frames(self, **frames: DataFrame) -> Sources:

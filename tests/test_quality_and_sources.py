@@ -6,7 +6,7 @@ import pytest
 
 from mintflow.operators import quality as q
 from mintflow.plans import jobs, quality
-from mintflow.sources import SchemaMismatch, Sources, conform, load_sources
+from mintflow.sources import SchemaMismatch, Sources, conform, forget_schemas, load_sources
 from tests.builders import sources
 from tests.conftest import data_dir
 
@@ -76,3 +76,27 @@ def test_empty_sources_give_empty_marts(spark):
     src = sources(spark)
     assert volume.usdc_daily_vol(src).count() == 0
     assert users.usdn_dau(src).count() == 0
+
+
+def test_second_read_reuses_checked_schema(spark, tmp_path):
+    root = str(tmp_path)
+    # Made-up rows; block_height stored as int, declared as bigint.
+    spark.createDataFrame([("a", 1, dt.datetime(2025, 1, 1), 10, 0, None, "m")],
+                          "tx_id string, block_height int, block_timestamp timestamp, gas_used bigint, tx_code int, "
+                          "codespace string, memo string") \
+        .write.parquet(f"{root}/transactions.parquet")
+    first = Sources(spark, root).transactions
+    second = Sources(spark, root).transactions
+    assert first.schema == second.schema
+    assert first.collect() == second.collect()
+    forget_schemas()
+    assert Sources(spark, root).transactions.schema == first.schema
+
+
+def test_table_without_declared_column_fails_on_first_read(spark, tmp_path):
+    root = str(tmp_path)
+    spark.createDataFrame([("a",)], "tx_id string").write.parquet(f"{root}/transactions.parquet")
+    with pytest.raises(SchemaMismatch, match="transactions"):
+        Sources(spark, root).transactions
+    with pytest.raises(SchemaMismatch, match="transactions"):
+        Sources(spark, root).transactions
