@@ -1,8 +1,20 @@
-"""Stream sources, batch-keyed storage and the result-table layout shared by the stream jobs."""
+"""Stream sources, batch-keyed storage and the result-table layout shared by the stream jobs.
+
+A batch-keyed table stores each micro-batch's rows under ``batch=<id>``.  Every
+``rollup_every`` batches the rows of all earlier batches are folded into one
+rollup ``upto=<id>-<tag>`` (rows of batches below ``id``), written to a fresh
+folder that counts once its ``_SUCCESS`` marker exists.  A read takes the
+newest complete rollup it may use plus the batch folders after it, so the
+work per micro-batch stays bounded however long the stream runs; a run that
+stops while writing a rollup leaves the earlier rollup and batches in use.
+"""
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +47,71 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, table, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, table: str, schema: str, before: int | None = None) -> DataFrame:
-    """All stored micro-batch rows of ``table`` (optionally only batches before ``before``)."""
-    path = os.path.join(root, table)
-    if not writes.table_exists(spark, path):
+def _stored(spark: SparkSession, root: str, table: str) -> tuple[list[int], dict[int, str]]:
+    """Batch ids stored for ``table`` and its complete rollups as ``{upto: path}``."""
+    jvm = spark._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(os.path.join(root, table))
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    batches: list[int] = []
+    rollups: dict[int, str] = {}
+    if not fs.exists(folder):
+        return batches, rollups
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if not status.isDirectory():
+            continue
+        if name.startswith("batch=") and name[6:].isdigit():
+            batches.append(int(name[6:]))
+        elif name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            rollups.setdefault(int(name[5:].split("-")[0]), os.path.join(root, table, name))
+    return sorted(batches), rollups
+
+
+def read_batches(
+    spark: SparkSession, root: str, table: str, schema: str, before: int | None = None, partition_by: str | None = None,
+) -> DataFrame:
+    """All stored rows of ``table`` from batches before ``before`` (all batches when None).
+
+    Reads the newest complete rollup covering no batch at or after ``before``
+    and the batch folders from it on.  Folders of a table partitioned by
+    ``partition_by`` are separate partitioned roots, which Spark discovers one
+    at a time, so they are read one by one (at most ``rollup_every + 1``) and
+    unioned.
+    """
+    batches, rollups = _stored(spark, root, table)
+    usable = [u for u in rollups if before is None or u <= before]
+    base = max(usable) if usable else 0
+    paths = [rollups[base]] if usable else []
+    paths += [batch_folder(root, table, b) for b in batches if b >= base and (before is None or b < before)]
+    if not paths:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(f"{schema}, batch long").parquet(path)
-    return (df.where(F.col("batch") < before) if before is not None else df).drop("batch")
+    if partition_by:
+        return reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(p) for p in paths])
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def roll_up(
+    spark: SparkSession, root: str, table: str, schema: str, upto: int,
+    fold: Callable[[DataFrame], DataFrame], partition_by: str | None = None,
+) -> None:
+    """Store ``fold`` of the rows of all batches before ``upto`` as one rollup (skipped when one exists).
+
+    ``fold`` must give rows that stand for its input in every later read
+    (sums of sums, distinct of distinct, minimum of minima).
+    """
+    if upto in _stored(spark, root, table)[1]:
+        return
+    rows = fold(read_batches(spark, root, table, schema, before=upto, partition_by=partition_by))
+    out = os.path.join(root, table, f"upto={upto:010d}-{uuid.uuid4().hex[:12]}")
+    if partition_by:
+        rows.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(out)
+    else:
+        rows.write.mode("errorifexists").parquet(out)
+
+
+def rollup_due(batch_id: int, every: int) -> int | None:
+    """The ``upto`` of the rollup due after writing ``batch_id``, or None."""
+    return batch_id + 1 if every > 0 and (batch_id + 1) % every == 0 else None
 
 
 def publish(df: DataFrame, root: str, batch_id: int) -> None:

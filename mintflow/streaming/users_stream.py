@@ -11,6 +11,8 @@ Each micro-batch then updates two state tables stored under its batch id:
 From these it derives per-day deltas of active and new users (a late row that
 moves an address's first day earlier gives -1 on the old day and +1 on the new
 one).  The published table sums the deltas per day, with a running total.
+Every ``rollup_every`` batches each of the three tables is folded into one
+rollup (distinct pairs, earliest first day per address, summed deltas).
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from mintflow.operators.daily import by_day
 from mintflow.plans import users
 from mintflow.spec import HUB, ChainSpec
-from mintflow.streaming.common import batch_folder, publish, read_batches, read_result, read_streams, write_batch
+from mintflow.streaming.common import (
+    batch_folder, publish, read_batches, read_result, read_streams, roll_up, rollup_due, write_batch,
+)
 
 TABLES = ("bridge_transfers", "swaps", "block_events", "tx_messages", "transactions")
 PAIR_SCHEMA = "address string, date date"
@@ -40,11 +44,11 @@ def activity_stream(src, spec: ChainSpec) -> DataFrame:
     return users.usdn_activity_pairs(src, spec)
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, out_root: str, batch_id: int) -> None:
+def apply_batch(spark: SparkSession, batch: DataFrame, out_root: str, batch_id: int, rollup_every: int = 100) -> None:
     """Fold one micro-batch of pairs into the stored state and publish the table."""
     fresh = batch.select("date", "address").distinct()
     days = [r[0] for r in fresh.select("date").distinct().collect()]
-    seen = read_batches(spark, out_root, "pairs", PAIR_SCHEMA, before=batch_id).where(F.col("date").isin(days))
+    seen = read_batches(spark, out_root, "pairs", PAIR_SCHEMA, before=batch_id, partition_by="date").where(F.col("date").isin(days))
     new_pairs = fresh.join(seen, ["date", "address"], "left_anti").checkpoint(eager=True)
     new_first = new_pairs.groupBy("address").agg(F.min("date").alias("first_new"))
     known = read_batches(spark, out_root, "first", FIRST_SCHEMA, before=batch_id).join(
@@ -59,10 +63,20 @@ def apply_batch(spark: SparkSession, batch: DataFrame, out_root: str, batch_id:
     ])
     new_pairs.write.mode("overwrite").partitionBy("date").parquet(batch_folder(out_root, "pairs", batch_id))
     write_batch(moved.select("address", F.col("first_new").alias("first_day")), out_root, "first", batch_id)
-    write_batch(deltas.groupBy("date").agg(F.sum("d_active").alias("d_active"), F.sum("d_new").alias("d_new")), out_root, "deltas", batch_id)
+    write_batch(_sum_deltas(deltas), out_root, "deltas", batch_id)
+    upto = rollup_due(batch_id, rollup_every)
+    if upto is not None:
+        roll_up(spark, out_root, "pairs", PAIR_SCHEMA, upto, lambda d: d.distinct(), partition_by="date")
+        roll_up(spark, out_root, "first", FIRST_SCHEMA, upto,
+                lambda d: d.groupBy("address").agg(F.min("first_day").alias("first_day")))
+        roll_up(spark, out_root, "deltas", DELTA_SCHEMA, upto, _sum_deltas)
     publish(_result(read_batches(spark, out_root, "deltas", DELTA_SCHEMA)), out_root, batch_id)
 
 
+def _sum_deltas(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("date").agg(F.sum("d_active").cast("bigint").alias("d_active"), F.sum("d_new").cast("bigint").alias("d_new"))
+
+
 def _result(deltas: DataFrame) -> DataFrame:
     daily = deltas.groupBy("date").agg(
         F.sum("d_active").cast("bigint").alias("daily_active_users"), F.sum("d_new").cast("bigint").alias("new_users"))
@@ -73,13 +87,13 @@ def _result(deltas: DataFrame) -> DataFrame:
 
 def start(
     spark: SparkSession, folders: dict[str, str], out_root: str, checkpoint: str,
-    spec: ChainSpec = HUB, max_files_per_trigger: int | None = None,
+    spec: ChainSpec = HUB, max_files_per_trigger: int | None = None, rollup_every: int = 100,
 ) -> StreamingQuery:
     src = read_streams(spark, {t: folders[t] for t in TABLES}, max_files_per_trigger)
     pairs = activity_stream(src, spec)
     return (
         pairs.writeStream.outputMode("append")
-        .foreachBatch(lambda batch, batch_id: apply_batch(spark, batch, out_root, batch_id))
+        .foreachBatch(lambda batch, batch_id: apply_batch(spark, batch, out_root, batch_id, rollup_every))
         .option("checkpointLocation", checkpoint)
         .queryName("usdn_dau_stream")
         .start()

@@ -6,7 +6,8 @@ transaction arrives, and a transaction that arrives first waits for its
 facts).  The join emits every matched pair once.  Each micro-batch sums its
 pairs per (day, channel) and stores these deltas under its batch id, together
 with the block-event days it saw; the published table is the deltas summed
-per day on the day spine, with running totals.
+per day on the day spine, with running totals.  Every ``rollup_every``
+batches the stored deltas are summed into one rollup.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from mintflow.functions.time import since
 from mintflow.operators.daily import channel_sums, running_total, spine_fill
 from mintflow.plans import volume
 from mintflow.spec import HUB, ChainSpec
-from mintflow.streaming.common import publish, read_batches, read_result, read_streams, write_batch
+from mintflow.streaming.common import publish, read_batches, read_result, read_streams, roll_up, rollup_due, write_batch
 
 TABLES = ("block_events", "cctp_transactions", "message_events", "bridge_transfers", "swaps", "tx_messages", "transactions")
 CHANNELS = ["cctp", "ibc", "swap", "send"]
@@ -32,7 +33,7 @@ DELTA_SCHEMA = "date date, channel string, amount decimal(38,6), check string"
 
 def start(
     spark: SparkSession, folders: dict[str, str], out_root: str, checkpoint: str,
-    spec: ChainSpec = HUB, max_files_per_trigger: int | None = None,
+    spec: ChainSpec = HUB, max_files_per_trigger: int | None = None, rollup_every: int = 100,
 ) -> StreamingQuery:
     src = read_streams(spark, {t: folders[t] for t in TABLES}, max_files_per_trigger)
     facts = reduce(DataFrame.unionByName, [b(src, spec) for b in volume.USDC_LEGS.values()])
@@ -47,6 +48,9 @@ def start(
         amount = F.when(F.col("check").isNotNull(), F.raise_error(F.col("check"))).otherwise(F.col("amount"))
         deltas = batch.groupBy("date", "channel").agg(F.sum(amount).alias("amount")).withColumn("check", F.lit(None).cast("string"))
         write_batch(deltas, out_root, "deltas", batch_id)
+        upto = rollup_due(batch_id, rollup_every)
+        if upto is not None:
+            roll_up(spark, out_root, "deltas", DELTA_SCHEMA, upto, _sum_deltas)
         publish(_result(read_batches(spark, out_root, "deltas", DELTA_SCHEMA)), out_root, batch_id)
 
     return (
@@ -58,6 +62,10 @@ def start(
     )
 
 
+def _sum_deltas(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("date", "channel").agg(F.sum("amount").alias("amount")).withColumn("check", F.lit(None).cast("string"))
+
+
 def _result(deltas: DataFrame) -> DataFrame:
     spine = deltas.where(F.col("channel") == SPINE).select("date").distinct()
     daily = channel_sums(deltas.where(F.col("channel") != SPINE), CHANNELS)
