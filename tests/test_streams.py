@@ -4,9 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from mintflow.plans import users
-from mintflow.streaming import users_approx_stream
-from tests.conftest import data_dir
+from mintflow.plans import supply, users
+from mintflow.streaming import usdc_supply_stream, users_approx_stream
+from tests.conftest import assert_same_rows, data_dir
 
 
 def _stage(spark, tables, inbox, wave):
@@ -31,3 +31,16 @@ def test_approx_users_stream_within_bound_of_exact(spark, src01, tmp_path):
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= max(0.05 * n, 2), (day, got[day], n)
+
+
+def test_usdc_supply_stream_equals_full_build(spark, src01, tmp_path):
+    inbox, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    folders = {t: os.path.join(inbox, t) for t in usdc_supply_stream.TABLES}
+    for wave in (0, 1):
+        _stage(spark, usdc_supply_stream.TABLES, inbox, wave)
+        query = usdc_supply_stream.start(spark, folders, out, ckpt, max_files_per_trigger=1)
+        query.processAllAvailable()
+        query.stop()
+    got = usdc_supply_stream.result(spark, out)
+    assert got.columns == supply.USDC_SUPPLY_COLUMNS
+    assert_same_rows(got.collect(), supply.usdc_circulating_supply_daily(src01).collect())
