@@ -85,21 +85,27 @@ def _result(deltas: DataFrame) -> DataFrame:
                         F.sum("new_users").over(by_day()).cast("bigint").alias("cumulative_users"))
 
 
-def start(
-    spark: SparkSession, folders: dict[str, str], out_root: str, checkpoint: str,
-    spec: ChainSpec = HUB, max_files_per_trigger: int | None = None, rollup_every: int = 100,
+def start_pairs(
+    spark: SparkSession, pairs: DataFrame, out_root: str, checkpoint: str, name: str, rollup_every: int = 100,
 ) -> StreamingQuery:
-    src = read_streams(spark, {t: folders[t] for t in TABLES}, max_files_per_trigger)
-    pairs = activity_stream(src, spec)
+    """Fold a stream of ``(date, address)`` pairs into the stored state after every micro-batch."""
     return (
         pairs.writeStream.outputMode("append")
         .foreachBatch(lambda batch, batch_id: apply_batch(spark, batch, out_root, batch_id, rollup_every))
         .option("checkpointLocation", checkpoint)
-        .queryName("usdn_dau_stream")
+        .queryName(name)
         .start()
     )
 
 
+def start(
+    spark: SparkSession, folders: dict[str, str], out_root: str, checkpoint: str,
+    spec: ChainSpec = HUB, max_files_per_trigger: int | None = None, rollup_every: int = 100,
+) -> StreamingQuery:
+    src = read_streams(spark, {t: folders[t] for t in TABLES}, max_files_per_trigger)
+    return start_pairs(spark, activity_stream(src, spec), out_root, checkpoint, "usdn_dau_stream", rollup_every)
+
+
 def result(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The latest published USDN user table, newest first."""
     df = read_result(spark, out_root)
