@@ -1,9 +1,9 @@
-"""USDC daily volume by channel kept current from streams of chain facts.
+"""Daily volume by channel of USDC or USDN kept current from streams of chain facts.
 
-The six legs' facts are joined to successful transactions with a
-stream-stream inner join (no watermark: a fact waits in state until its
-transaction arrives, and a transaction that arrives first waits for its
-facts).  The join emits every matched pair once.  Each micro-batch sums its
+The facts of legs that need a successful transaction are joined to
+successful transactions with a stream-stream inner join (no watermark: a fact
+waits in state until its transaction arrives, and a transaction that arrives
+first waits for its facts).  The join emits every matched pair once.  Each micro-batch sums its
 pairs per (day, channel) and stores these deltas under its batch id, together
 with the block-event days it saw; the published table is the deltas summed
 per day on the day spine, with running totals.  Every ``rollup_every``
@@ -26,7 +26,9 @@ from mintflow.spec import HUB, ChainSpec
 from mintflow.streaming.common import publish, read_batches, read_result, read_streams, roll_up, rollup_due, write_batch
 
 TABLES = ("block_events", "cctp_transactions", "message_events", "bridge_transfers", "swaps", "tx_messages", "transactions")
+USDN_TABLES = ("block_events", "message_events", "bridge_transfers", "swaps", "tx_messages", "transactions")
 CHANNELS = ["cctp", "ibc", "swap", "send"]
+USDN_CHANNELS = ["swap", "mint", "burn", "vault", "send", "bridge"]
 SPINE = "spine"
 DELTA_SCHEMA = "date date, channel string, amount decimal(38,6), check string"
 
@@ -35,11 +37,33 @@ def start(
     spark: SparkSession, folders: dict[str, str], out_root: str, checkpoint: str,
     spec: ChainSpec = HUB, max_files_per_trigger: int | None = None, rollup_every: int = 100,
 ) -> StreamingQuery:
+    """USDC volume: the six USDC legs, all behind the success join, on the block-event days from the USDC start."""
     src = read_streams(spark, {t: folders[t] for t in TABLES}, max_files_per_trigger)
     facts = reduce(DataFrame.unionByName, [b(src, spec) for b in volume.USDC_LEGS.values()])
+    return _start(spark, src, facts, None, CHANNELS, spec.usdc_start, out_root, checkpoint, "usdc_daily_vol_stream", rollup_every)
+
+
+def start_usdn(
+    spark: SparkSession, folders: dict[str, str], out_root: str, checkpoint: str,
+    spec: ChainSpec = HUB, max_files_per_trigger: int | None = None, rollup_every: int = 100,
+) -> StreamingQuery:
+    """USDN volume: six legs, portal mints and burns without the success join, days from the USDN volume start."""
+    src = read_streams(spark, {t: folders[t] for t in USDN_TABLES}, max_files_per_trigger)
+    legs = {k: b(src, spec) for k, b in volume.USDN_LEGS.items()}
+    checked = reduce(DataFrame.unionByName, [df for k, df in legs.items() if k not in volume.UNCHECKED_LEGS])
+    unchecked = reduce(DataFrame.unionByName, [df for k, df in legs.items() if k in volume.UNCHECKED_LEGS])
+    return _start(spark, src, checked, unchecked, USDN_CHANNELS, spec.usdn_vol_start, out_root, checkpoint, "usdn_daily_vol_stream", rollup_every)
+
+
+def _start(
+    spark: SparkSession, src, checked: DataFrame, unchecked: DataFrame | None, channels: list[str], spine_start,
+    out_root: str, checkpoint: str, name: str, rollup_every: int,
+) -> StreamingQuery:
     ok = src.transactions.where(F.col("tx_code") == 0).select("tx_id")
-    paired = facts.join(ok, "tx_id", "inner").select("date", "channel", "amount", "check")
-    days = src.block_events.where(since(spec.usdc_start)).select(
+    paired = checked.join(ok, "tx_id", "inner").select("date", "channel", "amount", "check")
+    if unchecked is not None:
+        paired = paired.unionByName(unchecked.select("date", "channel", "amount", "check"))
+    days = src.block_events.where(since(spine_start)).select(
         F.to_date("block_timestamp").alias("date"), F.lit(SPINE).alias("channel"),
         F.lit(None).cast("decimal(38,6)").alias("amount"), F.lit(None).cast("string").alias("check"))
     rows = paired.unionByName(days)
@@ -51,13 +75,13 @@ def start(
         upto = rollup_due(batch_id, rollup_every)
         if upto is not None:
             roll_up(spark, out_root, "deltas", DELTA_SCHEMA, upto, _sum_deltas)
-        publish(_result(read_batches(spark, out_root, "deltas", DELTA_SCHEMA)), out_root, batch_id)
+        publish(_result(read_batches(spark, out_root, "deltas", DELTA_SCHEMA), channels), out_root, batch_id)
 
     return (
         rows.writeStream.outputMode("append")
         .foreachBatch(emit)
         .option("checkpointLocation", checkpoint)
-        .queryName("usdc_daily_vol_stream")
+        .queryName(name)
         .start()
     )
 
@@ -66,13 +90,13 @@ def _sum_deltas(deltas: DataFrame) -> DataFrame:
     return deltas.groupBy("date", "channel").agg(F.sum("amount").alias("amount")).withColumn("check", F.lit(None).cast("string"))
 
 
-def _result(deltas: DataFrame) -> DataFrame:
+def _result(deltas: DataFrame, channels: list[str]) -> DataFrame:
     spine = deltas.where(F.col("channel") == SPINE).select("date").distinct()
-    daily = channel_sums(deltas.where(F.col("channel") != SPINE), CHANNELS)
-    filled = spine_fill(spine, daily, CHANNELS).withColumn("total", reduce(lambda a, b: a + b, [F.col(c) for c in CHANNELS]))
+    daily = channel_sums(deltas.where(F.col("channel") != SPINE), channels)
+    filled = spine_fill(spine, daily, channels).withColumn("total", reduce(lambda a, b: a + b, [F.col(c) for c in channels]))
     filled = filled.withColumn("cumulative", running_total("total"))
     return filled.select(
-        "date", *[tokens(F.col(c)).alias(f"{c}_volume") for c in CHANNELS],
+        "date", *[tokens(F.col(c)).alias(f"{c}_volume") for c in channels],
         tokens(F.col("total")).alias("total_daily_volume"), tokens(F.col("cumulative")).alias("cumulative_volume"),
     )
 
