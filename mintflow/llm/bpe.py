@@ -22,8 +22,8 @@ from mintflow.llm.words import slices
 
 #: How byte-level tokenizers split text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KNOWN_PIECES = 500_000
-TEXT_BYTES = 16 << 20
+KNOWN_PIECES = 250_000
+TEXT_BYTES = 6 << 20
 PAIR = 1 << 32
 
 
