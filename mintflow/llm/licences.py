@@ -135,7 +135,7 @@ def scan_licences(
     above = own.where("directory is not null").select("directory").distinct().select("directory", depth.alias("depth")).select(
         "directory", "depth", F.array_join(F.slice(parts, F.lit(1), F.col("depth")), "/").alias("above")
     )
-    nearest = above.join(speaks, "above").groupBy("directory").agg(F.max_by("inherited", "depth").alias("inherited"))
+    nearest = stored(above.join(speaks, "above").groupBy("directory").agg(F.max_by("inherited", "depth").alias("inherited")))
     origin = F.when(F.col("licence").isNotNull(), "notice").when(F.col("inherited").isNotNull(), "directory")
     return own.join(nearest, "directory", "left").select(
         F.col("id").alias(id_column), F.col("path").alias(path_column),
