@@ -57,6 +57,8 @@ def near_vectors(vectors: DataFrame, least_cosine: float) -> DataFrame:
     that it is connected with there.
     """
     rows = vectors.count()
+    if not rows:
+        return vectors.select("node", F.col("copies").alias("links"), F.col("node").alias("root"))
     sample = vectors.orderBy(F.xxhash64("node")).limit(max(1, min(MOST_PIVOTS, rows // CELL_ROWS))).select("vector")
     pivots = unit(np.array([r[0] for r in sample.collect()], float))
     radius = math.sqrt(max(0.0, 2 - 2 * least_cosine)) + CLOSE_CALL
