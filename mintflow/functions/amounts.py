@@ -25,19 +25,6 @@ def lenient(col: Column) -> Column:
     return col.try_cast(MICRO)
 
 
-def strict(col: Column, what: str) -> Column:
-    """Text to micro-units; text that is not a number fails the job, NULL stays NULL.
-
-    The check sits in the projection of kept rows, so rows removed by an
-    earlier filter or join are never cast.
-    """
-    parsed = col.try_cast(MICRO)
-    return F.when(
-        col.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"{what}: amount is not a number: "), col)),
-    ).otherwise(parsed)
-
-
 def checked(col: Column, what: str) -> tuple[Column, Column]:
     """Text to ``(micro-units, error)``: the error is set where non-null text is not a number.
 

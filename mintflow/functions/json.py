@@ -2,9 +2,7 @@
 
 A body is parsed once with ``from_json`` into a struct holding only the
 top-level fields a job needs, each as a ``variant``, so scalars can be told
-from objects and arrays.  ``from_json`` keeps the fields it read before a
-syntax error, so the struct also carries a corrupt-record column, and
-:func:`field` returns NULL for every field of such a body.
+from objects and arrays.  A body that is not one valid JSON object gives NULL.
 
 Use :func:`with_doc` to add the parsed body to a DataFrame: the parse then
 runs once per row, also when later filters test the fields it yields.
@@ -15,15 +13,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_END = "_end"
 
-_CORRUPT = "_corrupt_record"
 
+def _one_body(text: Column | str, *fields: str) -> Column:
+    """An array of one element: the struct of the given fields, or NULL.
 
-def parse(text: Column | str, *fields: str) -> Column:
-    """JSON text to a struct of the given top-level fields (as variants) and a corrupt-record flag."""
+    ``from_json`` reads an object and ignores what follows it.  So the body is read as
+    the first element of an array whose second one marks its end; text after the object,
+    a second object or a syntax error leaves another array or none.
+    """
     col = F.col(text) if isinstance(text, str) else text
-    schema = ", ".join(f"`{f}` variant" for f in fields) + f", `{_CORRUPT}` string"
-    return F.from_json(col, schema, {"columnNameOfCorruptRecord": _CORRUPT})
+    schema = ", ".join(f"`{f}`: variant" for f in (*fields, _END))
+    both = F.from_json(
+        F.concat(F.lit("["), col, F.lit(f',{{"{_END}":true}}]')), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"}
+    )
+    return F.transform(F.array(both), lambda b: F.when((F.size(b) == 2) & F.get(b, F.lit(1))[_END].isNotNull(), F.get(b, F.lit(0))))
+
+
+def parse(text: Column | str, *fields: str) -> Column:
+    """JSON text to a struct of the given top-level fields as variants; NULL when it is not one valid object."""
+    return F.get(_one_body(text, *fields), F.lit(0))
 
 
 def with_doc(df: DataFrame, text: str, fields: tuple[str, ...], *keep: str, name: str = "doc") -> DataFrame:
@@ -36,13 +46,12 @@ def with_doc(df: DataFrame, text: str, fields: tuple[str, ...], *keep: str, name
     every reference (tens of parses per row).  A NULL body gives a NULL
     ``name``; no row is added or dropped.
     """
-    return df.select(*keep, F.explode(F.array(parse(text, *fields))).alias(name))
+    return df.select(*keep, F.explode(_one_body(text, *fields)).alias(name))
 
 
 def field(doc: Column | str, name: str) -> Column:
     """A top-level field of a parsed body as a variant; NULL when missing or when the body is not valid JSON."""
-    doc = F.col(doc) if isinstance(doc, str) else doc
-    return F.when(doc[_CORRUPT].isNull(), doc[name])
+    return (F.col(doc) if isinstance(doc, str) else doc)[name]
 
 
 def scalar(value: Column, path: str = "$") -> Column:

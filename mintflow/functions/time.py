@@ -30,15 +30,3 @@ def since(start, ts: str = "block_timestamp") -> Column:
 def between(start, end, ts: str = "block_timestamp") -> Column:
     """``start <= ts < end``."""
     return (F.col(ts) >= ts_literal(start)) & (F.col(ts) < ts_literal(end))
-
-
-def lookback_start(as_of: dt.datetime, days: int) -> dt.datetime:
-    """``as_of - days``: the earliest instant a lookback window keeps."""
-    return as_of - dt.timedelta(days=days)
-
-
-def date_in_lookback(date_col: str, as_of: dt.datetime, days: int) -> Column:
-    """``date >= as_of - days``, comparing the date's midnight with that instant."""
-    bound = lookback_start(as_of, days)
-    first = bound.date() if bound.time() == dt.time(0) else bound.date() + dt.timedelta(days=1)
-    return F.col(date_col) >= F.lit(first)

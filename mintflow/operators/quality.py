@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from functools import reduce
 
@@ -60,3 +61,16 @@ def test_summary(results: Sequence[tuple[str, str, str, DataFrame]]) -> DataFram
         for m, t, c, v in results
     ]
     return reduce(DataFrame.unionByName, rows)
+
+
+def report_failures(model: str, df: DataFrame, unique: Sequence[str] = (), not_null: Sequence[str] = ()) -> DataFrame:
+    """``df``, after a warning for each declared test that it fails.
+
+    ``unique`` is one combination of columns, ``not_null`` holds columns tested one by one.
+    """
+    tests = [(model, "not_null", c, not_null_violations(df, c)) for c in not_null]
+    if unique:
+        tests.append((model, "unique", ",".join(unique), unique_combination_violations(df, unique)))
+    for row in test_summary(tests).where("failures > 0").collect() if tests else []:
+        warnings.warn(f"declared test failed: {row.model} {row.test} {row.column_names}: {row.failures}", stacklevel=2)
+    return df

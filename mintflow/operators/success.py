@@ -22,11 +22,3 @@ def successful_keys(transactions: DataFrame, keys: Sequence[str] = ("tx_id",)) -
 def join_successful(facts: DataFrame, transactions: DataFrame, keys: Sequence[str] = ("tx_id",)) -> DataFrame:
     """Inner join: a fact counts once per successful row with the same key; orphans drop."""
     return facts.join(successful_keys(transactions, keys), list(keys), "inner")
-
-
-def semi_successful(facts: DataFrame, transactions: DataFrame, keys: Sequence[str] = ("tx_id",)) -> DataFrame:
-    """Semi join: a fact is kept once when any successful row has its key.
-
-    Equivalent to :func:`join_successful` wherever the result is de-duplicated.
-    """
-    return facts.join(successful_keys(transactions, keys), list(keys), "left_semi")

@@ -1,17 +1,20 @@
 """Materializing results: views, full tables, partitioned tables and keyed incremental writes.
 
-Keyed writes work on plain Parquet folders partitioned by a day column.  A
-keyed write rewrites only the partitions its batch touches: the new content of
-those partitions (carried rows plus the batch) is first materialized with a
-reliable ``checkpoint()`` in the session's shared checkpoint folder, which cuts
-the lineage to the target, and then replaces them by dynamic partition
-overwrite.  A rerun of the same batch therefore yields the same table.
+A stored table is a folder of numbered versions, ``{path}/_v00000001`` and so on.
+A version counts once Spark's ``_SUCCESS`` marker is in it.  A rebuild writes the
+next version, so one that fails leaves the previous table in place, and a first
+build that stopped midway can simply run again.
+
+Keyed writes rewrite only the partitions of the current version that their batch
+touches: the new content of those partitions (carried rows plus the batch) is first
+materialized with a reliable ``checkpoint()`` in the session's shared checkpoint
+folder, which cuts the lineage to the target, and then replaces them by dynamic
+partition overwrite.  A rerun of the same batch therefore yields the same table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +24,39 @@ class DuplicateBatchKeys(ValueError):
     """A merge batch holds a key more than once."""
 
 
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
+    """The number of each version at ``path`` and whether it is complete, in order."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+    numbers = sorted(int(n[2:]) for n in names if n.startswith("_v") and n[2:].isdigit())
+    return [(n, bool(fs.exists(hadoop.Path(_version(path, n), "_SUCCESS")))) for n in numbers]
+
+
+def _version(path: str, number: int) -> str:
+    return f"{path}/_v{number:08d}"
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version, or None."""
+    done = [n for n, complete in _versions(spark, path) if complete]
+    return _version(path, done[-1]) if done else None
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a written table (a ``_SUCCESS`` marker or Parquet files)."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """True when a build of the table has completed."""
+    return current_version(spark, path) is not None
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The current version of the table at ``path``."""
+    current = current_version(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return spark.read.parquet(current)
 
 
 def write_view(df: DataFrame, name: str) -> DataFrame:
@@ -39,29 +65,32 @@ def write_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Rebuild a table in full; returns the table read back."""
-    df.write.mode("overwrite").parquet(path)
-    return read_table(df.sparkSession, path)
-
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, rows_per_file: int = 0) -> DataFrame:
+    """Rebuild a table in full as its next version; returns it read back.
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Rebuild a table in full, partitioned by ``partition_by``.
-
-    A rebalance on the partition column groups each day into few files while
-    adaptive execution splits a day that is much larger than the others.
+    With ``partition_by``, a rebalance on that column groups each day into few files
+    while adaptive execution splits a day that is much larger than the others.
+    ``rows_per_file`` limits a file's rows; 0 sets no limit.
     """
-    df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
-    return read_table(df.sparkSession, path)
+    spark = df.sparkSession
+    versions = _versions(spark, path)
+    out = _version(path, versions[-1][0] + 1 if versions else 1)
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
+    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(out)
+    return spark.read.parquet(out)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, partition_by: str, rows_per_file: int = 0) -> None:
+    """Replace the partitions of the current version that ``df`` has rows for."""
     (
         df.hint("rebalance", partition_by)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", rows_per_file)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
-        .parquet(path)
+        .parquet(current_version(df.sparkSession, path))
     )
 
 
@@ -100,7 +129,7 @@ def write_delete_insert(
     if partition_by not in keys:
         raise ValueError("the partition column must be part of the key")
     if not table_exists(spark, path):
-        return write_partitioned(batch, path, partition_by)
+        return write_table(batch, path, partition_by)
     target = read_table(spark, path)
     scope = _touched(target, batch, partition_by)
     result = _replace_keys(scope, batch, keys, predicate).checkpoint(eager=True)
@@ -125,79 +154,27 @@ def write_append_new(
     """Insert only batch rows whose key is absent from the stored rows meeting ``predicate``; never update."""
     spark = batch.sparkSession
     if not table_exists(spark, path):
-        return write_partitioned(batch, path, partition_by)
+        return write_table(batch, path, partition_by)
     target = read_table(spark, path)
     window = target.where(predicate) if predicate is not None else target
     fresh = batch.join(window.select(*keys), list(keys), "left_anti").checkpoint(eager=True)
-    fresh.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+    fresh.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(
+        current_version(spark, path)
+    )
     return read_table(spark, path)
 
 
-def compact(spark: SparkSession, path: str, out: str, partition_by: str, rows_per_file: int) -> DataFrame:
-    """Rewrite a partitioned table's small files into few larger ones at a new location.
+def compact(
+    spark: SparkSession, path: str, partition_by: str, rows_per_file: int, changed: Column | None = None
+) -> DataFrame:
+    """Rewrite a partitioned table's small files into few larger ones of at most ``rows_per_file`` rows.
 
-    Rows are unchanged (repeats kept).  Files hold at most ``rows_per_file``
-    rows.  Readers of ``path`` never see a partial rewrite; ``out`` is complete
-    once its ``_SUCCESS`` marker exists.
+    Rows are unchanged (repeats kept).  The whole table becomes the next version, which
+    readers get once it is complete.  With ``changed``, a condition on the partition
+    column, only those partitions of the current version are rewritten.
     """
-    df = read_table(spark, path)
-    (
-        df.hint("rebalance", partition_by)
-        .write.mode("errorifexists")
-        .option("maxRecordsPerFile", rows_per_file)
-        .partitionBy(partition_by)
-        .parquet(out)
-    )
-    return read_table(spark, out)
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
-# --- Versioned tables: whole-table rewrites that readers never see half done.
-#
-# A small table that is rewritten in full on every run (the daily supply
-# series) is stored as numbered versions ``{path}/_v00000001`` ...  A version
-# counts once Spark's ``_SUCCESS`` marker is in it, so a run that stops midway
-# leaves the previous version current.
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
-
-
-def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("_v") and name[2:].isdigit():
-            done = fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            out.append((int(name[2:]), bool(done)))
-    return sorted(out)
-
-
-def latest_version_path(spark: SparkSession, path: str) -> str | None:
-    done = [n for n, ok in _versions(spark, path) if ok]
-    return f"{path}/_v{done[-1]:08d}" if done else None
-
-
-def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current version of a versioned table, or None when none is complete."""
-    current = latest_version_path(spark, path)
-    return spark.read.parquet(current) if current else None
-
-
-def write_versioned(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next version of the table at ``path``; returns it read back."""
-    spark = df.sparkSession
-    versions = _versions(spark, path)
-    nxt = (versions[-1][0] + 1) if versions else 1
-    out = f"{path}/_v{nxt:08d}"
-    df.coalesce(1).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    table = read_table(spark, path)
+    if changed is None:
+        return write_table(table, path, partition_by, rows_per_file)
+    _overwrite_partitions(table.where(changed).checkpoint(eager=True), path, partition_by, rows_per_file)
+    return read_table(spark, path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mintflow.functions.time import ts_literal
 from mintflow.operators import writes
+from mintflow.operators.quality import report_failures
 from mintflow.sources import Sources
 
 KEYS = ("block_number", "block_date")
@@ -53,7 +54,7 @@ def block_tx_counts_view(src: Sources, as_of: dt.datetime | None = None, name: s
 
 def block_tx_counts_table(src: Sources, target: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Rebuild the one-day count as a table partitioned by ``block_date``."""
-    return _ordered(writes.write_partitioned(block_tx_counts(src, as_of, INCREMENTAL_DAYS), target, "block_date"))
+    return _ordered(writes.write_table(block_tx_counts(src, as_of, INCREMENTAL_DAYS), target, "block_date"))
 
 
 def _ordered(df: DataFrame) -> DataFrame:
@@ -76,10 +77,11 @@ def refresh_block_tx_counts(
     A first run (no table yet) or ``full_refresh`` rebuilds from a seven-day
     window; later runs write the one-day batch with ``strategy`` (``merge``,
     ``delete_insert`` or ``append``), whose target predicate is the same
-    one-day window.
+    one-day window.  A repeated key in the stored table gives a warning.
     """
-    spark = src.spark
-    if full_refresh or not writes.table_exists(spark, target):
-        return _ordered(writes.write_partitioned(block_tx_counts(src, as_of, FULL_DAYS), target, "block_date"))
-    batch = block_tx_counts(src, as_of, INCREMENTAL_DAYS)
-    return _ordered(STRATEGIES[strategy](batch, target, KEYS, "block_date", in_window(as_of, INCREMENTAL_DAYS)))
+    if full_refresh or not writes.table_exists(src.spark, target):
+        stored = writes.write_table(block_tx_counts(src, as_of, FULL_DAYS), target, "block_date")
+    else:
+        batch = block_tx_counts(src, as_of, INCREMENTAL_DAYS)
+        stored = STRATEGIES[strategy](batch, target, KEYS, "block_date", in_window(as_of, INCREMENTAL_DAYS))
+    return _ordered(report_failures(f"block_tx_counts_{strategy}", stored, unique=KEYS))

@@ -7,7 +7,7 @@ import os
 import warnings
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintflow.operators import writes
@@ -24,6 +24,7 @@ MODELS = [
     "block_tx_counts_delete_insert", "block_tx_counts_append",
 ]
 PARTITIONED = ["block_tx_counts_table", "block_tx_counts_merge", "block_tx_counts_delete_insert", "block_tx_counts_append"]
+ROWS_PER_FILE = 1_000_000
 INCREMENTAL_BLOCKS = {
     "block_tx_counts_merge": "merge",
     "block_tx_counts_delete_insert": "delete_insert",
@@ -54,20 +55,34 @@ def model_frames(src: Sources, as_of: dt.datetime, spec: ChainSpec = HUB) -> dic
     }
 
 
-def declared_data_tests(src: Sources, as_of: dt.datetime, spec: ChainSpec = HUB) -> DataFrame:
-    """The nine declared tests on freshly built outputs; failures are reported, not raised."""
-    return quality.declared_tests(model_frames(src, as_of, spec))
+TESTED = [
+    "usdc_circulating_supply", "usdn_daily_mints", "usdn_daily_burns", "usdn_daily_yields", "usdn_circulating_supply",
+    *INCREMENTAL_BLOCKS,
+]
+
 
+def declared_data_tests(src: Sources, out_root: str, as_of: dt.datetime, spec: ChainSpec = HUB) -> DataFrame:
+    """The nine declared tests on outputs built and stored for them; failures are reported, not raised.
+
+    The incremental tables get a first run the day before ``as_of`` and an incremental
+    one at it, so that the tests see what each write strategy leaves.
+    """
+    frames = model_frames(src, as_of, spec)
+    for name in TESTED:
+        path = os.path.join(out_root, name)
+        if name in INCREMENTAL_BLOCKS:
+            for run in (as_of - dt.timedelta(days=1), as_of):
+                blocks.refresh_block_tx_counts(src, path, INCREMENTAL_BLOCKS[name], run)
+        else:
+            writes.write_table(frames[name], path)
+    return quality.declared_tests({n: _stored(src.spark, out_root, n) for n in TESTED})
 
-def _stored(spark, out_root: str, name: str) -> DataFrame:
-    if name in ("usdc_circulating_supply_daily", "usdn_circulating_supply"):
-        return writes.read_versioned(spark, os.path.join(out_root, name))
-    if name == "block_tx_counts_view":
-        return spark.table(name)
-    return writes.read_table(spark, os.path.join(out_root, name))
 
+def _stored(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    return spark.table(name) if name == "block_tx_counts_view" else writes.read_table(spark, os.path.join(out_root, name))
 
-def _row_counts(spark, out_root: str, names: list[str]) -> DataFrame:
+
+def _row_counts(spark: SparkSession, out_root: str, names: list[str]) -> DataFrame:
     counts = [
         _stored(spark, out_root, n).groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("model"), "row_count")
         for n in names
@@ -75,31 +90,22 @@ def _row_counts(spark, out_root: str, names: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def _compact_all(spark, out_root: str) -> None:
-    for name in PARTITIONED:
-        writes.compact(spark, os.path.join(out_root, name), os.path.join(out_root, "compacted", name), "block_date", 1_000_000)
-
-
 def build_all(src: Sources, out_root: str, as_of: dt.datetime, spec: ChainSpec = HUB) -> DataFrame:
     """Full refresh of every model, in dependency order, ignoring stored state.
 
-    Tables are written under ``out_root`` (a fresh folder), the block counts
-    partitioned by day and then compacted; the declared tests run on what was
-    written.  Returns ``(model, row_count)``; a strict-cast failure fails the job.
+    Tables are written under ``out_root``, the block counts partitioned by day and in
+    files of at most ``ROWS_PER_FILE`` rows; the declared tests run on what was written.
+    Returns ``(model, row_count)``; a strict-cast failure fails the job and leaves the
+    tables that it didn't reach as they were.
     """
     spark = src.spark
     frames = model_frames(src, as_of, spec)
     for name in MODELS:
-        df, path = frames[name], os.path.join(out_root, name)
         if name == "block_tx_counts_view":
-            writes.write_view(blocks.block_tx_counts(src, as_of, blocks.INCREMENTAL_DAYS), name)
-        elif name in PARTITIONED:
-            writes.write_partitioned(df, path, "block_date")
-        elif name in ("usdc_circulating_supply_daily", "usdn_circulating_supply"):
-            writes.write_versioned(df, path)
+            writes.write_view(frames[name], name)
         else:
-            writes.write_table(df, path)
-    _compact_all(spark, out_root)
+            partition_by = "block_date" if name in PARTITIONED else None
+            writes.write_table(frames[name], os.path.join(out_root, name), partition_by, ROWS_PER_FILE)
     tests = quality.declared_tests({n: _stored(spark, out_root, n) for n in MODELS})
     failing = [f"{r.model} {r.test}: {r.failures}" for r in tests.where(F.col("failures") > 0).collect()]
     if failing:
@@ -111,8 +117,8 @@ def daily_refresh(src: Sources, out_root: str, as_of: dt.datetime, spec: ChainSp
     """The scheduled daily run over tables stored under ``out_root``.
 
     Incremental models are refreshed (supply by carry refresh, block counts by
-    their write strategy), the rest rebuilt; then the declared tests run and
-    the partitioned tables are compacted.  Returns
+    their write strategy), the rest rebuilt; then the declared tests run and the
+    partitions that the incremental writes changed are compacted in place.  Returns
     ``(model, action, row_count)`` plus one row per failing test.
     """
     spark = src.spark
@@ -128,29 +134,18 @@ def daily_refresh(src: Sources, out_root: str, as_of: dt.datetime, spec: ChainSp
             actions[name] = "incremental"
         elif name in INCREMENTAL_BLOCKS:
             blocks.refresh_block_tx_counts(src, path, INCREMENTAL_BLOCKS[name], as_of)
+            writes.compact(spark, path, "block_date", ROWS_PER_FILE, blocks.in_window(as_of, blocks.INCREMENTAL_DAYS))
             actions[name] = "incremental"
         elif name == "block_tx_counts_view":
-            writes.write_view(blocks.block_tx_counts(src, as_of, blocks.INCREMENTAL_DAYS), name)
+            writes.write_view(frames[name], name)
             actions[name] = "view"
-        elif name in PARTITIONED:
-            writes.write_partitioned(frames[name], path, "block_date")
-            actions[name] = "rebuilt"
         else:
-            writes.write_table(frames[name], path)
+            writes.write_table(frames[name], path, "block_date" if name in PARTITIONED else None, ROWS_PER_FILE)
             actions[name] = "rebuilt"
     tests = quality.declared_tests({n: _stored(spark, out_root, n) for n in MODELS})
-    _compact_all_fresh(spark, out_root, as_of)
     counts = _row_counts(spark, out_root, MODELS)
     action_df = spark.createDataFrame([(k, v) for k, v in actions.items()], "model string, action string")
     report = counts.join(action_df, "model").select("model", "action", "row_count")
     failed = tests.where(F.col("failures") > 0).select(
         F.concat_ws(":", "model", "test").alias("model"), F.lit("test_failed").alias("action"), F.col("failures").alias("row_count"))
     return report.unionByName(failed)
-
-
-def _compact_all_fresh(spark, out_root: str, as_of: dt.datetime) -> None:
-    stamp = as_of.strftime("%Y%m%dT%H%M%S")
-    for name in PARTITIONED:
-        out = os.path.join(out_root, "compacted", f"{name}-{stamp}")
-        if not writes.table_exists(spark, out):
-            writes.compact(spark, os.path.join(out_root, name), out, "block_date", 1_000_000)

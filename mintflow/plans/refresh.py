@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mintflow.functions.time import ts_literal
 from mintflow.operators import writes
+from mintflow.operators.quality import report_failures
 from mintflow.plans import supply
 from mintflow.sources import Sources
 from mintflow.spec import HUB, ChainSpec
@@ -40,6 +41,8 @@ def _build(src: Sources, series: SupplySeries, spec: ChainSpec, opening=None) ->
 
 
 def published(stored: DataFrame, series: SupplySeries) -> DataFrame:
+    """The published columns of a stored series by date; a null or repeated date gives a warning."""
+    report_failures("circulating supply", stored, unique=["date"], not_null=["date"])
     return stored.select(*series.columns).orderBy("date")
 
 
@@ -53,7 +56,7 @@ def refresh_supply(
     recomputed day on (the bound reaches the scan).
     """
     spark = src.spark
-    stored = writes.read_versioned(spark, target)
+    stored = writes.read_table(spark, target) if writes.table_exists(spark, target) else None
     # The newest lookback + 2 stored rows hold the last date and, when it
     # exists, the last row before the recomputed range (at most lookback + 1
     # rows are one per day from that range on).  One small collect.
@@ -61,8 +64,8 @@ def refresh_supply(
     last = tail[0]["date"] if tail else None
     if last is None:
         if mode == "restart":
-            return stored if stored is not None else writes.write_versioned(_build(src, series, spec).where(F.lit(False)), target)
-        return writes.write_versioned(_build(src, series, spec), target)
+            return stored if stored is not None else writes.write_table(_build(src, series, spec).where(F.lit(False)), target)
+        return writes.write_table(_build(src, series, spec), target)
     if mode == "carry":
         first = last - dt.timedelta(days=lookback)
         kept = stored.where(F.col("date") < F.lit(first))
@@ -77,7 +80,7 @@ def refresh_supply(
         raise ValueError(f"unknown refresh mode {mode!r}")
     # The new version goes to its own folder, so reading the current one while
     # writing is safe and the write itself cuts the lineage.
-    return writes.write_versioned(kept.unionByName(batch.select(*kept.columns)), target)
+    return writes.write_table(kept.unionByName(batch.select(*kept.columns)), target)
 
 
 def replay_supply(
@@ -94,7 +97,7 @@ def replay_supply(
     flow_days = [r[0] for r in series.facts(src, spec).select("date").distinct().orderBy("date").collect()]
     if start is not None:
         flow_days = [d for d in flow_days if d >= start]
-    stored = writes.read_versioned(spark, target)
+    stored = writes.read_table(spark, target) if writes.table_exists(spark, target) else None
     resume = stored.agg(F.max("date")).first()[0] if stored is not None else None
     result = stored
     for d in flow_days:

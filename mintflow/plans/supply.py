@@ -164,7 +164,11 @@ def usdn_circulating_supply(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
 
 
 def _as_of_column(as_of: dt.datetime | None) -> Column:
-    return F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+    """The instant ``as_of``; without a zone it is UTC, whatever the zone of the machine."""
+    if as_of is None:
+        return F.current_timestamp()
+    utc = as_of if as_of.tzinfo is None else as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(f"{utc.isoformat(sep=' ')}+00:00").cast("timestamp")
 
 
 def usdc_circulating_supply(src: Sources, spec: ChainSpec = HUB, as_of: dt.datetime | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Entry points: each query as a function of ``(spark, root)``.
 
 ``root`` is the folder holding the source tables as ``{name}.parquet``.  Each
-function reads the whole tables and returns the query's DataFrame without
-running it; stateful jobs keep their state under the session's checkpoint
-folder.
+function reads the whole tables.  The daily series and the snapshot are written
+as tables, tested and read back; other queries return a DataFrame that has not
+run yet.  Stored tables lie under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -11,9 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mintflow.functions.time import ts_literal
+from mintflow.operators.quality import report_failures
+from mintflow.operators.writes import write_table
 from mintflow.plans import blocks, jobs, overview, quality, refresh, supply, users, volume
 from mintflow.session import state_root
 from mintflow.sources import Sources, load_sources as _load_sources
@@ -23,39 +26,50 @@ def _src(spark: SparkSession, root: str) -> Sources:
     return Sources(spark, root)
 
 
+def _fresh_folder(spark: SparkSession, name: str) -> str:
+    return state_root(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def _published(name: str, df: DataFrame, order: Column | None = None, **tests: list[str]) -> DataFrame:
+    """``df`` written as a table and read back, after the tests declared for it."""
+    stored = write_table(df, _fresh_folder(df.sparkSession, name))
+    report_failures(name, stored, **tests)
+    return stored if order is None else stored.orderBy(order)
+
+
 # Supply.
 def usdc_daily_mints(spark: SparkSession, root: str) -> DataFrame:
-    return supply.usdc_daily_mints(_src(spark, root))
+    return _published("usdc_daily_mints", supply.usdc_daily_mints(_src(spark, root)))
 
 
 def usdc_daily_burns(spark: SparkSession, root: str) -> DataFrame:
-    return supply.usdc_daily_burns(_src(spark, root))
+    return _published("usdc_daily_burns", supply.usdc_daily_burns(_src(spark, root)))
 
 
 def usdn_daily_mints(spark: SparkSession, root: str) -> DataFrame:
-    return supply.usdn_daily_mints(_src(spark, root))
+    return _published("usdn_daily_mints", supply.usdn_daily_mints(_src(spark, root)), not_null=["date"])
 
 
 def usdn_daily_burns(spark: SparkSession, root: str) -> DataFrame:
-    return supply.usdn_daily_burns(_src(spark, root))
+    return _published("usdn_daily_burns", supply.usdn_daily_burns(_src(spark, root)), not_null=["date"])
 
 
 def usdn_daily_yields(spark: SparkSession, root: str) -> DataFrame:
-    return supply.usdn_daily_yields(_src(spark, root))
+    return _published("usdn_daily_yields", supply.usdn_daily_yields(_src(spark, root)), not_null=["date"])
 
 
 def usdc_circulating_supply_daily(spark: SparkSession, root: str) -> DataFrame:
-    return supply.usdc_circulating_supply_daily(_src(spark, root))
+    return _published("usdc_circulating_supply_daily", supply.usdc_circulating_supply_daily(_src(spark, root)), F.asc("date"))
 
 
 def usdn_circulating_supply(spark: SparkSession, root: str) -> DataFrame:
-    return supply.usdn_circulating_supply(_src(spark, root))
+    return _published("usdn_circulating_supply", supply.usdn_circulating_supply(_src(spark, root)), F.asc("date"), unique=["date"], not_null=["date"])
 
 
 def usdc_circulating_supply(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot stamped with the run clock (see ``run_clock``)."""
     src = _src(spark, root)
-    return supply.usdc_circulating_supply(src, as_of=run_clock(src))
+    return _published("usdc_circulating_supply", supply.usdc_circulating_supply(src, as_of=run_clock(src)), not_null=["updated_at"])
 
 
 def usdc_supply_reconcile(spark: SparkSession, root: str) -> DataFrame:
@@ -112,11 +126,11 @@ def usdn_vol_bridge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def usdc_daily_vol(spark: SparkSession, root: str) -> DataFrame:
-    return volume.usdc_daily_vol(_src(spark, root))
+    return _published("usdc_daily_vol", volume.usdc_daily_vol(_src(spark, root)), F.desc("date"))
 
 
 def usdn_daily_vol(spark: SparkSession, root: str) -> DataFrame:
-    return volume.usdn_daily_vol(_src(spark, root))
+    return _published("usdn_daily_vol", volume.usdn_daily_vol(_src(spark, root)), F.desc("date"))
 
 
 def block_event_days(spark: SparkSession, root: str) -> DataFrame:
@@ -185,11 +199,11 @@ def usdn_act_send_to(spark: SparkSession, root: str) -> DataFrame:
 
 
 def usdc_dau(spark: SparkSession, root: str) -> DataFrame:
-    return users.usdc_dau(_src(spark, root))
+    return _published("usdc_dau", users.usdc_dau(_src(spark, root)), F.desc("date"))
 
 
 def usdn_dau(spark: SparkSession, root: str) -> DataFrame:
-    return users.usdn_dau(_src(spark, root))
+    return _published("usdn_dau", users.usdn_dau(_src(spark, root)), F.desc("date"))
 
 
 def usdc_dau_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -213,10 +227,6 @@ def run_clock(src: Sources) -> dt.datetime:
     return dt.datetime.combine(last, dt.time(8, 0))
 
 
-def _fresh_folder(spark: SparkSession, name: str) -> str:
-    return state_root(spark, f"{name}-{uuid.uuid4().hex}")
-
-
 def daily_overview(spark: SparkSession, root: str) -> DataFrame:
     return overview.daily_overview(_src(spark, root))
 
@@ -269,7 +279,7 @@ def dq_repeated_tx_height_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def declared_data_tests(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
-    return jobs.declared_data_tests(src, run_clock(src))
+    return jobs.declared_data_tests(src, _fresh_folder(spark, "declared_data_tests"), run_clock(src))
 
 
 # Scheduled jobs, writing under a fresh folder of the checkpoint storage.
@@ -279,11 +289,12 @@ def build_all(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Two scheduled mornings: the day before the run clock (first run builds), then the run clock."""
+    """Two scheduled mornings: the first one builds from what the chain had by then, the second meets a new day."""
     src = _src(spark, root)
     clock = run_clock(src)
+    before = clock - dt.timedelta(days=1)
     out = _fresh_folder(spark, "daily_refresh")
-    jobs.daily_refresh(src, out, clock - dt.timedelta(days=1))
+    jobs.daily_refresh(src.within(end=ts_literal(before)), out, before)
     return jobs.daily_refresh(src, out, clock)
 
 

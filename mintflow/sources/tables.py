@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,20 +55,6 @@ def conform(df: DataFrame, name: str, schema: T.StructType | None = None) -> Dat
     return df.select(*cols)
 
 
-# Stored schemas of table paths already checked, per Spark application.  A
-# later read of the same path hands the stored schema to the reader, which then
-# skips schema inference (a footer read and a listing pass per table and
-# query); the declared-schema check has passed for it already.  A table
-# rewritten with other column types needs a new application, or
-# ``forget_schemas()``.
-_STORED: dict[tuple[str, str], T.StructType] = {}
-
-
-def forget_schemas() -> None:
-    """Drop the remembered stored schemas, so the next reads infer and check them again."""
-    _STORED.clear()
-
-
 class Sources:
     """The chain's source tables, read from ``{root}/{name}.parquet``.
 
@@ -80,6 +67,7 @@ class Sources:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = {}
+        self._load: Callable[[str], DataFrame] = self._read
         for name, df in (frames or {}).items():
             self._frames[name] = conform(df, name)
 
@@ -90,43 +78,39 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            path = self.path(name)
-            key = (self.spark.sparkContext.applicationId, path)
-            stored = _STORED.get(key)
-            if stored is None:
-                df = self.spark.read.parquet(path)
-                conformed = conform(df, name)
-                _STORED[key] = T.StructType([df.schema[f.name] for f in SOURCE_SCHEMAS[name].fields])
-            else:
-                conformed = conform(self.spark.read.schema(stored).parquet(path), name)
-            self._frames[name] = conformed
+            self._frames[name] = self._load(name)
         return self._frames[name]
 
+    def _read(self, name: str) -> DataFrame:
+        return conform(self.spark.read.parquet(self.path(name)), name)
+
     def with_frames(self, **frames: DataFrame) -> Sources:
         """A copy that uses the given DataFrames for some tables."""
         out = Sources(self.spark, self.root)
-        out._frames = dict(self._frames)
+        out._frames, out._load = dict(self._frames), self._load
         for name, df in frames.items():
             out._frames[name] = conform(df, name)
         return out
 
     def within(self, start: Column | None = None, end: Column | None = None) -> Sources:
-        """A copy whose chain fact tables hold only rows with ``start <= block_timestamp < end``.
+        """A copy whose chain tables hold only rows with ``start <= block time < end``.
 
         ``transactions`` is left whole: a fact's success row may be stamped later.
-        The bounds are literals, so they reach the Parquet scans.
+        The bounds are literals, so they reach the Parquet scans.  A table is opened
+        when a job first asks for it.
         """
         out = Sources(self.spark, self.root)
-        out._frames = dict(self._frames)
-        for name in SOURCE_SCHEMAS:
-            if name in ("chain_transactions", "transactions"):
-                continue
+
+        def bounded(name: str) -> DataFrame:
             df = self.table(name)
+            if name == "transactions":
+                return df
+            time = F.col("block_time" if name == "chain_transactions" else "block_timestamp")
             if start is not None:
-                df = df.where(F.col("block_timestamp") >= start)
-            if end is not None:
-                df = df.where(F.col("block_timestamp") < end)
-            out._frames[name] = df
+                df = df.where(time >= start)
+            return df if end is None else df.where(time < end)
+
+        out._load = bounded
         return out
 
     @property

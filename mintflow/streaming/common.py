@@ -22,15 +22,22 @@ from pyspark.sql import functions as F
 from mintflow.operators import writes
 from mintflow.sources import SOURCE_SCHEMAS, Sources, conform
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_streams(spark: SparkSession, folders: dict[str, str], max_files_per_trigger: int | None = None) -> Sources:
     """Source tables as streams: each folder of Parquet files is read oldest file first.
 
-    Tables are read with their declared schemas, so a file with a missing or
-    mistyped column fails the query.
+    Tables are read with their declared schemas; a column stored with another type
+    fails the query.  What a folder already holds must have every declared column.
+
+    The joins keep all history as state, so it goes to RocksDB on the executors' disks
+    instead of their memory.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     frames = {}
     for name, folder in folders.items():
+        conform(spark.read.option("mergeSchema", "false").parquet(folder), name)
         reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("latestFirst", "false")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -117,8 +124,9 @@ def rollup_due(batch_id: int, every: int) -> int | None:
 def publish(df: DataFrame, root: str, batch_id: int) -> None:
     """Write the result table as of this batch; readers take the newest complete version."""
     out = os.path.join(root, "result", f"_v{batch_id + 1:08d}")
-    df.coalesce(1).write.mode("overwrite").parquet(out)
+    df.write.mode("overwrite").parquet(out)
 
 
 def read_result(spark: SparkSession, root: str) -> DataFrame | None:
-    return writes.read_versioned(spark, os.path.join(root, "result"))
+    path = os.path.join(root, "result")
+    return writes.read_table(spark, path) if writes.table_exists(spark, path) else None

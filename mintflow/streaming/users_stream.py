@@ -46,7 +46,8 @@ def activity_stream(src, spec: ChainSpec) -> DataFrame:
 
 def apply_batch(spark: SparkSession, batch: DataFrame, out_root: str, batch_id: int, rollup_every: int = 100) -> None:
     """Fold one micro-batch of pairs into the stored state and publish the table."""
-    fresh = batch.select("date", "address").distinct()
+    # stored once: the stateful join behind the batch must not run again for each use below
+    fresh = batch.select("date", "address").distinct().checkpoint(eager=True)
     days = [r[0] for r in fresh.select("date").distinct().collect()]
     seen = read_batches(spark, out_root, "pairs", PAIR_SCHEMA, before=batch_id, partition_by="date").where(F.col("date").isin(days))
     new_pairs = fresh.join(seen, ["date", "address"], "left_anti").checkpoint(eager=True)

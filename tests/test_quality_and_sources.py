@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 
 from mintflow.operators import quality as q
+from mintflow.operators.writes import write_table
 from mintflow.plans import jobs, quality
-from mintflow.sources import SchemaMismatch, Sources, conform, forget_schemas, load_sources
+from mintflow.sources import SchemaMismatch, Sources, conform, load_sources
 from tests.builders import sources
 from tests.conftest import data_dir
 
@@ -42,9 +43,16 @@ def test_declared_tests_report_failures(spark):
     assert len(got) == 9
 
 
-def test_declared_tests_pass_on_built_outputs(spark, src01):
-    rows = jobs.declared_data_tests(src01, dt.datetime(2025, 6, 30, 8)).collect()
+def test_declared_tests_run_on_stored_outputs(spark, src01, tmp_path):
+    as_of = dt.datetime(2025, 6, 30, 8)
+    rows = jobs.declared_data_tests(src01, str(tmp_path / "clean"), as_of).collect()
     assert len(rows) == 9 and all(r.failures == 0 for r in rows)
+    # a repeated key planted in the stored table survives the append runs and is reported
+    planted = spark.createDataFrame([(1, dt.date(2025, 1, 1), 3)] * 2, "block_number bigint, block_date date, total_tx_per_block bigint")
+    write_table(planted, str(tmp_path / "planted" / "block_tx_counts_append"), "block_date")
+    with pytest.warns(UserWarning, match="block_tx_counts_append"):
+        rows = jobs.declared_data_tests(src01, str(tmp_path / "planted"), as_of).collect()
+    assert {r.model: r.failures for r in rows if r.failures} == {"block_tx_counts_append": 1}
 
 
 def test_missing_or_mistyped_column_fails_with_names(spark):
@@ -78,19 +86,14 @@ def test_empty_sources_give_empty_marts(spark):
     assert users.usdn_dau(src).count() == 0
 
 
-def test_second_read_reuses_checked_schema(spark, tmp_path):
-    root = str(tmp_path)
-    # Made-up rows; block_height stored as int, declared as bigint.
-    spark.createDataFrame([("a", 1, dt.datetime(2025, 1, 1), 10, 0, None, "m")],
-                          "tx_id string, block_height int, block_timestamp timestamp, gas_used bigint, tx_code int, "
-                          "codespace string, memo string") \
-        .write.parquet(f"{root}/transactions.parquet")
-    first = Sources(spark, root).transactions
-    second = Sources(spark, root).transactions
-    assert first.schema == second.schema
-    assert first.collect() == second.collect()
-    forget_schemas()
-    assert Sources(spark, root).transactions.schema == first.schema
+def test_column_lost_between_reads_fails(spark, tmp_path):
+    path = f"{tmp_path}/chain_transactions.parquet"
+    full = spark.read.parquet(f"{data_dir('sf0.001')}/chain_transactions.parquet").limit(5)
+    full.write.parquet(path)
+    assert Sources(spark, str(tmp_path)).chain_transactions.count() == 5
+    full.drop("block_date").write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaMismatch, match="chain_transactions: declared column block_date"):
+        Sources(spark, str(tmp_path)).chain_transactions
 
 
 def test_table_without_declared_column_fails_on_first_read(spark, tmp_path):

@@ -21,7 +21,7 @@ def folder(tmp_path):
 
 
 def _stored(spark, path):
-    writes.write_partitioned(
+    writes.write_table(
         spark.createDataFrame([(1, D(2024, 1, 29), 4), (2, D(2024, 1, 30), 1), (4, D(2024, 1, 30), 9)], SCHEMA), path, "block_date")
 
 
@@ -95,20 +95,54 @@ def test_incremental_block_counts(spark, folder):
         assert out.groupBy(*KEYS).count().where("count > 1").count() == 0
 
 
-def test_versioned_table_ignores_unfinished_version(spark, folder):
+def test_unfinished_version_is_ignored(spark, folder):
     path = os.path.join(folder, "v")
-    writes.write_versioned(spark.range(3), path)
+    writes.write_table(spark.range(3), path)
     os.makedirs(os.path.join(path, "_v00000002"))
-    assert writes.read_versioned(spark, path).count() == 3
-    assert writes.write_versioned(spark.range(5), path).count() == 5
-    assert writes.read_versioned(spark, path).count() == 5
+    assert writes.read_table(spark, path).count() == 3
+    assert writes.write_table(spark.range(5), path).count() == 5
+    assert writes.read_table(spark, path).count() == 5
 
 
-def test_compaction_keeps_rows(spark, folder):
-    src = os.path.join(folder, "small")
+def test_failed_rebuild_keeps_the_table(spark, folder):
+    path = os.path.join(folder, "t")
+    writes.write_table(spark.range(3).select(F.col("id").cast("string")), path)
+    bad = spark.createDataFrame([("1",), ("x",)], "id string").select(F.col("id").cast("long").cast("string"))
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        writes.write_table(bad, path)
+    assert sorted(r.id for r in writes.read_table(spark, path).collect()) == ["0", "1", "2"]
+
+
+@pytest.mark.parametrize("strategy", [writes.write_merge, writes.write_delete_insert, writes.write_append_new])
+def test_first_build_runs_again_after_a_stop(spark, folder, strategy):
+    path = os.path.join(folder, "t")
+    os.makedirs(os.path.join(path, "_v00000001", "_temporary"))
+    assert not writes.table_exists(spark, path)
+    assert _counts(strategy(_batch(spark), path, KEYS, "block_date", window())) == {2: 3, 3: 2}
+
+
+def files_and_rows(df):
+    return {r.f: r["count"] for r in df.select(F.input_file_name().alias("f")).groupBy("f").count().collect()}
+
+
+def test_compaction_keeps_rows_and_serves_readers(spark, folder):
+    path = os.path.join(folder, "t")
     df = spark.range(500).select(F.col("id"), (F.col("id") % 7).alias("day"))
-    df.union(df.limit(10)).repartition(20).write.option("maxRecordsPerFile", 5).partitionBy("day").parquet(src)
-    out = writes.compact(spark, src, os.path.join(folder, "big"), "day", 40)
-    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, spark.read.parquet(src).collect()))
-    files = spark.read.parquet(os.path.join(folder, "big")).select(F.input_file_name().alias("f")).groupBy("f").count()
-    assert files.agg(F.max("count")).first()[0] <= 40
+    small = writes.write_table(df.union(df.limit(10)), path, "day", rows_per_file=5)
+    rows, files = sorted(map(tuple, small.collect())), files_and_rows(small)
+    writes.compact(spark, path, "day", 40, F.col("day") == 3)
+    part = files_and_rows(writes.read_table(spark, path))
+    assert {f for f in files if "day=3" not in f} == {f for f in part if "day=3" not in f}
+    assert len([f for f in part if "day=3" in f]) < len([f for f in files if "day=3" in f])
+    writes.compact(spark, path, "day", 40)
+    read = writes.read_table(spark, path)
+    assert sorted(map(tuple, read.collect())) == rows
+    assert len(files_and_rows(read)) < len(files) / 3 and max(files_and_rows(read).values()) <= 40
+
+
+def test_repeated_key_in_a_stored_table_is_reported(spark, folder):
+    planted = spark.createDataFrame([(1, D(2024, 1, 30), 3), (1, D(2024, 1, 30), 5)], SCHEMA)
+    writes.write_table(planted, os.path.join(folder, "t"), "block_date")
+    src = sources(spark, chain_transactions=chain(D(2024, 1, 30), D(2024, 1, 30)))
+    with pytest.warns(UserWarning, match="block_number,block_date: 1"):
+        blocks.refresh_block_tx_counts(src, os.path.join(folder, "t"), "append", dt.datetime(2024, 1, 30, 8))
