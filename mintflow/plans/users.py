@@ -179,8 +179,8 @@ def usdn_act_send_to(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
 # --- Marts: one scan per table, one success semi join.
 
 
-def usdc_activity_pairs(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
-    """Kept ``(date, address)`` pairs of all seven USDC legs: home addresses of successful transactions."""
+def usdc_activity_facts(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
+    """``(tx_id, date, address)`` of all seven USDC legs on home addresses, before the success check."""
     bridge = src.bridge_transfers.where(_usdc_bridge(spec)).select(
         "tx_id", day().alias("date"), F.explode(F.array("sender", "receiver")).alias("address"))
     cctp = src.cctp_transactions.where(since(spec.usdc_start) & (_usdc_cctp_in(spec) | _usdc_cctp_out(spec))).select(
@@ -196,15 +196,22 @@ def usdc_activity_pairs(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
         .when(_first_coin_denom() == spec.usdc_denom, _msg("from_address")).alias("address"))
     swaps = src.swaps.where(since(spec.usdc_start) & _either_side(spec.usdc_denom)).select(
         "tx_id", day().alias("date"), F.col("sender").alias("address"))
-    pairs = reduce(DataFrame.unionByName, [bridge, cctp, messages, swaps]).where(_home("address", spec))
+    return reduce(DataFrame.unionByName, [bridge, cctp, messages, swaps]).where(_home("address", spec))
+
+
+def usdc_activity_pairs(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
+    """Kept ``(date, address)`` pairs of all seven USDC legs: home addresses of successful transactions."""
     # An inner join (not a semi join, which the optimizer would push below the
     # union, once per source) keeps one join against transactions; the distinct
     # that follows absorbs the rows a repeated transaction adds.
-    return join_successful(pairs, src.transactions).select("date", "address")
+    return join_successful(usdc_activity_facts(src, spec), src.transactions).select("date", "address")
 
 
-def usdn_activity_pairs(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
-    """Kept ``(date, address)`` pairs of all seven USDN legs: any non-null address."""
+def usdn_activity_facts(src: Sources, spec: ChainSpec = HUB) -> tuple[DataFrame, DataFrame]:
+    """The USDN legs on any non-null address: those without a success check as ``(date, address)``, and messages.
+
+    Messages carry ``tx_id`` and ``block_height``, on which they must match a successful transaction.
+    """
     start = since(spec.usdn_start)
     bridge = src.bridge_transfers.where((F.col("token_denom") == spec.usdn_denom) & start).select(
         day().alias("date"), F.explode(F.array("sender", "receiver")).alias("address"))
@@ -219,9 +226,14 @@ def usdn_activity_pairs(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
         .when(_has_usdn_coins(spec), F.array(_msg("from_address"), _msg("to_address")))
     )
     messages = msgs.select(*_TX_HEIGHT, day().alias("date"), F.explode(addresses).alias("address"))
-    messages = join_successful(messages.where(F.col("address").isNotNull()), src.transactions, _TX_HEIGHT)
-    pairs = reduce(DataFrame.unionByName, [bridge, swaps, portal, messages.select("date", "address")])
-    return pairs.where(F.col("address").isNotNull())
+    pairs = reduce(DataFrame.unionByName, [bridge, swaps, portal])
+    return pairs.where(F.col("address").isNotNull()), messages.where(F.col("address").isNotNull())
+
+
+def usdn_activity_pairs(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
+    """Kept ``(date, address)`` pairs of all seven USDN legs: any non-null address."""
+    pairs, messages = usdn_activity_facts(src, spec)
+    return pairs.unionByName(join_successful(messages, src.transactions, _TX_HEIGHT).select("date", "address"))
 
 
 def usdc_dau(src: Sources, spec: ChainSpec = HUB) -> DataFrame:

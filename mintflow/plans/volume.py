@@ -247,10 +247,21 @@ USDN_VOLUME_COLUMNS = [
 ]
 
 
+def usdc_volume_facts(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
+    """The facts of all USDC legs, before the success check that each of them needs."""
+    return reduce(DataFrame.unionByName, [b(src, spec) for b in USDC_LEGS.values()])
+
+
+def usdn_volume_facts(src: Sources, spec: ChainSpec = HUB) -> tuple[DataFrame, DataFrame]:
+    """The facts of the USDN legs that need a successful transaction, and of those that don't."""
+    checked_legs = [b(src, spec) for k, b in USDN_LEGS.items() if k not in UNCHECKED_LEGS]
+    unchecked_legs = [b(src, spec) for k, b in USDN_LEGS.items() if k in UNCHECKED_LEGS]
+    return reduce(DataFrame.unionByName, checked_legs), reduce(DataFrame.unionByName, unchecked_legs)
+
+
 def usdc_daily_vol(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
     """Daily USDC volume by channel on the block-event day spine, newest first."""
-    facts = reduce(DataFrame.unionByName, [b(src, spec) for b in USDC_LEGS.values()])
-    facts = join_successful(facts, src.transactions)
+    facts = join_successful(usdc_volume_facts(src, spec), src.transactions)
     channels = ["cctp", "ibc", "swap", "send"]
     mart = _mart(block_event_days(src, spec.usdc_start, spec), facts, channels)
     return mart.select(
@@ -261,10 +272,8 @@ def usdc_daily_vol(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
 
 def usdn_daily_vol(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
     """Daily USDN volume by channel on the block-event day spine from the USDN volume start, newest first."""
-    checked_legs = [b(src, spec) for k, b in USDN_LEGS.items() if k not in UNCHECKED_LEGS]
-    unchecked_legs = [b(src, spec) for k, b in USDN_LEGS.items() if k in UNCHECKED_LEGS]
-    facts = join_successful(reduce(DataFrame.unionByName, checked_legs), src.transactions)
-    facts = reduce(DataFrame.unionByName, [facts.select(*FACT_COLUMNS), *unchecked_legs])
+    checked_facts, unchecked_facts = usdn_volume_facts(src, spec)
+    facts = join_successful(checked_facts, src.transactions).select(*FACT_COLUMNS).unionByName(unchecked_facts)
     channels = ["swap", "mint", "burn", "vault", "send", "bridge"]
     mart = _mart(block_event_days(src, spec.usdn_vol_start, spec), facts, channels)
     return mart.select(

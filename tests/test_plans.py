@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from mintflow.plans import supply, users, volume
+from mintflow.plans import overview, supply, users, volume
 
 
 def _plan(df) -> str:
@@ -20,7 +20,8 @@ def test_no_python_and_pushed_filters(src01, build):
     assert "PushedFilters: [" in plan
 
 
-@pytest.mark.parametrize("build", [volume.usdc_daily_vol, volume.usdn_daily_vol, users.usdc_dau, users.usdn_dau])
+@pytest.mark.parametrize("build", [volume.usdc_daily_vol, volume.usdn_daily_vol, users.usdc_dau, users.usdn_dau,
+                                   overview.daily_overview])
 def test_transactions_joined_once(src01, build):
     plan = _plan(build(src01))
     locations = re.findall(r"Location: InMemoryFileIndex \[([^\]]*)\]", plan)
