@@ -94,6 +94,11 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: str, rows_per_
     )
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: str, rows_per_file: int = 0) -> None:
+    """Replace the stored partitions that ``df`` has rows for; ``df`` may read the same table."""
+    _overwrite_partitions(df.checkpoint(eager=True), path, partition_by, rows_per_file)
+
+
 def _touched(target: DataFrame, batch: DataFrame, partition_by: str) -> DataFrame:
     """All stored rows of the partitions the batch writes to."""
     return target.join(batch.select(partition_by).distinct(), partition_by, "left_semi")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mintflow.functions.time import ts_literal
 from mintflow.operators.quality import report_failures
 from mintflow.operators.writes import write_table
-from mintflow.plans import blocks, jobs, overview, quality, refresh, supply, users, volume
+from mintflow.plans import analyses, blocks, jobs, ledger, overview, quality, refresh, supply, users, volume
 from mintflow.session import state_root
 from mintflow.sources import Sources, load_sources as _load_sources
 
@@ -309,3 +309,40 @@ def usdn_supply_replay(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
     stored = refresh.replay_supply(src, _fresh_folder(spark, "usdn_supply_replay"), refresh.USDN)
     return refresh.published(stored, refresh.USDN)
+
+
+# Transfers and analyses.
+def transfer_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The stored ledger after two runs: over what the chain had until the middle of its span, then over everything."""
+    src = _src(spark, root)
+    first, last = src.tx_messages.agg(F.min("block_timestamp"), F.max("block_timestamp")).first()
+    folder = _fresh_folder(spark, "transfer_ledger")
+    if first is not None:
+        cut = ts_literal(first + (last - first) / 2)
+        seen = src.transactions.where(F.col("block_timestamp") < cut)
+        ledger.refresh_ledger(src.within(end=cut).with_frames(transactions=seen), folder)
+    return ledger.refresh_ledger(src, folder)
+
+
+def usdc_hub_routes(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.usdc_hub_routes(ledger.transfers(_src(spark, root)))
+
+
+def usdn_holders(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.usdn_holders(_src(spark, root))
+
+
+def usdn_peg_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.usdn_peg_daily(_src(spark, root))
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.user_retention(_src(spark, root))
+
+
+def cctp_feed_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.cctp_feed_reconcile(_src(spark, root))
+
+
+def volume_audit(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.volume_audit(_src(spark, root))

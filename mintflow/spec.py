@@ -30,6 +30,7 @@ class ChainSpec:
     portal_in_event: str = "hub.dollar.portal.v1.MTokenReceived"
     portal_out_event: str = "hub.dollar.portal.v1.USDNTokenSent"
     index_event: str = "hub.dollar.v1.IndexUpdated"
+    yield_claimed_event: str = "hub.dollar.v1.YieldClaimed"
     # Message type URLs.
     send_msg: str = "/cosmos.bank.v1beta1.MsgSend"
     lock_msg: str = "/hub.dollar.vaults.v1.MsgLock"
