@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from mintflow.llm.words import split_words, window_hashes, word_hashes
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 32 << 20
 COUNTER_BITS = 28
 LAST = np.iinfo(np.int64).max
