@@ -1,12 +1,18 @@
 """Stream jobs run over copies of the sf0.01 tables, in two waves with a restart, against the batch queries."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from mintflow.plans import supply, users
-from mintflow.streaming import usdc_supply_stream, users_approx_stream
+from mintflow.spec import HUB
+from mintflow.streaming import usdc_supply_stream, users_approx_stream, users_stream
+from tests.builders import ok, sources
 from tests.conftest import assert_same_rows, data_dir
+from tests.test_marts import bridge, message
+
+D = dt.date
 
 
 def _stage(spark, tables, inbox, wave):
@@ -44,3 +50,22 @@ def test_usdc_supply_stream_equals_full_build(spark, src01, tmp_path):
     got = usdc_supply_stream.result(spark, out)
     assert got.columns == supply.USDC_SUPPLY_COLUMNS
     assert_same_rows(got.collect(), supply.usdc_circulating_supply_daily(src01).collect())
+
+
+def test_late_transaction_and_earlier_first_day(spark, tmp_path):
+    """Made-up users: one is first seen on a later day, another's transaction arrives after its message."""
+    inbox, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    folders = {t: os.path.join(inbox, t) for t in users_stream.TABLES}
+    claim = message(HUB.claim_msg, "2025-03-10 10:00", "t", signer="hub1late")
+    waves = [
+        {"bridge_transfers": [bridge("2025-03-12 10:00", "x", "uusdn", 1, "hub1a", None)], "tx_messages": [claim]},
+        {"bridge_transfers": [bridge("2025-03-10 10:00", "y", "uusdn", 1, "hub1a", None)], "transactions": ok("t", height=1)},
+    ]
+    expected = [[(D(2025, 3, 12), 1, 1, 1)], [(D(2025, 3, 12), 1, 0, 2), (D(2025, 3, 10), 2, 2, 2)]]
+    for rows, published in zip(waves, expected):
+        for table, folder in folders.items():
+            sources(spark, **rows).table(table).write.mode("append").parquet(folder)
+        query = users_stream.start(spark, folders, out, ckpt)
+        query.processAllAvailable()
+        query.stop()
+        assert [tuple(r) for r in users_stream.result(spark, out).collect()] == published
