@@ -24,26 +24,29 @@ class DuplicateBatchKeys(ValueError):
     """A merge batch holds a key more than once."""
 
 
-def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
-    """The number of each version at ``path`` and whether it is complete, in order."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    folder = hadoop.Path(path)
+def _version(path: str, number: int) -> str:
+    return f"{path}/_v{number:08d}"
+
+
+def _complete(spark: SparkSession, folder: str) -> bool:
+    marker = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of all versions at ``path``, complete or not, newest first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(folder):
         return []
     names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
-    numbers = sorted(int(n[2:]) for n in names if n.startswith("_v") and n[2:].isdigit())
-    return [(n, bool(fs.exists(hadoop.Path(_version(path, n), "_SUCCESS")))) for n in numbers]
-
-
-def _version(path: str, number: int) -> str:
-    return f"{path}/_v{number:08d}"
+    return sorted((int(n[2:]) for n in names if n.startswith("_v") and n[2:].isdigit()), reverse=True)
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest complete version, or None."""
-    done = [n for n, complete in _versions(spark, path) if complete]
-    return _version(path, done[-1]) if done else None
+    folders = (_version(path, n) for n in _versions(spark, path))
+    return next((f for f in folders if _complete(spark, f)), None)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -74,7 +77,7 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, rows_
     """
     spark = df.sparkSession
     versions = _versions(spark, path)
-    out = _version(path, versions[-1][0] + 1 if versions else 1)
+    out = _version(path, versions[0] + 1 if versions else 1)
     if partition_by:
         df = df.hint("rebalance", partition_by)
     writer = df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)

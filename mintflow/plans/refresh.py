@@ -40,6 +40,11 @@ def _build(src: Sources, series: SupplySeries, spec: ChainSpec, opening=None) ->
     return supply.publish_supply(flows, series.kinds, opening)
 
 
+def _store(series: DataFrame, target: str) -> DataFrame:
+    """Write the series, one row per day, as one file; else every refresh would add its own small ones."""
+    return writes.write_table(series.coalesce(1), target)
+
+
 def published(stored: DataFrame, series: SupplySeries) -> DataFrame:
     """The published columns of a stored series by date; a null or repeated date gives a warning."""
     report_failures("circulating supply", stored, unique=["date"], not_null=["date"])
@@ -64,8 +69,8 @@ def refresh_supply(
     last = tail[0]["date"] if tail else None
     if last is None:
         if mode == "restart":
-            return stored if stored is not None else writes.write_table(_build(src, series, spec).where(F.lit(False)), target)
-        return writes.write_table(_build(src, series, spec), target)
+            return stored if stored is not None else _store(_build(src, series, spec).where(F.lit(False)), target)
+        return _store(_build(src, series, spec), target)
     if mode == "carry":
         first = last - dt.timedelta(days=lookback)
         kept = stored.where(F.col("date") < F.lit(first))
@@ -80,7 +85,7 @@ def refresh_supply(
         raise ValueError(f"unknown refresh mode {mode!r}")
     # The new version goes to its own folder, so reading the current one while
     # writing is safe and the write itself cuts the lineage.
-    return writes.write_table(kept.unionByName(batch.select(*kept.columns)), target)
+    return _store(kept.unionByName(batch.select(*kept.columns)), target)
 
 
 def replay_supply(

@@ -35,6 +35,7 @@ def read_streams(spark: SparkSession, folders: dict[str, str], max_files_per_tri
     instead of their memory.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     frames = {}
     for name, folder in folders.items():
         conform(spark.read.option("mergeSchema", "false").parquet(folder), name)
