@@ -82,7 +82,7 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, rows_
         df = df.hint("rebalance", partition_by)
     writer = df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(df.schema).parquet(out)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: str, rows_per_file: int = 0) -> None:

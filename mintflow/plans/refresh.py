@@ -11,9 +11,10 @@ restarts from zero.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintflow.functions.time import ts_literal
@@ -35,9 +36,8 @@ USDC = SupplySeries(supply.usdc_flow_facts, supply.USDC_KINDS, supply.USDC_SUPPL
 USDN = SupplySeries(supply.usdn_flow_facts, supply.USDN_KINDS, supply.USDN_SUPPLY_COLUMNS)
 
 
-def _build(src: Sources, series: SupplySeries, spec: ChainSpec, opening=None) -> DataFrame:
-    flows = supply.daily_flows_micro(series.facts(src, spec), series.kinds)
-    return supply.publish_supply(flows, series.kinds, opening)
+def _daily_flows(src: Sources, series: SupplySeries, spec: ChainSpec) -> DataFrame:
+    return supply.daily_flows_micro(series.facts(src, spec), series.kinds)
 
 
 def _store(series: DataFrame, target: str) -> DataFrame:
@@ -56,11 +56,23 @@ def refresh_supply(
 ) -> DataFrame:
     """Refresh the stored daily supply at ``target``; returns the stored table after it.
 
-    Only two scalars reach the driver: the last stored date and, for
-    ``carry``, the opening balance.  The sources are read from the first
-    recomputed day on (the bound reaches the scan).
+    The sources are read from the first recomputed day on (the bound reaches the scan).
+    """
+
+    def flows_from(first: dt.date | None) -> DataFrame:
+        return _daily_flows(src.within(start=ts_literal(first)) if first else src, series, spec)
+
+    return _refresh(src.spark, flows_from, target, series, lookback, mode)
+
+
+def _refresh(
+    spark: SparkSession, flows_from: Callable[[dt.date | None], DataFrame], target: str, series: SupplySeries, lookback: int, mode: str
+) -> DataFrame:
+    """One refresh with the daily flows from a given day on (None: all of them).
+
+    Only two scalars reach the driver: the last stored date and, for ``carry``,
+    the opening balance.
     """
-    spark = src.spark
     stored = writes.read_table(spark, target) if writes.table_exists(spark, target) else None
     # The newest lookback + 2 stored rows hold the last date and, when it
     # exists, the last row before the recomputed range (at most lookback + 1
@@ -68,21 +80,20 @@ def refresh_supply(
     tail = stored.orderBy(F.col("date").desc()).select("date", "total_micro").limit(lookback + 2).collect() if stored is not None else []
     last = tail[0]["date"] if tail else None
     if last is None:
-        if mode == "restart":
-            return stored if stored is not None else _store(_build(src, series, spec).where(F.lit(False)), target)
-        return _store(_build(src, series, spec), target)
+        if mode == "restart" and stored is not None:
+            return stored
+        full = supply.publish_supply(flows_from(None), series.kinds)
+        return _store(full.where(F.lit(False)) if mode == "restart" else full, target)
     if mode == "carry":
         first = last - dt.timedelta(days=lookback)
         kept = stored.where(F.col("date") < F.lit(first))
         before = [r["total_micro"] for r in tail if r["date"] < first]
-        opening = before[0] if before else 0
-        batch = _build(src.within(start=ts_literal(first)), series, spec, F.lit(opening).cast(supply.MICRO))
+        opening = F.lit(before[0] if before else 0).cast(supply.MICRO)
     elif mode == "restart":
-        first = last + dt.timedelta(days=1)
-        kept = stored
-        batch = _build(src.within(start=ts_literal(first)), series, spec)
+        first, kept, opening = last + dt.timedelta(days=1), stored, None
     else:
         raise ValueError(f"unknown refresh mode {mode!r}")
+    batch = supply.publish_supply(flows_from(first), series.kinds, opening)
     # The new version goes to its own folder, so reading the current one while
     # writing is safe and the write itself cuts the lineage.
     return _store(kept.unionByName(batch.select(*kept.columns)), target)
@@ -91,23 +102,24 @@ def refresh_supply(
 def replay_supply(
     src: Sources, target: str, series: SupplySeries, spec: ChainSpec = HUB, start: dt.date | None = None
 ) -> DataFrame:
-    """Backfill by one carry refresh (lookback 1) per day, in day order, each over the sources as of that day's end.
+    """Backfill by one carry refresh (lookback 1) for each day, in day order, over the flows until that day's end.
 
-    Days run from ``start`` (default: the first flow day) to the last flow
-    day.  A day without flow rows leaves the table as it was, so its refresh
-    is skipped.  After a stop, the run resumes from the last stored date:
-    refreshing a day again gives the same table.
+    Days run from ``start`` (default: the first flow day) to the last flow day, days
+    without a flow included.  The sources are read once: their sums by day, one row
+    each, are checkpointed, and every refresh takes its days from there.  After a
+    stop, the run resumes from the last stored date: refreshing a day again gives
+    the same table.
     """
     spark = src.spark
-    flow_days = [r[0] for r in series.facts(src, spec).select("date").distinct().orderBy("date").collect()]
-    if start is not None:
-        flow_days = [d for d in flow_days if d >= start]
-    stored = writes.read_table(spark, target) if writes.table_exists(spark, target) else None
-    resume = stored.agg(F.max("date")).first()[0] if stored is not None else None
-    result = stored
-    for d in flow_days:
-        if resume is not None and d < resume:
-            continue
-        as_of_end = ts_literal(d + dt.timedelta(days=1))
-        result = refresh_supply(src.within(end=as_of_end), target, series, spec, lookback=1, mode="carry")
-    return result
+    daily = _daily_flows(src, series, spec).coalesce(1).checkpoint()
+    first, last = daily.agg(F.min("date"), F.max("date")).first()
+    day = start or first
+    result = None
+    if writes.table_exists(spark, target):
+        result = writes.read_table(spark, target)
+        day = result.agg(F.max("date")).first()[0] or day
+    while last is not None and day <= last:
+        seen = daily.where(F.col("date") <= F.lit(day))
+        result = _refresh(spark, lambda since: seen.where(F.col("date") >= F.lit(since)) if since else seen, target, series, 1, "carry")
+        day += dt.timedelta(days=1)
+    return _store(supply.publish_supply(daily, series.kinds), target) if result is None else result

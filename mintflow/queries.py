@@ -20,6 +20,7 @@ from mintflow.operators.writes import write_table
 from mintflow.plans import analyses, blocks, jobs, ledger, overview, quality, refresh, supply, users, volume
 from mintflow.session import state_root
 from mintflow.sources import Sources, load_sources as _load_sources
+from mintflow.spec import HUB
 
 
 def _src(spark: SparkSession, root: str) -> Sources:
@@ -307,7 +308,7 @@ def usdc_supply_replay(spark: SparkSession, root: str) -> DataFrame:
 
 def usdn_supply_replay(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
-    stored = refresh.replay_supply(src, _fresh_folder(spark, "usdn_supply_replay"), refresh.USDN)
+    stored = refresh.replay_supply(src, _fresh_folder(spark, "usdn_supply_replay"), refresh.USDN, start=HUB.usdn_start)
     return refresh.published(stored, refresh.USDN)
 
 

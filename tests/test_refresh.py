@@ -3,10 +3,12 @@
 import datetime as dt
 import os
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from mintflow.functions.time import ts_literal
+from mintflow.operators import writes
 from mintflow.plans import refresh, supply
 from mintflow.spec import HUB
 from tests.builders import sources
@@ -59,13 +61,33 @@ def test_incremental_equals_full_for_any_cut(spark, tmp_path_factory, cut_day, l
     assert _rows(again) == _rows(out)
 
 
-def test_replay_equals_full_and_resumes(spark, tmp_path):
+def test_replay_refreshes_every_day_and_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     src = _usdn(spark)
     target = os.path.join(str(tmp_path), "r")
+    write, written = writes.write_table, []
+
+    def failing_on_the_fourth_day(df, path, *args):
+        if len(written) == 3:
+            raise OSError("the disk is gone")
+        written.append(path)
+        return write(df, path, *args)
+
+    monkeypatch.setattr(writes, "write_table", failing_on_the_fourth_day)
+    with pytest.raises(OSError, match="the disk is gone"):
+        refresh.replay_supply(src, target, refresh.USDN, start=D(2025, 2, 28))
+    monkeypatch.undo()
+    # no flow counts before March, so the first of the three refreshes stored an empty table
+    assert [r.date for r in writes.read_table(spark, target).collect()] == [D(2025, 3, 1), D(2025, 3, 2)]
     out = refresh.published(refresh.replay_supply(src, target, refresh.USDN), refresh.USDN)
     assert _rows(out) == _rows(supply.usdn_circulating_supply(src))
-    again = refresh.published(refresh.replay_supply(src, target, refresh.USDN), refresh.USDN)
-    assert _rows(again) == _rows(out)
+    # three days before the stop, then 2 to 6 March, of which two have no flow
+    assert len(os.listdir(target)) == 3 + 5
+
+
+def test_replay_without_flows_stores_an_empty_table(spark, tmp_path):
+    target = os.path.join(str(tmp_path), "r")
+    assert refresh.replay_supply(sources(spark), target, refresh.USDC).count() == 0
+    assert writes.read_table(spark, target).count() == 0
 
 
 def test_late_row_in_lookback_is_picked_up(spark, tmp_path):
