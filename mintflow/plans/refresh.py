@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintflow.functions.time import ts_literal
@@ -62,18 +62,18 @@ def refresh_supply(
     def flows_from(first: dt.date | None) -> DataFrame:
         return _daily_flows(src.within(start=ts_literal(first)) if first else src, series, spec)
 
-    return _refresh(src.spark, flows_from, target, series, lookback, mode)
+    stored = writes.read_table(src.spark, target) if writes.table_exists(src.spark, target) else None
+    return _refresh(stored, flows_from, target, series, lookback, mode)
 
 
 def _refresh(
-    spark: SparkSession, flows_from: Callable[[dt.date | None], DataFrame], target: str, series: SupplySeries, lookback: int, mode: str
+    stored: DataFrame | None, flows_from: Callable[[dt.date | None], DataFrame], target: str, series: SupplySeries, lookback: int, mode: str
 ) -> DataFrame:
-    """One refresh with the daily flows from a given day on (None: all of them).
+    """One refresh of the ``stored`` table with the daily flows from a given day on (None: all of them).
 
     Only two scalars reach the driver: the last stored date and, for ``carry``,
     the opening balance.
     """
-    stored = writes.read_table(spark, target) if writes.table_exists(spark, target) else None
     # The newest lookback + 2 stored rows hold the last date and, when it
     # exists, the last row before the recomputed range (at most lookback + 1
     # rows are one per day from that range on).  One small collect.
@@ -120,6 +120,6 @@ def replay_supply(
         day = result.agg(F.max("date")).first()[0] or day
     while last is not None and day <= last:
         seen = daily.where(F.col("date") <= F.lit(day))
-        result = _refresh(spark, lambda since: seen.where(F.col("date") >= F.lit(since)) if since else seen, target, series, 1, "carry")
+        result = _refresh(result, lambda since: seen.where(F.col("date") >= F.lit(since)) if since else seen, target, series, 1, "carry")
         day += dt.timedelta(days=1)
     return _store(supply.publish_supply(daily, series.kinds), target) if result is None else result
