@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mintflow.functions.time import ts_literal
 from mintflow.operators.quality import report_failures
 from mintflow.operators.writes import write_table
-from mintflow.plans import analyses, blocks, jobs, ledger, overview, quality, refresh, supply, users, volume
+from mintflow.plans import analyses, blocks, jobs, ledger, overview, quality, refresh, supply, trace, users, volume
 from mintflow.session import state_root
 from mintflow.sources import Sources, load_sources as _load_sources
 from mintflow.spec import HUB
@@ -329,6 +329,10 @@ def usdc_hub_routes(spark: SparkSession, root: str) -> DataFrame:
     return ledger.usdc_hub_routes(ledger.transfers(_src(spark, root)))
 
 
+def usdc_fund_trace(spark: SparkSession, root: str) -> DataFrame:
+    return trace.usdc_fund_trace(ledger.transfers(_src(spark, root)))
+
+
 def usdn_holders(spark: SparkSession, root: str) -> DataFrame:
     return ledger.usdn_holders(_src(spark, root))
 
