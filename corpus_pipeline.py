@@ -42,7 +42,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that each source's words meet its target weight."""
     mix = mix_sources(docs.withColumn("_words", word_count()), "_words", weights=(5, 2, 1), max_repeats=3)
-    return mix.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(*docs.columns)
+    copies = F.array_repeat(F.lit(1), F.col("repeats").cast("int"))  # none of a document that the mix leaves out
+    return mix.withColumn("_copy", F.explode(copies)).select(*docs.columns)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,15 @@ def test_stages_hand_on_documents_and_take_effect(spark):
     assert tokens.count() == counts[-1]
 
 
+def test_mixed_sources_meet_their_targets(spark):
+    # made-up texts: source a wants more words than it has, b and c fewer
+    rows = [(i, "five words in each text", "en", s, 23) for i, s in enumerate("a" * 100 + "b" * 300 + "c" * 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mixed_sources(spark, docs, ODD).groupBy("source").count().collect()
+    # weights 5, 2, 1 share 800 texts; a stops at three times its size, b and c share the other 500
+    assert dict(mixed) == {"a": 300, "b": pytest.approx(1000 / 3, abs=1), "c": pytest.approx(500 / 3, abs=1)}
+
+
 def test_stages_take_empty_and_null_documents(spark):
     rows = [(1, None, None, None, None), (None, "no id", "en", "a", 5), (2, "", "en", "a", 0), (2, "", "en", "a", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
