@@ -1,7 +1,9 @@
 """Which licence each file of a tree is under: notices in the file, else the nearest licence file above it.
 
 The notices of a file are compared with licence templates by the cosine of sparse
-TF-IDF vectors.  Word weights come from all files.  A licence file speaks for its
+TF-IDF vectors.  Word weights come from all files.  Full licence texts and standard
+headers are found as passages anywhere in a file, by the same cosine over pairs of
+neighbouring words, whose weights come from the templates.  A licence file speaks for its
 directory and those below; files inherit through joins on their directories'
 ancestors.
 """
@@ -13,7 +15,10 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import pairwise
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +40,23 @@ TEMPLATES = {
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0",
     "reserved": "All rights reserved",
 }
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: What licences ask to put at the top of each file; their full texts are in ``licence_texts``.
+HEADERS = {
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+    "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "GPL-2.0": GNU_HEADER.format("General Public License", "2"),
+    "GPL-3.0": GNU_HEADER.format("General Public License", "3"),
+    "LGPL-2.1": GNU_HEADER.format("Lesser General Public License", "2.1"),
+    "LGPL-3.0": GNU_HEADER.format("Lesser General Public License", "3"),
+    "AGPL-3.0": GNU_HEADER.format("Affero General Public License", "3"),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+    "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+}
+LICENCE_TEXTS = Path(__file__).parent / "licence_texts"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.\-_][^/]*)?$"
 LEAST_COSINE = 0.75
 
@@ -43,14 +65,83 @@ _HIDDEN = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->")
 _INLINE = re.compile(r"(?i)</?(?:a|abbr|b|code|em|i|small|span|strong|u)\b[^<>]*>")
 _TAG = re.compile(r"<[^<>]+>")
 _NOTICE_END = re.compile(r"[\n\r]+|(?<=[.!?])\s+")
+_PARAGRAPH_END = re.compile(r"\n[^\w\n]*\n")
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
+#: All full texts and headers repeat at least one of these.
+_LEGAL = re.compile(r"licen[cs]e|permission|redistribution")
+_CC_TITLE = re.compile(r"creative commons attribution((?:-[a-z]+)*) 4\.0 international public license")
+_AGPL_TITLE = re.compile(r"gnu affero general public license version 3")
 
 
-def notices(text: str | None) -> list[Counter]:
-    """The terms of each sentence or line of a text; of markup, only what a reader sees."""
+def visible(text: str | None) -> str:
+    """A text in lower case; of markup, only what a reader sees."""
     text = text or ""
     if "<" in text:
         text = unescape(_TAG.sub("\n", _INLINE.sub("", _HIDDEN.sub("\n", text))))
-    return [Counter(_TERM.findall(x)) for x in _NOTICE_END.split(text.lower())]
+    return text.lower()
+
+
+def notices(seen: str) -> list[Counter]:
+    """The terms of each line or sentence, and of each sentence that wraps over lines."""
+    found = [Counter(_TERM.findall(x)) for x in _NOTICE_END.split(seen)]
+    for paragraph in _PARAGRAPH_END.split(seen):
+        if "\n" in paragraph.strip():
+            found += [Counter(_TERM.findall(x)) for x in _SENTENCE_END.split(paragraph) if "\n" in x]
+    return found
+
+
+class Passages:
+    """Full licence texts and headers as TF-IDF vectors of word pairs; pairs that none has weigh as the rarest."""
+
+    def __init__(self):
+        texts = [(p.stem, p.read_text("utf-8")) for p in sorted(LICENCE_TEXTS.glob("*.txt"))] + list(HEADERS.items())
+        counts = [Counter(pairwise(_TERM.findall(text.lower()))) for _, text in texts]
+        self.names = [name for name, _ in texts]
+        self.other = math.log(1 + len(texts)) + 1
+        self.weight = {p: self.other - math.log(1 + n) for p, n in Counter(p for c in counts for p in c).items()}
+        self.vectors = [self.vector(c) for c in counts]
+        self.holders: dict[tuple[str, str], list[int]] = {}
+        for n, vector in enumerate(self.vectors):
+            for pair in vector:
+                self.holders.setdefault(pair, []).append(n)
+
+    def vector(self, pairs: Counter) -> dict[tuple[str, str], float]:
+        own = {p: n * self.weight.get(p, self.other) for p, n in pairs.items()}
+        size = math.sqrt(sum(x * x for x in own.values())) or 1.0
+        return {p: x / size for p, x in own.items()}
+
+    def best(self, seen: str, least: float) -> tuple[float, str | None]:
+        """The largest cosine, from ``least`` on, of any passage with any template, and that licence."""
+        if not _LEGAL.search(seen):
+            return 0.0, None
+        words = _TERM.findall(seen)
+        pairs = list(pairwise(words))
+        shared = Counter()
+        for pair in self.holders.keys() & set(pairs):
+            for n in self.holders[pair]:
+                shared[n] += self.vectors[n][pair] ** 2
+        most: tuple[float, str | None] = (0.0, None)
+        for n, share in shared.items():
+            if share < least**2 - 1e-9:  # no passage can have a larger cosine than the root of this share
+                continue
+            # the passage in which pairs of the template outnumber others the most
+            vector = self.vectors[n]
+            sums = np.cumsum([0] + [1 if p in vector else -1 for p in pairs])
+            end = int(np.argmax(sums - np.minimum.accumulate(sums)))
+            start = int(np.argmin(sums[: end + 1]))
+            own = self.vector(Counter(pairs[start:end]))
+            cosine = sum(x * vector[p] for p, x in own.items() if p in vector)
+            if cosine >= least and cosine > most[0]:
+                most = cosine, self.member(self.names[n], " ".join(words[max(0, start - 20) : end + 1]))
+        return most
+
+    @staticmethod
+    def member(name: str, passage: str) -> str:
+        """The licence itself where several share most of their text and differ by title."""
+        if name == "CC-BY-SA-4.0" and (title := _CC_TITLE.search(passage)):
+            short = {"noncommercial": "NC", "noderivatives": "ND", "sharealike": "SA"}
+            return "-".join(["CC-BY", *(short.get(x, x) for x in title[1].split("-")[1:]), "4.0"])
+        return "AGPL-3.0" if name == "GPL-3.0" and _AGPL_TITLE.search(passage) else name
 
 
 class Templates:
@@ -70,10 +161,10 @@ class Templates:
         size = math.sqrt(sum(x * x for x in own.values())) or 1.0
         return {w: x / size for w, x in own.items()}
 
-    def best(self, text: str | None) -> tuple[float, str | None]:
+    def best(self, seen: str) -> tuple[float, str | None]:
         """The largest cosine of any notice with any template, and that template's name."""
         most: tuple[float, str | None] = (0.0, None)
-        for terms in notices(text):
+        for terms in notices(seen):
             if not terms.keys() & self.holders.keys():
                 continue
             own, cosine = self.vector(terms), Counter()
@@ -94,7 +185,8 @@ def scan_licences(
     If one directory has licence files of several licences, the most similar one counts,
     then the first by name.
 
-    A null or empty text has no notice; a null path has no directory.
+    Reserved rights count only in files without a licence text or header, as many of these
+    reserve them too.  A null or empty text has no notice; a null path has no directory.
     """
     kind = files.schema[id_column].dataType.simpleString()
     rows = files.select(F.col(id_column).alias("id"), F.col(path_column).alias("path"), F.col(text_column).alias("text"))
@@ -104,17 +196,22 @@ def scan_licences(
         count = Counter()
         for batch in slices(batches):
             for text in batch["text"].to_pylist():
-                count.update(vocabulary.intersection(*[set().union(*notices(text))]))
+                count.update(vocabulary.intersection(_TERM.findall(visible(text))))
                 count[""] += 1
         yield pa.record_batch({"term": pa.array(list(count), pa.string()), "files": pa.array(list(count.values()), pa.int64())})
 
     totals = dict(rows.select("text").mapInArrow(counted, "term string, files long").groupBy("term").sum("files").collect())
     count = totals.pop("", 0)
-    templates = Templates(count, dict.fromkeys(vocabulary, 0) | totals)
+    templates, passages = Templates(count, dict.fromkeys(vocabulary, 0) | totals), Passages()
+
+    def licence(text: str | None) -> tuple[float, str | None]:
+        seen = visible(text)
+        notice, passage = templates.best(seen), passages.best(seen, least_cosine)
+        return passage if passage[1] and (notice[1] == "reserved" or passage[0] > notice[0]) else notice
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            best = [templates.best(t) for t in batch["text"].to_pylist()]
+            best = [licence(t) for t in batch["text"].to_pylist()]
             yield pa.record_batch({
                 "id": batch["id"], "path": batch["path"],
                 "similarity": pa.array([c for c, _ in best], pa.float64()),

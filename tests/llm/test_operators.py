@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from mintflow.llm import neighbours, vectors
 from mintflow.llm.bpe import Encoder, Vocabulary, decode_tokens, encode_texts
 from mintflow.llm.components import connected_components
-from mintflow.llm.licences import scan_licences
+from mintflow.llm.licences import GNU_HEADER, LICENCE_TEXTS, scan_licences
 from mintflow.llm.mixing import mix_sources
 from mintflow.llm.neighbours import nearest_neighbours
 from mintflow.llm.quality import isotonic, score_quality
@@ -123,6 +124,24 @@ def test_licences_by_notice_and_nearest_directory(spark):
     }
 
 
+def test_full_licence_texts_and_wrapped_headers(spark):
+    # made-up files around real licence texts
+    texts = {p.stem: p.read_text() for p in LICENCE_TEXTS.glob("*.txt")}
+    code = "\n\nint add(int a, int b) { return a + b; }  /* the sum of the two, as one of the callers needs it */" * 30
+    by_sa = texts["CC-BY-SA-4.0"]
+    files = {f"{name}/LICENSE": (text, name) for name, text in texts.items()} | {
+        "h/gpl.c": ("/*\n * " + "\n * ".join(textwrap.wrap(GNU_HEADER.format("General Public License", "3"), 60)) + "\n */" + code, "GPL-3.0"),
+        "h/bsd.c": ("/*\n * " + texts["BSD-3-Clause"].replace("\n", "\n * ") + "*/" + code, "BSD-3-Clause"),
+        "h/mit.md": ("Adds two numbers, and is the fastest way to do so in the world.\n\n" * 40 + texts["MIT"], "MIT"),
+        "h/wrapped": ("# This work is licensed under the GNU\n# General Public License, version 2.\n", "GPL-2.0"),
+        "h/by-nc": (by_sa.replace("Attribution-ShareAlike", "Attribution-NonCommercial"), "CC-BY-NC-4.0"),
+        "h/none.c": (code, None),
+    }
+    rows = spark.createDataFrame([(i, path, text) for i, (path, (text, _)) in enumerate(files.items())], "id long, path string, text string")
+    found = {r.path: r.licence for r in scan_licences(rows, "id", "path", "text").collect()}
+    assert found == {path: name for path, (_, name) in files.items()}
+
+
 def test_neighbours_reach_nine_tenths_of_exact_ones(spark, monkeypatch):
     for name, value in (("PARTITION_ROWS", 300), ("TILE_ROWS", 150)):
         monkeypatch.setattr(neighbours, name, value)
