@@ -18,16 +18,26 @@ from mintflow.llm.tables import stored
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects."""
+    """Drops documents that the quality classifier rejects, each row by its own text: ids may be null or repeated."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out()).select("doc_id", "quality")
-    rejected = score_quality(docs, labels).where(F.col("quality_score") < LEAST_QUALITY).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    # rows of equal id and text have equal scores, so they may share a key
+    own = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.coalesce("text", F.lit("")))
+    keyed = docs.withColumn("_key", F.md5(own.cast("binary")))
+    known = keyed.select("doc_id", "_key").join(labels, "doc_id").select("_key", "quality")
+    rejected = score_quality(keyed, known, "_key").where(F.col("quality_score") < LEAST_QUALITY).select("_key")
+    return keyed.join(rejected, "_key", "left_anti").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document of smallest id in each group of near duplicates."""
-    groups = simhash_groups(docs, shingle=3, max_bits=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    """Keeps the document of smallest id in each group of near duplicates.
+
+    Null ids come last.  Of rows that repeat the smallest id, one stays.
+    """
+    # numbered in the order of ids; the hash parts equal ones, so that any number of them sorts in many tasks
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    rows = stored(ordered.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash_groups(rows, shingle=3, max_bits=2, id_column="_row")
+    return rows.join(groups.where("_row <> component_id").select("_row"), "_row", "left_anti").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

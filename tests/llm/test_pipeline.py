@@ -5,6 +5,7 @@ import os
 import corpus_pipeline
 import pytest
 from mintflow.llm import queries
+from pyspark.sql import functions as F
 
 ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
@@ -21,6 +22,21 @@ def test_stages_hand_on_documents_and_take_effect(spark):
     assert tokens.count() == counts[-1]
 
 
+def test_filters_judge_rows_of_null_and_repeated_ids(spark):
+    docs = spark.read.parquet(f"{ODD}/documents.parquet").where("doc_id is not null").dropDuplicates(["doc_id"]).cache()
+    kept = corpus_pipeline.good_quality(spark, docs, ODD).select("doc_id").distinct()
+    good, bad = docs.join(kept, "doc_id", "left_semi"), docs.join(kept, "doc_id", "left_anti")
+    unnamed = bad.orderBy("doc_id").limit(5).withColumn("doc_id", F.lit(None).cast(docs.schema["doc_id"].dataType))
+    assert unnamed.count() == 5
+    assert corpus_pipeline.good_quality(spark, docs.unionByName(unnamed), ODD).where("doc_id is null").count() == 0
+
+    # made-up texts: three copies with two ids, three without any id, and another text under a used id
+    text, other, third = ("".join(f"{w}{i} " for i in range(60)) for w in ("red", "blue", "green"))
+    rows = [(4, text), (3, text), (3, text), (None, text), (None, other), (None, other), (3, third)]
+    found = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), ODD).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(3, text), (None, other), (3, third)], key=str)
+
+
 def test_mixed_sources_meet_their_targets(spark):
     # made-up texts: source a wants more words than it has, b and c fewer
     rows = [(i, "five words in each text", "en", s, 23) for i, s in enumerate("a" * 100 + "b" * 300 + "c" * 400)]
