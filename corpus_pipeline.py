@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintflow.llm.bpe import encode_texts
+from mintflow.llm.bpe import decode_tokens, encode_texts
 from mintflow.llm.mixing import mix_sources
 from mintflow.llm.quality import score_quality
 from mintflow.llm.queries import LEAST_QUALITY, held_out, tokenizer_file, word_count
@@ -57,8 +57,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every text, as little-endian unsigned 32-bit integers."""
-    return encode_texts(docs, tokenizer_file()).select("doc_id", "source", "n_tokens", "tokens")
+    """The token ids of every text, as little-endian unsigned 32-bit integers, and a digest of what they decode to."""
+    encoded = encode_texts(docs, tokenizer_file()).select("doc_id", "source", "n_tokens", "tokens")
+    digest = F.sha2(F.col("decoded").cast("binary"), 256)
+    return decode_tokens(encoded, tokenizer_file()).withColumn("decoded_sha256", digest).drop("decoded")
 
 
 STAGES = [
@@ -66,7 +68,7 @@ STAGES = [
     ("SimHash near-dedup", one_of_each_group),
     ("substring dedup", without_repeated_passages),
     ("mixing sources to target weights", mixed_sources),
-    ("BPE encoding", tokenized),
+    ("BPE encoding and decoding", tokenized),
 ]
 
 

@@ -1,5 +1,6 @@
 """The corpus pipeline and the corpus queries over a small table with odd rows."""
 
+import hashlib
 import os
 
 import corpus_pipeline
@@ -46,6 +47,12 @@ def test_mixed_sources_meet_their_targets(spark):
     assert dict(mixed) == {"a": 300, "b": pytest.approx(1000 / 3, abs=1), "c": pytest.approx(500 / 3, abs=1)}
 
 
+def test_tokens_come_with_a_digest_of_their_text(spark):
+    docs = spark.createDataFrame([(1, "Grüße, twice  spaced 🙂", "a"), (2, "", "a")], "doc_id long, text string, source string")
+    found = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.tokenized(spark, docs, ODD).collect()}
+    assert found == {r.doc_id: hashlib.sha256(r.text.encode()).hexdigest() for r in docs.collect()}
+
+
 def test_stages_take_empty_and_null_documents(spark):
     rows = [(1, None, None, None, None), (None, "no id", "en", "a", 5), (2, "", "en", "a", 0), (2, "", "en", "a", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
