@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintflow.llm.bpe import decode_tokens, encode_texts
+from mintflow.llm.divergence import source_divergence
+from mintflow.llm.filters import audit_document_filters
 from mintflow.llm.licences import scan_licences
 from mintflow.llm.mixing import mix_sources
 from mintflow.llm.neighbours import nearest_neighbours
+from mintflow.llm.pages import extract_main_text
 from mintflow.llm.quality import score_quality
 from mintflow.llm.sharding import shard_by_bytes
 from mintflow.llm.simhash import simhash_groups
@@ -118,3 +121,18 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_read(spark, root, "pages"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence(_read(spark, root, "documents"), least_docs=10, top_terms=10)
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove, alone and after each other, in every order and for each source."""
+    return audit_document_filters(_read(spark, root, "documents"), _read(spark, root, "labels"))
