@@ -1,65 +1,111 @@
 """Materializing results: views, full tables, partitioned tables and keyed incremental writes.
 
-A stored table is a folder of numbered versions, ``{path}/_v00000001`` and so on.
-A version counts once Spark's ``_SUCCESS`` marker is in it.  A rebuild writes the
-next version, so one that fails leaves the previous table in place, and a first
-build that stopped midway can simply run again.
-
-Keyed writes rewrite only the partitions of the current version that their batch
-touches: the new content of those partitions (carried rows plus the batch) is first
-materialized with a reliable ``checkpoint()`` in the session's shared checkpoint
-folder, which cuts the lineage to the target, and then replaces them by dynamic
-partition overwrite.  A rerun of the same batch therefore yields the same table.
+A stored table is a folder of numbered versions:
+
+* ``{path}/_v=00000001`` is the whole table;
+* ``{path}/_v=00000002.part`` holds partitions that replace those of the same value;
+* ``{path}/_v=00000003.more`` holds rows that are added to partitions.
+
+A version counts once Spark's ``_SUCCESS`` marker is in it.  Readers take each partition
+from the newest version that replaced it, with what was added since.  So a write that stops
+anywhere leaves the table as it was, also if some of its partitions are in place already,
+and partitions that a write doesn't touch are neither copied nor read.  Versions are never
+changed: a write may read the table that it brings up to date.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import re
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: Partial versions that a reader puts together at most; the next write stores the whole table first.
+MOST_CHANGES = 100
 
 
 class DuplicateBatchKeys(ValueError):
     """A merge batch holds a key more than once."""
 
 
-def _version(path: str, number: int) -> str:
-    return f"{path}/_v{number:08d}"
+@dataclass(frozen=True)
+class _Version:
+    number: int
+    kind: str  # "" for the whole table, "part" or "more"
+    batch: str
+    folder: str
 
 
-def _complete(spark: SparkSession, folder: str) -> bool:
-    marker = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
-    return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
+def _files(spark: SparkSession, folder: str):
+    """The file system of ``folder`` and its path object."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """The numbers of all versions at ``path``, complete or not, newest first."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
-    return sorted((int(n[2:]) for n in names if n.startswith("_v") and n[2:].isdigit()), reverse=True)
+def _found(spark: SparkSession, path: str, pattern: str) -> list[list[str]]:
+    """The names below ``path`` that match ``pattern``, each split at slashes; one call for any number of them."""
+    fs, folder = _files(spark, path)
+    _, below = _files(spark, re.sub(r"([\\\[\]{}*?])", r"\\\1", path) + "/" + pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.globStatus(below))
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)  # {path,path}
+    return [name.rstrip(",}").split("/") for name in listed.split(fs.makeQualified(folder).toString() + "/")[1:]]
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """The folder of the newest complete version, or None."""
-    folders = (_version(path, n) for n in _versions(spark, path))
-    return next((f for f in folders if _complete(spark, f)), None)
+def _versions(spark: SparkSession, path: str, complete: bool = True) -> list[_Version]:
+    """The versions at ``path`` by number; unless ``complete``, also those that stopped midway."""
+    found = []
+    for name, *_ in _found(spark, path, "_v=*/_SUCCESS" if complete else "_v=*"):
+        number, _, rest = name.removeprefix("_v=").partition(".")
+        kind, _, batch = rest.partition(".")
+        found.append(_Version(int(number), kind, batch, f"{path}/{name}"))
+    return sorted(found, key=lambda v: v.number)
+
+
+def _current(spark: SparkSession, path: str) -> list[_Version]:
+    """The complete versions that make up the table: the newest whole one, if any, and the changes since."""
+    versions = _versions(spark, path)
+    return versions[max((n for n, v in enumerate(versions) if not v.kind), default=0) :]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a build of the table has completed."""
-    return current_version(spark, path) is not None
+    """True when a write of the table has completed."""
+    return bool(_current(spark, path))
+
 
+def _schema(spark: SparkSession, version: _Version) -> T.StructType:
+    fs, file = _files(spark, f"{version.folder}/_schema")
+    stream = fs.open(file)
+    try:
+        return T.StructType.fromJson(json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+    finally:
+        stream.close()
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of the table at ``path``."""
-    current = current_version(spark, path)
-    if current is None:
+
+def read_table(spark: SparkSession, path: str, newest: int | None = None) -> DataFrame:
+    """The table at ``path``; with ``newest``, only that many of its partitions, the last ones by name."""
+    versions = _current(spark, path)
+    if not versions:
         raise FileNotFoundError(f"no complete table at {path}")
-    return spark.read.parquet(current)
+    schema = _schema(spark, versions[-1])
+    if len(versions) == 1 and newest is None:
+        return spark.read.schema(schema).parquet(versions[0].folder).select(*schema.names)
+    parts: dict[str, list[str]] = {}
+    for version, name in _found(spark, path, "_v=*/*=*"):
+        parts.setdefault(f"{path}/{version}", []).append(name)
+    lies: dict[str, list[str]] = {}
+    for version in versions:
+        for name in parts.get(version.folder, ()):
+            before = [] if version.kind == "part" else lies.get(name, [])
+            lies[name] = [*before, f"{version.folder}/{name}"]
+    chosen = sorted(lies)[-newest:] if newest else lies
+    folders = [folder for name in chosen for folder in lies[name]]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
 def write_view(df: DataFrame, name: str) -> DataFrame:
@@ -68,6 +114,27 @@ def write_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def _write(
+    df: DataFrame, path: str, kind: str, partition_by: str | None, rows_per_file: int, emptied: Iterable[object] = (), batch: str = ""
+) -> str:
+    """Store ``df`` as the next version; returns its folder."""
+    spark = df.sparkSession
+    versions = _versions(spark, path, complete=False)
+    number = versions[-1].number + 1 if versions else 1
+    out = f"{path}/" + ".".join(filter(None, [f"_v={number:08d}", kind, batch]))
+    fs, file = _files(spark, f"{out}/_schema")
+    stream = fs.create(file)
+    stream.write(df.schema.json().encode())
+    stream.close()
+    for value in emptied:
+        fs.mkdirs(_files(spark, f"{out}/{partition_by}={value}")[1])
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
+    writer = df.write.mode("append").option("maxRecordsPerFile", rows_per_file)
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(out)
+    return out
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, rows_per_file: int = 0) -> DataFrame:
     """Rebuild a table in full as its next version; returns it read back.
 
@@ -75,31 +142,36 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, rows_
     while adaptive execution splits a day that is much larger than the others.
     ``rows_per_file`` limits a file's rows; 0 sets no limit.
     """
-    spark = df.sparkSession
-    versions = _versions(spark, path)
-    out = _version(path, versions[0] + 1 if versions else 1)
-    if partition_by:
-        df = df.hint("rebalance", partition_by)
-    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
-    (writer.partitionBy(partition_by) if partition_by else writer).parquet(out)
-    return spark.read.schema(df.schema).parquet(out)
+    out = _write(df, path, "", partition_by, rows_per_file)
+    return df.sparkSession.read.schema(df.schema).parquet(out).select(*df.columns)
+
 
+def _make_room(spark: SparkSession, path: str, partition_by: str, rows_per_file: int) -> None:
+    if len(_current(spark, path)) > MOST_CHANGES:
+        compact(spark, path, partition_by, rows_per_file)
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: str, rows_per_file: int = 0) -> None:
-    """Replace the partitions of the current version that ``df`` has rows for."""
-    (
-        df.hint("rebalance", partition_by)
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", rows_per_file)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(current_version(df.sparkSession, path))
-    )
 
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: str, rows_per_file: int = 0, emptied: Iterable[object] = ()
+) -> None:
+    """Replace the stored partitions that ``df`` has rows for, all at once.
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str, rows_per_file: int = 0) -> None:
-    """Replace the stored partitions that ``df`` has rows for; ``df`` may read the same table."""
-    _overwrite_partitions(df.checkpoint(eager=True), path, partition_by, rows_per_file)
+    Partitions of the values ``emptied`` lose their rows.  ``df`` may read the same table.
+    """
+    _make_room(df.sparkSession, path, partition_by, rows_per_file)
+    _write(df, path, "part", partition_by, rows_per_file, emptied)
+
+
+def add_rows(df: DataFrame, path: str, partition_by: str, rows_per_file: int = 0, batch: str = "") -> None:
+    """Add rows to the table, all at once, without a look at stored ones.
+
+    A ``batch`` is a name without dots or slashes; one that has been stored before adds nothing.
+    """
+    spark = df.sparkSession
+    known = batch and any(v.batch == batch for v in _versions(spark, path))
+    if not known:
+        _make_room(spark, path, partition_by, rows_per_file)
+        _write(df, path, "more", partition_by, rows_per_file, batch=batch)
 
 
 def _touched(target: DataFrame, batch: DataFrame, partition_by: str) -> DataFrame:
@@ -138,10 +210,8 @@ def write_delete_insert(
         raise ValueError("the partition column must be part of the key")
     if not table_exists(spark, path):
         return write_table(batch, path, partition_by)
-    target = read_table(spark, path)
-    scope = _touched(target, batch, partition_by)
-    result = _replace_keys(scope, batch, keys, predicate).checkpoint(eager=True)
-    _overwrite_partitions(result, path, partition_by)
+    scope = _touched(read_table(spark, path), batch, partition_by)
+    replace_partitions(_replace_keys(scope, batch, keys, predicate), path, partition_by)
     return read_table(spark, path)
 
 
@@ -165,10 +235,7 @@ def write_append_new(
         return write_table(batch, path, partition_by)
     target = read_table(spark, path)
     window = target.where(predicate) if predicate is not None else target
-    fresh = batch.join(window.select(*keys), list(keys), "left_anti").checkpoint(eager=True)
-    fresh.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(
-        current_version(spark, path)
-    )
+    add_rows(batch.join(window.select(*keys), list(keys), "left_anti").select(*target.columns), path, partition_by)
     return read_table(spark, path)
 
 
@@ -177,12 +244,12 @@ def compact(
 ) -> DataFrame:
     """Rewrite a partitioned table's small files into few larger ones of at most ``rows_per_file`` rows.
 
-    Rows are unchanged (repeats kept).  The whole table becomes the next version, which
-    readers get once it is complete.  With ``changed``, a condition on the partition
-    column, only those partitions of the current version are rewritten.
+    Rows are unchanged (repeats kept), and readers get the new files once all are complete.
+    The whole table becomes the next version, or, with ``changed``, a condition on the
+    partition column, only those partitions.
     """
     table = read_table(spark, path)
     if changed is None:
         return write_table(table, path, partition_by, rows_per_file)
-    _overwrite_partitions(table.where(changed).checkpoint(eager=True), path, partition_by, rows_per_file)
+    replace_partitions(table.where(changed), path, partition_by, rows_per_file)
     return read_table(spark, path)

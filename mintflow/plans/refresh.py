@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mintflow.functions.time import ts_literal
@@ -40,11 +40,6 @@ def _daily_flows(src: Sources, series: SupplySeries, spec: ChainSpec) -> DataFra
     return supply.daily_flows_micro(series.facts(src, spec), series.kinds)
 
 
-def _store(series: DataFrame, target: str) -> DataFrame:
-    """Write the series, one row per day, as one file; else every refresh would add its own small ones."""
-    return writes.write_table(series.coalesce(1), target)
-
-
 def published(stored: DataFrame, series: SupplySeries) -> DataFrame:
     """The published columns of a stored series by date; a null or repeated date gives a warning."""
     report_failures("circulating supply", stored, unique=["date"], not_null=["date"])
@@ -62,41 +57,57 @@ def refresh_supply(
     def flows_from(first: dt.date | None) -> DataFrame:
         return _daily_flows(src.within(start=ts_literal(first)) if first else src, series, spec)
 
-    stored = writes.read_table(src.spark, target) if writes.table_exists(src.spark, target) else None
-    return _refresh(stored, flows_from, target, series, lookback, mode)
+    _refresh(src.spark, flows_from, target, series, lookback, mode, _newest(src.spark, target, lookback))
+    return writes.read_table(src.spark, target)
 
 
-def _refresh(
-    stored: DataFrame | None, flows_from: Callable[[dt.date | None], DataFrame], target: str, series: SupplySeries, lookback: int, mode: str
-) -> DataFrame:
-    """One refresh of the ``stored`` table with the daily flows from a given day on (None: all of them).
+def _newest(spark: SparkSession, target: str, lookback: int) -> list[Row] | None:
+    """The newest ``lookback + 2`` stored days, latest first; None without a table.
 
-    Only two scalars reach the driver: the last stored date and, for ``carry``,
-    the opening balance.
+    They hold the last date, all stored days of the recomputed range (at most
+    ``lookback + 1``) and, when there is one, the day before it.
+    """
+    try:
+        stored = writes.read_table(spark, target, newest=lookback + 2)
+    except FileNotFoundError:
+        return None
+    return sorted(stored.collect(), key=lambda r: r["date"], reverse=True)
+
+
+def _refresh(
+    spark: SparkSession, flows_from: Callable[[dt.date | None], DataFrame], target: str, series: SupplySeries,
+    lookback: int, mode: str, newest: list[Row] | None,
+) -> bool:
+    """One refresh with the daily flows from a given day on (None: all of them); tells whether it wrote anything.
+
+    The flows of the first recomputed days are compared with the stored ones.  Only days
+    from the first difference on are written, each a partition of its own; a refresh that
+    finds nothing new writes nothing.
     """
-    # The newest lookback + 2 stored rows hold the last date and, when it
-    # exists, the last row before the recomputed range (at most lookback + 1
-    # rows are one per day from that range on).  One small collect.
-    tail = stored.orderBy(F.col("date").desc()).select("date", "total_micro").limit(lookback + 2).collect() if stored is not None else []
-    last = tail[0]["date"] if tail else None
-    if last is None:
-        if mode == "restart" and stored is not None:
-            return stored
+    if not newest:
+        if mode == "restart" and newest is not None:
+            return False
         full = supply.publish_supply(flows_from(None), series.kinds)
-        return _store(full.where(F.lit(False)) if mode == "restart" else full, target)
+        writes.write_table(full.where(F.lit(False)) if mode == "restart" else full, target, "date")
+        return True
+    last = newest[0]["date"]
     if mode == "carry":
         first = last - dt.timedelta(days=lookback)
-        kept = stored.where(F.col("date") < F.lit(first))
-        before = [r["total_micro"] for r in tail if r["date"] < first]
+        before = [r["total_micro"] for r in newest if r["date"] < first]
         opening = F.lit(before[0] if before else 0).cast(supply.MICRO)
     elif mode == "restart":
-        first, kept, opening = last + dt.timedelta(days=1), stored, None
+        first, opening = last + dt.timedelta(days=1), None
     else:
         raise ValueError(f"unknown refresh mode {mode!r}")
-    batch = supply.publish_supply(flows_from(first), series.kinds, opening)
-    # The new version goes to its own folder, so reading the current one while
-    # writing is safe and the write itself cuts the lineage.
-    return _store(kept.unionByName(batch.select(*kept.columns)), target)
+    flows = flows_from(first)
+    stored = {r["date"]: [r[k] for k in series.kinds] for r in newest if r["date"] >= first}
+    found = {r["date"]: [r[k] for k in series.kinds] for r in flows.orderBy("date").limit(lookback + 2).collect()}
+    if found == stored:
+        return False
+    changed = min(d for d in stored.keys() | found.keys() if stored.get(d) != found.get(d))
+    batch = supply.publish_supply(flows, series.kinds, opening).where(F.col("date") >= F.lit(changed))
+    writes.replace_partitions(batch, target, "date", emptied=stored.keys() - found.keys())
+    return True
 
 
 def replay_supply(
@@ -106,20 +117,21 @@ def replay_supply(
 
     Days run from ``start`` (default: the first flow day) to the last flow day, days
     without a flow included.  The sources are read once: their sums by day, one row
-    each, are checkpointed, and every refresh takes its days from there.  After a
-    stop, the run resumes from the last stored date: refreshing a day again gives
-    the same table.
+    each, are checkpointed, and every refresh takes its days from there.  The stored
+    days are read again after a refresh that changed them.  After a stop, the run
+    resumes from the last stored date: refreshing a day again gives the same table.
     """
     spark = src.spark
     daily = _daily_flows(src, series, spec).coalesce(1).checkpoint()
     first, last = daily.agg(F.min("date"), F.max("date")).first()
-    day = start or first
-    result = None
-    if writes.table_exists(spark, target):
-        result = writes.read_table(spark, target)
-        day = result.agg(F.max("date")).first()[0] or day
+    day, newest = start or first, _newest(spark, target, 1)
+    if newest:
+        day = newest[0]["date"]
     while last is not None and day <= last:
         seen = daily.where(F.col("date") <= F.lit(day))
-        result = _refresh(result, lambda since: seen.where(F.col("date") >= F.lit(since)) if since else seen, target, series, 1, "carry")
+        if _refresh(spark, lambda since: seen.where(F.col("date") >= F.lit(since)) if since else seen, target, series, 1, "carry", newest):
+            newest = _newest(spark, target, 1)
         day += dt.timedelta(days=1)
-    return _store(supply.publish_supply(daily, series.kinds), target) if result is None else result
+    if newest is None:
+        writes.write_table(supply.publish_supply(daily, series.kinds), target, "date")
+    return writes.read_table(spark, target)

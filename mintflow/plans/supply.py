@@ -119,8 +119,8 @@ def daily_flows_micro(facts: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
 def publish_supply(flows: DataFrame, kinds: tuple[str, ...], opening: Column | None = None) -> DataFrame:
     """Micro-unit daily flows to the published supply columns, ascending by date.
 
-    ``total_micro`` (the exact running balance) is kept for incremental
-    refreshes; ``opening`` is the balance carried in from before the first day.
+    ``total_micro`` (the exact running balance) and the exact flows by kind are kept for
+    incremental refreshes; ``opening`` is the balance carried in from before the first day.
     """
     total = F.sum("net").over(by_day())
     if opening is not None:
@@ -132,7 +132,7 @@ def publish_supply(flows: DataFrame, kinds: tuple[str, ...], opening: Column | N
         *[tokens(F.col(k)).alias(names[k]) for k in ordered],
         tokens(F.col("net")).alias("daily_net_flow"),
         tokens(F.col("total_micro")).alias("total_circulating"),
-        "total_micro",
+        "total_micro", *kinds,
     ).orderBy("date")
 
 

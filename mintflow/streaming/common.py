@@ -122,10 +122,9 @@ def rollup_due(batch_id: int, every: int) -> int | None:
     return batch_id + 1 if every > 0 and (batch_id + 1) % every == 0 else None
 
 
-def publish(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write the result table as of this batch; readers take the newest complete version."""
-    out = os.path.join(root, "result", f"_v{batch_id + 1:08d}")
-    df.write.mode("overwrite").parquet(out)
+def publish(df: DataFrame, root: str) -> None:
+    """Write the result table as of the last batch; readers take the newest complete version."""
+    writes.write_table(df, os.path.join(root, "result"))
 
 
 def read_result(spark: SparkSession, root: str) -> DataFrame | None:

@@ -27,7 +27,7 @@ def start_daily_supply(
     """Run a streaming daily-flow aggregation and publish the supply table after every micro-batch."""
 
     def emit(daily: DataFrame, batch_id: int) -> None:
-        publish(supply.publish_supply(daily, kinds).select(*columns), out_root, batch_id)
+        publish(supply.publish_supply(daily, kinds).select(*columns), out_root)
 
     return (
         flows.writeStream.outputMode("complete")

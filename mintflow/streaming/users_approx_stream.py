@@ -45,7 +45,7 @@ def start(
         upto = rollup_due(batch_id, rollup_every)
         if upto is not None:
             roll_up(spark, out_root, "sketches", SKETCH_SCHEMA, upto, _merge)
-        publish(_result(read_batches(spark, out_root, "sketches", SKETCH_SCHEMA)), out_root, batch_id)
+        publish(_result(read_batches(spark, out_root, "sketches", SKETCH_SCHEMA)), out_root)
 
     return (
         pairs.writeStream.outputMode("append")

@@ -71,7 +71,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, out_root: str, batch_id:
         roll_up(spark, out_root, "first", FIRST_SCHEMA, upto,
                 lambda d: d.groupBy("address").agg(F.min("first_day").alias("first_day")))
         roll_up(spark, out_root, "deltas", DELTA_SCHEMA, upto, _sum_deltas)
-    publish(_result(read_batches(spark, out_root, "deltas", DELTA_SCHEMA)), out_root, batch_id)
+    publish(_result(read_batches(spark, out_root, "deltas", DELTA_SCHEMA)), out_root)
 
 
 def _sum_deltas(deltas: DataFrame) -> DataFrame:

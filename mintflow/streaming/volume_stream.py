@@ -75,7 +75,7 @@ def _start(
         upto = rollup_due(batch_id, rollup_every)
         if upto is not None:
             roll_up(spark, out_root, "deltas", DELTA_SCHEMA, upto, _sum_deltas)
-        publish(_result(read_batches(spark, out_root, "deltas", DELTA_SCHEMA), channels), out_root, batch_id)
+        publish(_result(read_batches(spark, out_root, "deltas", DELTA_SCHEMA), channels), out_root)
 
     return (
         rows.writeStream.outputMode("append")

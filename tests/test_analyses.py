@@ -4,7 +4,6 @@ All addresses, ids and amounts are invented for the tests.
 """
 
 import datetime as dt
-import os
 
 from mintflow.functions.time import ts_literal
 from mintflow.operators import writes
@@ -43,10 +42,9 @@ def test_ledger_counts_each_successful_transfer_once(spark):
 def test_ledger_refresh_equals_a_full_build_and_keeps_unchanged_days(spark, tmp_path):
     src, root = facts(spark), str(tmp_path)
     ledger.refresh_ledger(src.within(end=ts_literal(dt.datetime(2025, 3, 8, 0))), root)
-    part = writes.current_version(spark, f"{root}/transfers")
-    before = os.listdir(f"{part}/date=2025-03-07")
+    before = set(writes.read_table(spark, f"{root}/transfers").inputFiles())
     assert rows(ledger.refresh_ledger(src, root)) == rows(ledger.transfers(src))
-    assert os.listdir(f"{part}/date=2025-03-07") == before
+    assert before < set(writes.read_table(spark, f"{root}/transfers").inputFiles())
     assert [(r.reason, r.sender) for r in writes.read_table(spark, f"{root}/rejected").collect()] == [("party missing", "hub1b")]
 
 

@@ -64,24 +64,38 @@ def test_incremental_equals_full_for_any_cut(spark, tmp_path_factory, cut_day, l
 def test_replay_refreshes_every_day_and_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     src = _usdn(spark)
     target = os.path.join(str(tmp_path), "r")
-    write, written = writes.write_table, []
+    refresh_day, days = refresh._refresh, []
 
-    def failing_on_the_fourth_day(df, path, *args):
-        if len(written) == 3:
+    def failing_on_the_fourth_day(*args):
+        days.append(args)
+        if len(days) == 4:
             raise OSError("the disk is gone")
-        written.append(path)
-        return write(df, path, *args)
+        return refresh_day(*args)
 
-    monkeypatch.setattr(writes, "write_table", failing_on_the_fourth_day)
+    monkeypatch.setattr(refresh, "_refresh", failing_on_the_fourth_day)
     with pytest.raises(OSError, match="the disk is gone"):
         refresh.replay_supply(src, target, refresh.USDN, start=D(2025, 2, 28))
-    monkeypatch.undo()
     # no flow counts before March, so the first of the three refreshes stored an empty table
-    assert [r.date for r in writes.read_table(spark, target).collect()] == [D(2025, 3, 1), D(2025, 3, 2)]
+    assert sorted(r.date for r in writes.read_table(spark, target).collect()) == [D(2025, 3, 1), D(2025, 3, 2)]
     out = refresh.published(refresh.replay_supply(src, target, refresh.USDN), refresh.USDN)
     assert _rows(out) == _rows(supply.usdn_circulating_supply(src))
-    # three days before the stop, then 2 to 6 March, of which two have no flow
-    assert len(os.listdir(target)) == 3 + 5
+    # three days before the stop and the day of it, then 2 to 6 March
+    assert len(days) == 4 + 5
+    # an empty table and one version for each of the four days with a flow
+    assert len(os.listdir(target)) == 1 + 4
+
+
+def test_refresh_writes_only_days_that_changed(spark, tmp_path):
+    src, target = _usdn(spark), os.path.join(str(tmp_path), "t")
+    refresh.refresh_supply(src.within(end=ts_literal(D(2025, 3, 4))), target, refresh.USDN)
+    before = set(writes.read_table(spark, target).inputFiles())
+    for _ in range(2):  # the second refresh finds nothing new
+        files = set(refresh.refresh_supply(src, target, refresh.USDN).inputFiles())
+        assert before < files and [f.split("date=")[1][:10] for f in files - before] == ["2025-03-06"]
+        assert len(os.listdir(target)) == 2
+    # a day whose rows are taken back goes, too
+    fewer = src.with_frames(block_events=src.block_events.where("block_timestamp < '2025-03-06'"))
+    assert refresh.refresh_supply(fewer, target, refresh.USDN).count() == 3
 
 
 def test_replay_without_flows_stores_an_empty_table(spark, tmp_path):

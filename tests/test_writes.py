@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,7 +99,7 @@ def test_incremental_block_counts(spark, folder):
 def test_unfinished_version_is_ignored(spark, folder):
     path = os.path.join(folder, "v")
     writes.write_table(spark.range(3), path)
-    os.makedirs(os.path.join(path, "_v00000002"))
+    os.makedirs(os.path.join(path, "_v=00000002"))
     assert writes.read_table(spark, path).count() == 3
     assert writes.write_table(spark.range(5), path).count() == 5
     assert writes.read_table(spark, path).count() == 5
@@ -113,10 +114,50 @@ def test_failed_rebuild_keeps_the_table(spark, folder):
     assert sorted(r.id for r in writes.read_table(spark, path).collect()) == ["0", "1", "2"]
 
 
+@pytest.mark.parametrize("strategy", [writes.write_merge, writes.write_delete_insert, writes.write_append_new])
+def test_write_that_stops_between_partitions_changes_nothing(spark, folder, strategy):
+    path, days = os.path.join(folder, "t"), [D(2024, 1, 29), D(2024, 1, 30)]
+    _stored(spark, path)
+    batch = spark.createDataFrame([(1, days[0], 7), (2, days[1], 3), (3, days[1], 2)], SCHEMA)
+    before = _counts(writes.read_table(spark, path))
+    finished = _counts(strategy(batch, path, KEYS, "block_date"))
+    (change,) = (f for f in os.listdir(path) if f.startswith("_v=00000002"))
+    # the same change once more, stopped when none, one and all of its partitions were in place
+    for n, stop in enumerate(([], days[1:], days)):
+        again = os.path.join(folder, f"stopped{n}")
+        shutil.copytree(path, again, ignore=lambda at, names: [
+            x for x in names if at.endswith(change) and (x.endswith("_SUCCESS") or x[11:] in [str(d) for d in days if d not in stop])])
+        assert _counts(writes.read_table(spark, again)) == before
+        assert _counts(strategy(batch, again, KEYS, "block_date")) == finished
+
+
+def test_partitions_can_lose_their_rows_and_get_more(spark, folder):
+    path = os.path.join(folder, "t")
+    _stored(spark, path)
+    writes.add_rows(_batch(spark), path, "block_date", batch="b1")
+    writes.add_rows(_batch(spark), path, "block_date", batch="b1")
+    assert writes.read_table(spark, path).count() == 5
+    writes.replace_partitions(_batch(spark).limit(0), path, "block_date", emptied=[D(2024, 1, 30)])
+    out = writes.read_table(spark, path)
+    assert _counts(out) == {1: 4} and out.columns == _batch(spark).columns
+    writes.replace_partitions(_batch(spark).limit(0), path, "block_date", emptied=[D(2024, 1, 29)])
+    assert writes.read_table(spark, path).count() == 0
+
+
+def test_many_changes_are_put_together(spark, folder, monkeypatch):
+    monkeypatch.setattr(writes, "MOST_CHANGES", 2)
+    path = os.path.join(folder, "t")
+    _stored(spark, path)
+    for n in range(5, 9):
+        writes.replace_partitions(spark.createDataFrame([(n, D(2024, 1, 30), n)], SCHEMA), path, "block_date")
+        assert _counts(writes.read_table(spark, path)) == {1: 4, n: n}
+    assert len(writes._current(spark, path)) == 3
+
+
 @pytest.mark.parametrize("strategy", [writes.write_merge, writes.write_delete_insert, writes.write_append_new])
 def test_first_build_runs_again_after_a_stop(spark, folder, strategy):
     path = os.path.join(folder, "t")
-    os.makedirs(os.path.join(path, "_v00000001", "_temporary"))
+    os.makedirs(os.path.join(path, "_v=00000001", "_temporary"))
     assert not writes.table_exists(spark, path)
     assert _counts(strategy(_batch(spark), path, KEYS, "block_date", window())) == {2: 3, 3: 2}
 
