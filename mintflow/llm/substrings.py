@@ -31,6 +31,7 @@ from mintflow.llm.words import split_words, window_hashes, word_hashes
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 32 << 20
 COUNTER_BITS = 28
+RANGE_COUNTERS = 1 << 24
 LAST = np.iinfo(np.int64).max
 MORE = np.uint16(65535)
 
@@ -57,6 +58,24 @@ def _flags(data: bytes, n: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(data, np.uint8), count=n).astype(bool)
 
 
+def _met_twice(sent: list[np.ndarray]) -> list[np.ndarray]:
+    """For ascending counter numbers from several blocks, which ones more than one block sent.
+
+    Counters are looked at a range at a time, so memory doesn't grow with their number.
+    """
+    over = [np.zeros(len(cells), bool) for cells in sent]
+    edges = np.arange(0, (1 << COUNTER_BITS) + 1, RANGE_COUNTERS).astype(np.uint64)
+    cuts = [np.searchsorted(cells, edges) for cells in sent]
+    for n in range(len(edges) - 1):
+        blocks = np.zeros(RANGE_COUNTERS, np.uint8)
+        own = [(cells[cut[n] : cut[n + 1]] - edges[n]).astype(np.int32) for cells, cut in zip(sent, cuts)]
+        for cells in own:
+            blocks[cells] = np.minimum(blocks[cells] + 1, 2)
+        for cells, cut, flags in zip(own, cuts, over):
+            flags[cut[n] : cut[n + 1]] = blocks[cells] > 1
+    return over
+
+
 class _Block:
     """The windows of one block's documents, in the order of their ids."""
 
@@ -77,7 +96,7 @@ class _Block:
     def candidates(self, repeated: np.ndarray) -> None:
         """Sorts the windows whose counter exceeds one by hash; equal ones stay in document order."""
         at = np.flatnonzero((repeated | (self.count > 1))[self.cell])
-        other = window_hashes(self.hashes * np.uint64(0xD6E8FEB86659FD93) + np.uint64(1), self.starts, self.window)[0]
+        other = window_hashes(word_hashes(self.words, 1), self.starts, self.window)[0]
         at = at[np.lexsort((other[at], self.main[at]))]
         self.at, self.a, self.b = at, self.main[at], other[at]
         self.new = np.ones(len(at), bool)
@@ -110,8 +129,11 @@ def remove_repeated_passages(
     counter_bits = np.uint64(COUNTER_BITS)
     added = {"n_words": T.LongType(), "n_removed": T.LongType(), "kept_text": T.StringType()}
     kept_columns = [c for c in docs.columns if c not in added]
+    block_column = "_block"
+    while block_column in docs.columns:
+        block_column += "_"
     dealt = docs.select(
-        *kept_columns, F.pmod(F.xxhash64(id_column, text_column), F.lit(blocks)).cast("int").alias("_block")
+        *kept_columns, F.pmod(F.xxhash64(id_column, text_column), F.lit(blocks)).cast("int").alias(block_column)
     )
 
     def make(table: pa.Table) -> _Block:
@@ -130,14 +152,12 @@ def remove_repeated_passages(
             part.append((int(shard), _packed(own)))
         return pa.table({
             "shard": pa.array([s for s, _ in part], pa.int32()),
-            "_block": pa.array([table["_block"][0].as_py()] * len(part), pa.int32()),
+            "_block": pa.array([table[block_column][0].as_py()] * len(part), pa.int32()),
             "cells": pa.array([c for _, c in part], pa.binary()),
         })
 
     def merged(table: pa.Table) -> pa.Table:
-        sent = [_unpacked(x.as_py()) for x in table["cells"]]
-        cells, where, count = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
-        over = np.split(count[where] > 1, np.cumsum([len(x) for x in sent])[:-1])
+        over = _met_twice([_unpacked(x.as_py()) for x in table["cells"]])
         return table.drop_columns(["cells"]).append_column("over", pa.array([_bits(x) for x in over], pa.binary()))
 
     def answers(block: _Block, replies: pa.Table, column: str) -> np.ndarray:
@@ -167,7 +187,7 @@ def remove_repeated_passages(
                 out["docs"].append(ids[part].tobytes())
         kinds = {"shard": pa.int32(), "over": pa.binary(), "hashes": pa.binary(), "docs": pa.binary()}
         columns = {k: pa.array(v, kinds[k]) for k, v in out.items()}
-        name = table["_block"][0].as_py() if table.num_rows else 0
+        name = table[block_column][0].as_py() if table.num_rows else 0
         return pa.table({"_block": pa.array([name] * len(out["shard"]), pa.int32()), **columns})
 
     def grouped(table: pa.Table) -> pa.Table:
@@ -214,17 +234,17 @@ def remove_repeated_passages(
         return out
 
     over = (
-        dealt.groupBy("_block")
+        dealt.groupBy(block_column)
         .applyInArrow(sketch, "shard int, _block int, cells binary")
         .groupBy("shard")
         .applyInArrow(merged, "shard int, _block int, over binary")
     )
     later = (
-        dealt.groupBy("_block")
+        dealt.groupBy(block_column)
         .cogroup(over.groupBy("_block"))
         .applyInArrow(ask, "_block int, shard int, over binary, hashes binary, docs binary")
         .groupBy("shard")
         .applyInArrow(grouped, "_block int, shard int, over binary, later binary")
     )
     schema = T.StructType([docs.schema[c] for c in kept_columns] + [T.StructField(k, v) for k, v in added.items()])
-    return dealt.groupBy("_block").cogroup(later.groupBy("_block")).applyInArrow(cleaned, schema)
+    return dealt.groupBy(block_column).cogroup(later.groupBy("_block")).applyInArrow(cleaned, schema)

@@ -6,6 +6,7 @@ import textwrap
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from mintflow.llm.quality import isotonic, score_quality
 from mintflow.llm.queries import held_out, tokenizer_file, word_count
 from mintflow.llm.sharding import shard_by_bytes
 from mintflow.llm.simhash import near_fingerprints, simhash_groups
-from mintflow.llm.substrings import remove_repeated_passages
+from mintflow.llm.substrings import _met_twice, remove_repeated_passages
 from mintflow.llm.toxicity import Lexicon, clause_sums, score_toxicity, text_features, TOKENS
 from mintflow.llm.vectors import embedding_groups
 
@@ -300,3 +301,22 @@ def test_vector_operators_on_empty_tables(spark):
     repeated = spark.createDataFrame([(1, [1.0, 0.0])] * 3 + [(None, [1.0, 0.1]), (None, None)], "vec_id long, embedding array<float>")
     assert [r.n_links for r in embedding_groups(repeated).orderBy("n_links").collect()] == [0, 3, 3, 3, 3]
     assert nearest_neighbours(repeated, repeated).count() == 0
+
+
+def test_passages_of_equal_first_hashes_are_told_apart(spark, monkeypatch):
+    # every window has the same first hash, so only the second one can tell them apart
+    from mintflow.llm import substrings
+
+    plain = substrings.word_hashes
+    monkeypatch.setattr(substrings, "word_hashes", lambda words, which=0: plain(words, which) if which else np.zeros(len(words), np.uint64))
+    texts = pa.table({"id": [1, 2, 3], "text": [" ".join(f"{x}{i}" for i in range(20)) for x in "aba"]})
+    block = substrings._Block(texts, "id", "text", 20, 0)
+    block.candidates(np.ones(len(block.cells), bool))
+    assert len(set(block.a)) == 1 and block.new.sum() == 2
+
+
+def test_counters_met_by_several_blocks():
+    rng = np.random.default_rng(0)
+    sent = [np.unique(rng.integers(0, 1 << 28, 50_000, np.uint64) & ~np.uint64(0xFFF)) for _ in range(3)] + [np.zeros(0, np.uint64)]
+    times = Counter(x for cells in sent for x in cells.tolist())
+    assert [list(x) for x in _met_twice(sent)] == [[times[c] > 1 for c in cells.tolist()] for cells in sent]

@@ -61,6 +61,16 @@ def test_stages_take_empty_and_null_documents(spark):
         assert stage(spark, docs.limit(0), ODD).count() == 0
 
 
+def test_stages_leave_other_columns_as_they_are(spark):
+    names = ["target", "repeats", "source_size", "n_words", "n_removed", "kept_text", "_key", "_row", "_words", "_copy", "_block", "document", "row", "key", "words"]
+    docs = spark.read.parquet(f"{ODD}/documents.parquet").limit(60)
+    docs = docs.select("*", *(F.concat(F.lit(f"{c} of "), F.col("doc_id").cast("string")).alias(c) for c in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, ODD)
+        assert found.columns == docs.columns, name
+        assert found.count() and all(r[c] == f"{c} of {r.doc_id}" for r in found.collect() for c in names), name
+
+
 @pytest.mark.parametrize("query, table", [
     (queries.embedding_near_duplicates, "embeddings"), (queries.simhash_near_duplicates, "documents"), (queries.page_licences, "pages"),
     (queries.repeated_passages, "documents"), (queries.toxicity_scores, "documents"), (queries.source_mix, "documents"),
