@@ -5,7 +5,7 @@ Each stage takes the documents that the one before it kept, as a stored table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintflow.llm.bpe import decode_tokens, encode_texts
@@ -17,15 +17,20 @@ from mintflow.llm.substrings import remove_repeated_passages
 from mintflow.llm.tables import stored
 
 
+def packed(docs: DataFrame, *columns: Column | str, without: str = "") -> DataFrame:
+    """Documents as one column ``document``, beside what a stage works on, so that no name can clash."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != without)).alias("document"), *columns)
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects, each row by its own text: ids may be null or repeated."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out()).select("doc_id", "quality")
     # rows of equal id and text have equal scores, so they may share a key
     own = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.coalesce("text", F.lit("")))
-    keyed = docs.withColumn("_key", F.md5(own.cast("binary")))
-    known = keyed.select("doc_id", "_key").join(labels, "doc_id").select("_key", "quality")
-    rejected = score_quality(keyed, known, "_key").where(F.col("quality_score") < LEAST_QUALITY).select("_key")
-    return keyed.join(rejected, "_key", "left_anti").select(*docs.columns)
+    key = F.md5(own.cast("binary")).alias("key")
+    known = docs.select("doc_id", key).join(labels, "doc_id").select("key", "quality")
+    rejected = score_quality(docs.select(key, "text"), known, "key").where(F.col("quality_score") < LEAST_QUALITY).select("key")
+    return packed(docs, key).join(rejected, "key", "left_anti").select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,26 +39,27 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null ids come last.  Of rows that repeat the smallest id, one stays.
     """
     # numbered in the order of ids; the hash parts equal ones, so that any number of them sorts in many tasks
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    rows = stored(ordered.withColumn("_row", F.monotonically_increasing_id()))
-    groups = simhash_groups(rows, shingle=3, max_bits=2, id_column="_row")
-    return rows.join(groups.where("_row <> component_id").select("_row"), "_row", "left_anti").select(*docs.columns)
+    ordered = packed(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")))
+    rows = stored(ordered.withColumn("row", F.monotonically_increasing_id()))
+    groups = simhash_groups(rows.select("row", "document.text"), shingle=3, max_bits=2, id_column="row")
+    return rows.join(groups.where("row <> component_id").select("row"), "row", "left_anti").select("document.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes passages of 20 words or more that occur earlier out of the texts; other texts stay as they are."""
+    cleaned = remove_repeated_passages(packed(docs, "doc_id", "text", without="text"), window=20)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    cleaned = remove_repeated_passages(docs, window=20).withColumn("text", text)
+    new = {"text": text}
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+        new["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return cleaned.select(*((new[c] if c in new else F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that each source's words meet its target weight."""
-    mix = mix_sources(docs.withColumn("_words", word_count()), "_words", weights=(5, 2, 1), max_repeats=3)
+    mix = mix_sources(packed(docs, "doc_id", "source", word_count().alias("words")), "words", weights=(5, 2, 1), max_repeats=3)
     copies = F.array_repeat(F.lit(1), F.col("repeats").cast("int"))  # none of a document that the mix leaves out
-    return mix.withColumn("_copy", F.explode(copies)).select(*docs.columns)
+    return mix.withColumn("copy", F.explode(copies)).select("document.*")
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
