@@ -85,14 +85,8 @@ def _schema(spark: SparkSession, version: _Version) -> T.StructType:
         stream.close()
 
 
-def read_table(spark: SparkSession, path: str, newest: int | None = None) -> DataFrame:
-    """The table at ``path``; with ``newest``, only that many of its partitions, the last ones by name."""
-    versions = _current(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"no complete table at {path}")
-    schema = _schema(spark, versions[-1])
-    if len(versions) == 1 and newest is None:
-        return spark.read.schema(schema).parquet(versions[0].folder).select(*schema.names)
+def _partitions(spark: SparkSession, path: str, versions: Sequence[_Version]) -> dict[str, list[str]]:
+    """Where the rows of each partition lie, by its folder's name."""
     parts: dict[str, list[str]] = {}
     for version, name in _found(spark, path, "_v=*/*=*"):
         parts.setdefault(f"{path}/{version}", []).append(name)
@@ -101,13 +95,37 @@ def read_table(spark: SparkSession, path: str, newest: int | None = None) -> Dat
         for name in parts.get(version.folder, ()):
             before = [] if version.kind == "part" else lies.get(name, [])
             lies[name] = [*before, f"{version.folder}/{name}"]
-    chosen = sorted(lies)[-newest:] if newest else lies
-    folders = [folder for name in chosen for folder in lies[name]]
+    return lies
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, folders: Sequence[str]) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
+def read_table(spark: SparkSession, path: str, newest: int | None = None) -> DataFrame:
+    """The table at ``path``; with ``newest``, only that many of its partitions, the last ones by name."""
+    versions = _current(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no complete table at {path}")
+    schema = _schema(spark, versions[-1])
+    if len(versions) == 1 and newest is None:
+        return spark.read.schema(schema).parquet(versions[0].folder).select(*schema.names)
+    lies = _partitions(spark, path, versions)
+    chosen = sorted(lies)[-newest:] if newest else lies
+    return _read(spark, path, schema, [folder for name in chosen for folder in lies[name]])
+
+
+def read_batch(spark: SparkSession, path: str, batch: str) -> DataFrame | None:
+    """The rows that a named batch has written, or None if it hasn't completed."""
+    for version in _versions(spark, path):
+        if version.batch == batch:
+            schema = _schema(spark, version)
+            return spark.read.schema(schema).parquet(version.folder).select(*schema.names)
+    return None
+
+
 def write_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a temporary view evaluated on every read."""
     df.createOrReplaceTempView(name)
@@ -151,15 +169,21 @@ def _make_room(spark: SparkSession, path: str, partition_by: str, rows_per_file:
         compact(spark, path, partition_by, rows_per_file)
 
 
+def _known(spark: SparkSession, path: str, batch: str) -> bool:
+    return bool(batch) and any(v.batch == batch for v in _versions(spark, path))
+
+
 def replace_partitions(
-    df: DataFrame, path: str, partition_by: str, rows_per_file: int = 0, emptied: Iterable[object] = ()
+    df: DataFrame, path: str, partition_by: str, rows_per_file: int = 0, emptied: Iterable[object] = (), batch: str = ""
 ) -> None:
     """Replace the stored partitions that ``df`` has rows for, all at once.
 
     Partitions of the values ``emptied`` lose their rows.  ``df`` may read the same table.
+    A ``batch`` is a name without dots or slashes; one that has been stored before changes nothing.
     """
-    _make_room(df.sparkSession, path, partition_by, rows_per_file)
-    _write(df, path, "part", partition_by, rows_per_file, emptied)
+    if not _known(df.sparkSession, path, batch):
+        _make_room(df.sparkSession, path, partition_by, rows_per_file)
+        _write(df, path, "part", partition_by, rows_per_file, emptied, batch)
 
 
 def add_rows(df: DataFrame, path: str, partition_by: str, rows_per_file: int = 0, batch: str = "") -> None:
@@ -167,10 +191,8 @@ def add_rows(df: DataFrame, path: str, partition_by: str, rows_per_file: int = 0
 
     A ``batch`` is a name without dots or slashes; one that has been stored before adds nothing.
     """
-    spark = df.sparkSession
-    known = batch and any(v.batch == batch for v in _versions(spark, path))
-    if not known:
-        _make_room(spark, path, partition_by, rows_per_file)
+    if not _known(df.sparkSession, path, batch):
+        _make_room(df.sparkSession, path, partition_by, rows_per_file)
         _write(df, path, "more", partition_by, rows_per_file, batch=batch)
 
 
@@ -253,3 +275,11 @@ def compact(
         return write_table(table, path, partition_by, rows_per_file)
     replace_partitions(table.where(changed), path, partition_by, rows_per_file)
     return read_table(spark, path)
+
+
+def compact_added(spark: SparkSession, path: str, partition_by: str, rows_per_file: int) -> None:
+    """Put the rows of each partition together that several writes have added to; others stay as they are."""
+    versions = _current(spark, path)
+    scattered = [folder for folders in _partitions(spark, path, versions).values() if len(folders) > 1 for folder in folders]
+    if scattered:
+        _write(_read(spark, path, _schema(spark, versions[-1]), scattered), path, "part", partition_by, rows_per_file)

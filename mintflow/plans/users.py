@@ -179,61 +179,77 @@ def usdn_act_send_to(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
 # --- Marts: one scan per table, one success semi join.
 
 
+def _by(channel: str | Column, address: Column | str) -> Column:
+    """An address and the leg by which it counts."""
+    return F.struct((F.lit(channel) if isinstance(channel, str) else channel).alias("channel"), (F.col(address) if isinstance(address, str) else address).alias("address"))
+
+
 def usdc_activity_facts(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
-    """``(tx_id, date, address)`` of all seven USDC legs on home addresses, before the success check."""
+    """``(tx_id, date, channel, address)`` of all seven USDC legs on home addresses, before the success check."""
     bridge = src.bridge_transfers.where(_usdc_bridge(spec)).select(
-        "tx_id", day().alias("date"), F.explode(F.array("sender", "receiver")).alias("address"))
+        "tx_id", day().alias("date"), F.inline(F.array(_by("bridge_sender", "sender"), _by("bridge_receiver", "receiver"))))
     cctp = src.cctp_transactions.where(since(spec.usdc_start) & (_usdc_cctp_in(spec) | _usdc_cctp_out(spec))).select(
-        "tx_id", day().alias("date"),
-        F.explode(F.array(F.when(_usdc_cctp_in(spec), F.col("receiver")), F.when(_usdc_cctp_out(spec), F.col("sender")))).alias("address"))
+        "tx_id", day().alias("date"), F.inline(F.array(
+            _by("cctp_in", F.when(_usdc_cctp_in(spec), F.col("receiver"))), _by("cctp_out", F.when(_usdc_cctp_out(spec), F.col("sender"))))))
     msgs = _with_doc(src.tx_messages.where(
         since(spec.usdc_start) & F.col("message_type").isin(spec.mint_msg_old, spec.burn_msg_old, spec.send_msg)),
         "tx_id", "block_timestamp", "message_type")
     is_send = F.col("message_type") == spec.send_msg
     messages = msgs.select(
-        "tx_id", day().alias("date"),
+        "tx_id", day().alias("date"), F.when(is_send, "send").otherwise("mint_burn").alias("channel"),
         F.when(~is_send, _msg("signer"))
         .when(_first_coin_denom() == spec.usdc_denom, _msg("from_address")).alias("address"))
     swaps = src.swaps.where(since(spec.usdc_start) & _either_side(spec.usdc_denom)).select(
-        "tx_id", day().alias("date"), F.col("sender").alias("address"))
+        "tx_id", day().alias("date"), F.lit("swap").alias("channel"), F.col("sender").alias("address"))
     return reduce(DataFrame.unionByName, [bridge, cctp, messages, swaps]).where(_home("address", spec))
 
 
-def usdc_activity_pairs(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
-    """Kept ``(date, address)`` pairs of all seven USDC legs: home addresses of successful transactions."""
+def usdc_activity(src: Sources, transactions: DataFrame, spec: ChainSpec = HUB) -> DataFrame:
+    """``(date, channel, address)`` of all seven USDC legs: home addresses of successful ``transactions``."""
     # An inner join (not a semi join, which the optimizer would push below the
     # union, once per source) keeps one join against transactions; the distinct
     # that follows absorbs the rows a repeated transaction adds.
-    return join_successful(usdc_activity_facts(src, spec), src.transactions).select("date", "address")
+    return join_successful(usdc_activity_facts(src, spec), transactions).select("date", "channel", "address")
+
+
+def usdc_activity_pairs(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
+    """Kept ``(date, address)`` pairs of all seven USDC legs."""
+    return usdc_activity(src, src.transactions, spec).select("date", "address")
 
 
 def usdn_activity_facts(src: Sources, spec: ChainSpec = HUB) -> tuple[DataFrame, DataFrame]:
-    """The USDN legs on any non-null address: those without a success check as ``(date, address)``, and messages.
+    """The USDN legs on any non-null address: those without a success check as ``(date, channel, address)``, and messages.
 
     Messages carry ``tx_id`` and ``block_height``, on which they must match a successful transaction.
     """
     start = since(spec.usdn_start)
     bridge = src.bridge_transfers.where((F.col("token_denom") == spec.usdn_denom) & start).select(
-        day().alias("date"), F.explode(F.array("sender", "receiver")).alias("address"))
-    swaps = src.swaps.where(start & _either_side(spec.usdn_denom)).select(day().alias("date"), F.col("sender").alias("address"))
+        day().alias("date"), F.inline(F.array(_by("bridge_sender", "sender"), _by("bridge_receiver", "receiver"))))
+    swaps = src.swaps.where(start & _either_side(spec.usdn_denom)).select(
+        day().alias("date"), F.lit("swap").alias("channel"), F.col("sender").alias("address"))
     portal = src.block_events.where(
         (F.col("event_type") == spec.portal_in_event) & (F.col("attribute_key") == "recipient") & start
-    ).select(day().alias("date"), strip_quotes(F.col("attribute_value")).alias("address"))
+    ).select(day().alias("date"), F.lit("portal").alias("channel"), strip_quotes(F.col("attribute_value")).alias("address"))
     msgs = _with_doc(src.tx_messages.where(start & F.col("message_type").isin(*_usdn_signer_types(spec), spec.send_msg)),
                      *_TX_HEIGHT, "block_timestamp", "message_type")
     addresses = (
-        F.when(F.col("message_type") != spec.send_msg, F.array(_msg("signer")))
-        .when(_has_usdn_coins(spec), F.array(_msg("from_address"), _msg("to_address")))
+        F.when(F.col("message_type") != spec.send_msg, F.array(_by("signer", _msg("signer"))))
+        .when(_has_usdn_coins(spec), F.array(_by("send_from", _msg("from_address")), _by("send_to", _msg("to_address"))))
     )
-    messages = msgs.select(*_TX_HEIGHT, day().alias("date"), F.explode(addresses).alias("address"))
+    messages = msgs.select(*_TX_HEIGHT, day().alias("date"), F.inline(addresses))
     pairs = reduce(DataFrame.unionByName, [bridge, swaps, portal])
     return pairs.where(F.col("address").isNotNull()), messages.where(F.col("address").isNotNull())
 
 
-def usdn_activity_pairs(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
-    """Kept ``(date, address)`` pairs of all seven USDN legs: any non-null address."""
+def usdn_activity(src: Sources, transactions: DataFrame, spec: ChainSpec = HUB) -> DataFrame:
+    """``(date, channel, address)`` of all seven USDN legs: any non-null address, messages of successful ``transactions``."""
     pairs, messages = usdn_activity_facts(src, spec)
-    return pairs.unionByName(join_successful(messages, src.transactions, _TX_HEIGHT).select("date", "address"))
+    return pairs.unionByName(join_successful(messages, transactions, _TX_HEIGHT).select("date", "channel", "address"))
+
+
+def usdn_activity_pairs(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
+    """Kept ``(date, address)`` pairs of all seven USDN legs."""
+    return usdn_activity(src, src.transactions, spec).select("date", "address")
 
 
 def usdc_dau(src: Sources, spec: ChainSpec = HUB) -> DataFrame:

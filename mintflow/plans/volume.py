@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from mintflow.functions import json
 from mintflow.functions.amounts import checked, digits_only, micro, no_error, strip_quotes, tokens
-from mintflow.functions.time import between, day, since
-from mintflow.operators.daily import channel_sums, daily_sum, distinct_days, running_total, spine_fill
+from mintflow.functions.time import between, day, since, ts_literal
+from mintflow.operators.daily import channel_sums, daily_sum, running_total, spine_fill
 from mintflow.operators.success import join_successful
 from mintflow.sources import Sources
 from mintflow.spec import HUB, ChainSpec
@@ -229,15 +229,20 @@ def leg_volume(src: Sources, leg: str, spec: ChainSpec = HUB) -> DataFrame:
 
 def block_event_days(src: Sources, start: dt.date | dt.datetime | None = None, spec: ChainSpec = HUB) -> DataFrame:
     """Distinct UTC days with at least one block event from ``start``; no calendar filling."""
-    be = src.block_events.where(since(start or spec.usdc_start))
-    return distinct_days(be)
+    return src.days("block_events", start or spec.usdc_start)
 
 
-def _mart(spine: DataFrame, facts: DataFrame, channels: dict[str, list[str]] | list[str]) -> DataFrame:
-    names = list(channels)
-    daily = channel_sums(facts, names)
-    filled = spine_fill(spine, daily, names).withColumn("total", reduce(lambda a, b: a + b, [F.col(c) for c in names]))
-    return filled.withColumn("cumulative", running_total("total"))
+USDC_CHANNELS = ["cctp", "ibc", "swap", "send"]
+USDN_CHANNELS = ["swap", "mint", "burn", "vault", "send", "bridge"]
+
+
+def volume_series(spine: DataFrame, sums: DataFrame, channels: list[str]) -> DataFrame:
+    """Micro-unit ``sums(date, ...)`` by channel on the day spine, published with daily and running totals, newest first."""
+    filled = spine_fill(spine, sums, channels).withColumn("total", reduce(lambda a, b: a + b, [F.col(c) for c in channels]))
+    return filled.withColumn("cumulative", running_total("total")).select(
+        "date", *[tokens(F.col(c)).alias(f"{c}_volume") for c in channels],
+        tokens(F.col("total")).alias("total_daily_volume"), tokens(F.col("cumulative")).alias("cumulative_volume"),
+    ).orderBy(F.col("date").desc())
 
 
 USDC_VOLUME_COLUMNS = ["date", "cctp_volume", "ibc_volume", "swap_volume", "send_volume", "total_daily_volume", "cumulative_volume"]
@@ -259,27 +264,27 @@ def usdn_volume_facts(src: Sources, spec: ChainSpec = HUB) -> tuple[DataFrame, D
     return reduce(DataFrame.unionByName, checked_legs), reduce(DataFrame.unionByName, unchecked_legs)
 
 
+def usdc_volume_sums(src: Sources, transactions: DataFrame, spec: ChainSpec = HUB) -> DataFrame:
+    """Exact USDC volume by day and channel, for facts of successful ``transactions``."""
+    return channel_sums(join_successful(usdc_volume_facts(src, spec), transactions), USDC_CHANNELS)
+
+
+def usdn_volume_sums(src: Sources, transactions: DataFrame, spec: ChainSpec = HUB) -> DataFrame:
+    """Exact USDN volume by day and channel; mints and burns need no transaction."""
+    checked_facts, unchecked_facts = usdn_volume_facts(src, spec)
+    return channel_sums(join_successful(checked_facts, transactions).select(*FACT_COLUMNS).unionByName(unchecked_facts), USDN_CHANNELS)
+
+
 def usdc_daily_vol(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
     """Daily USDC volume by channel on the block-event day spine, newest first."""
-    facts = join_successful(usdc_volume_facts(src, spec), src.transactions)
-    channels = ["cctp", "ibc", "swap", "send"]
-    mart = _mart(block_event_days(src, spec.usdc_start, spec), facts, channels)
-    return mart.select(
-        "date", *[tokens(F.col(c)).alias(f"{c}_volume") for c in channels],
-        tokens(F.col("total")).alias("total_daily_volume"), tokens(F.col("cumulative")).alias("cumulative_volume"),
-    ).orderBy(F.col("date").desc())
+    src = src.within(start=ts_literal(spec.usdc_start))
+    return volume_series(block_event_days(src, spec.usdc_start, spec), usdc_volume_sums(src, src.transactions, spec), USDC_CHANNELS)
 
 
 def usdn_daily_vol(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
     """Daily USDN volume by channel on the block-event day spine from the USDN volume start, newest first."""
-    checked_facts, unchecked_facts = usdn_volume_facts(src, spec)
-    facts = join_successful(checked_facts, src.transactions).select(*FACT_COLUMNS).unionByName(unchecked_facts)
-    channels = ["swap", "mint", "burn", "vault", "send", "bridge"]
-    mart = _mart(block_event_days(src, spec.usdn_vol_start, spec), facts, channels)
-    return mart.select(
-        "date", *[tokens(F.col(c)).alias(f"{c}_volume") for c in channels],
-        tokens(F.col("total")).alias("total_daily_volume"), tokens(F.col("cumulative")).alias("cumulative_volume"),
-    ).orderBy(F.col("date").desc())
+    src = src.within(start=ts_literal(spec.usdn_vol_start))
+    return volume_series(block_event_days(src, spec.usdn_vol_start, spec), usdn_volume_sums(src, src.transactions, spec), USDN_CHANNELS)
 
 
 def bank_send_coins(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
