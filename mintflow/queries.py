@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mintflow.functions.time import ts_literal
 from mintflow.operators.quality import report_failures
 from mintflow.operators.writes import write_table
-from mintflow.plans import analyses, blocks, jobs, ledger, overview, quality, refresh, supply, trace, users, volume
+from mintflow.plans import analyses, archive, blocks, jobs, ledger, models, overview, quality, refresh, supply, trace, users, volume
 from mintflow.session import state_root
 from mintflow.sources import Sources, load_sources as _load_sources
 from mintflow.spec import HUB
@@ -351,3 +351,34 @@ def cctp_feed_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 def volume_audit(spark: SparkSession, root: str) -> DataFrame:
     return analyses.volume_audit(_src(spark, root))
+
+
+# Tables kept current from newly arrived rows, in two batches: until the middle of the chain's span, and the rest.
+def _middle(src: Sources) -> Column:
+    first, last = src.tx_messages.agg(F.min("block_timestamp"), F.max("block_timestamp")).first()
+    return ts_literal(first + (last - first) / 2 if first else dt.datetime(2024, 1, 1))
+
+
+def archive_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The seven chain tables stored by UTC day, and what each day holds."""
+    src, folder = _src(spark, root), _fresh_folder(spark, "archive")
+    cut = _middle(src)
+    archive.archive_rows(src.within(end=cut, whole=()), folder, "first")
+    archive.archive_rows(src.within(start=cut, whole=()), folder, "second")
+    archive.compact_archive(spark, folder)
+    return archive.archive_summary(spark, folder)
+
+
+def user_registry(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each user of each coin, built from the first batch and updated from the second."""
+    src, folder = _src(spark, root), _fresh_folder(spark, "user_registry")
+    cut = _middle(src)
+    seen = src.within(end=cut, whole=())
+    models.refresh_users(seen, seen, folder, "first")
+    return models.refresh_users(src, src.within(start=cut, whole=()), folder, "second")
+
+
+def gap_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """What changes in the published daily figures when a week that the feed had missed is filled in."""
+    missed = [dt.date(2025, 3, 10) + dt.timedelta(days=n) for n in range(7)]
+    return models.backfill(_src(spark, root), _fresh_folder(spark, "gap_backfill"), missed)
