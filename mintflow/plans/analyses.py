@@ -58,7 +58,7 @@ def cctp_feed_reconcile(src: Sources, spec: ChainSpec = HUB) -> DataFrame:
     events = src.message_events.where((F.col("event_type") == spec.cctp_mint_event) & (F.col("attribute_key") == "amount")).distinct()
     table = src.cctp_transactions.where(
         (F.col("dst_domain") == spec.home_domain) & (F.col("src_domain") != spec.home_domain) & (F.col("token_denom") == spec.usdc_denom)).distinct()
-    both = events.select("tx_id", "block_timestamp", F.lit("event").alias("side"), F.when(value.rlike("^[0-9]+$"), value.try_cast(EXACT)).alias("amount")).unionByName(
+    both = events.select("tx_id", "block_timestamp", F.lit("event").alias("side"), F.when(value.rlike(r"^[0-9]+\z"), value.try_cast(EXACT)).alias("amount")).unionByName(
         table.select("tx_id", "block_timestamp", F.lit("table").alias("side"), F.col("token_amount").cast(EXACT).alias("amount")))
 
     def of(side: str, name: str) -> list[Column]:

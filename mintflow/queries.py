@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mintflow.functions.time import ts_literal
 from mintflow.operators.quality import report_failures
 from mintflow.operators.writes import write_table
-from mintflow.plans import analyses, archive, blocks, jobs, ledger, models, overview, quality, refresh, supply, trace, users, volume
+from mintflow.plans import analyses, archive, blocks, jobs, ledger, messages, models, overview, quality, refresh, supply, trace, users, volume
 from mintflow.session import state_root
 from mintflow.sources import Sources, load_sources as _load_sources
 from mintflow.spec import HUB
@@ -382,3 +382,12 @@ def gap_backfill(spark: SparkSession, root: str) -> DataFrame:
     """What changes in the published daily figures when a week that the feed had missed is filled in."""
     missed = [dt.date(2025, 3, 10) + dt.timedelta(days=n) for n in range(7)]
     return models.backfill(_src(spark, root), _fresh_folder(spark, "gap_backfill"), missed)
+
+
+def decoded_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every message decoded once, with the success of its transaction; the second batch decodes only what is new."""
+    src, folder = _src(spark, root), _fresh_folder(spark, "decoded_messages")
+    cut = _middle(src)
+    seen = src.within(end=cut, whole=())
+    messages.refresh_messages(seen, seen, folder, "first")
+    return messages.refresh_messages(src, src.within(start=cut, whole=()), folder, "second")

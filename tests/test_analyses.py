@@ -96,3 +96,13 @@ def test_audit_shows_copies_repeats_gaps_and_missing_transactions(spark):
     src = sources(spark, transactions=ok("t", "t"), block_events=day_seen(seen),
                   bridge_transfers=[moved, moved, bridge(unseen, "t", "uusdn", 3, "a", "b"), bridge(seen, "none", "uusdn", 2, "a", "b")])
     assert rows(analyses.volume_audit(src)) == [(D(2025, 3, 7), "USDN", "bridge", 20.0, 5.0, 2.0), (D(2025, 3, 8), "USDN", "bridge", 0.0, 3.0, 0.0)]
+
+
+def test_digits_before_a_line_feed_are_no_number(spark):
+    when = "2024-12-01 12:00"
+    odd = [{"denom": "uusdn", "amount": "12\n"}]
+    src = sources(spark, transactions=ok("t"), tx_messages=[message(HUB.send_msg, when, "t", from_address="hub1a", to_address="hub1b", amount=odd)],
+                  message_events=[event(HUB.cctp_mint_event, "amount", '"12\n"', when, "t")])
+    assert [r.reason for r in ledger.successful_transfers(src).collect()] == ["amount not a number"]
+    assert ledger.usdn_holders(src).count() == 0
+    assert rows(analyses.cctp_feed_reconcile(src)) == [(D(2024, 12, 1), "event_only", 1, 0.0, 0.0)]
