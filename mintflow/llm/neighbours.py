@@ -20,7 +20,7 @@ from mintflow.llm.tables import stored
 from mintflow.llm.vectors import matrix, usable, vector_size
 
 SAMPLE_ROWS = 8192
-MOST_PARTITIONS = 64
+LEAST_PARTITIONS, MOST_PARTITIONS = 4, 64
 PARTITION_ROWS = 3000
 GRAPH_DEGREE = 16
 RECALL = 0.95
@@ -137,8 +137,8 @@ def nearest_neighbours(
     partitions as find ``RECALL`` of the sample's neighbours.  Every row is indexed.
 
     Vectors that are null, zero, of another length than most or with null or non-finite
-    components, and rows without an id, take no part.  With no more than ``k`` other rows,
-    all are found.
+    components, and rows without an id, take no part.  A table too small to give each of
+    ``LEAST_PARTITIONS`` partitions ``k`` rows is one partition, so all its rows are found.
     """
     size = vector_size(vectors, vector_column)
 
@@ -149,7 +149,8 @@ def nearest_neighbours(
     rows, asked = clean(vectors), clean(queries)
     count = rows.count()
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").collect()
-    parts = 2 ** max(0, min(int(math.log2(MOST_PARTITIONS)), round(math.log2(max(count, 1) / PARTITION_ROWS))))
+    wanted = 2 ** round(math.log2(max(count, 1) / PARTITION_ROWS))
+    parts = max(LEAST_PARTITIONS, min(MOST_PARTITIONS, int(wanted))) if count > LEAST_PARTITIONS * k else 1
     router = Router(np.array([r[0] for r in sample], float), parts, k) if parts > 1 else None
 
     def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

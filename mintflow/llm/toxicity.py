@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintflow.llm.tables import stored
@@ -23,7 +23,6 @@ from mintflow.llm.words import slices
 
 #: Rows that the grammar's weights are learned from, at most, for label 1 and label 0.
 LEARN_TOXIC, LEARN_CLEAN = 10_000, 30_000
-CANDIDATE_TERMS = 20_000
 STEM_SIZES = (4, 5, 6)
 LEAST_EVIDENCE = 25.0  # likelihood ratio, as chi-squared
 LEAST_LOG_ODDS = 2.0
@@ -104,8 +103,9 @@ def text_features(text: str | None, lexicon: Lexicon) -> np.ndarray:
 def learn_lexicon(rows: DataFrame) -> Lexicon:
     """Insults, as words and as stems with varying ends, from ``rows(text, label)``.
 
-    Candidates are counted by the contexts that they occur in, so many copies of one
-    toxic text don't turn its other words into insults.
+    A term must occur in several contexts, so many copies of one toxic text don't turn its
+    other words into insults.  All terms are weighed; those that the labels prove are
+    collected, which the bounded number of ``rows`` limits.
     """
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,37 +124,40 @@ def learn_lexicon(rows: DataFrame) -> Lexicon:
     stems = words.select(stems.alias("term"), "contexts").dropna().groupBy("term").agg(F.sum("contexts").alias("contexts"), F.count("*").alias("words"))
     common = words.select(F.lit(False).alias("stem"), "term", "contexts").union(
         stems.where("words > 1").select(F.lit(True), "term", "contexts")
-    )
-    chosen = common.where("contexts > 2").orderBy(F.desc("contexts"), "term", "stem").limit(CANDIDATE_TERMS).collect()
-    whole, starts = {r.term for r in chosen if not r.stem}, {r.term for r in chosen if r.stem}
+    ).where("contexts > 2").select("stem", "term")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = Counter()
         for batch in slices(batches):
+            count = Counter()
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
                 own = set(TOKENS.findall((text or "").lower()))
-                count.update((False, w, label) for w in own & whole)
-                count.update((True, w, label) for w in {w[:n] for w in own for n in STEM_SIZES if len(w) >= n} & starts)
-                count[False, "", label] += 1
-        keys = list(count)
-        yield pa.record_batch({
-            "stem": pa.array([k[0] for k in keys], pa.bool_()), "term": pa.array([k[1] for k in keys], pa.string()),
-            "label": pa.array([k[2] for k in keys], pa.int32()), "docs": pa.array(list(count.values()), pa.int64()),
-        })
-
-    totals = rows.mapInArrow(counted, "stem boolean, term string, label int, docs long").groupBy("stem", "term", "label").sum("docs")
-    docs = {(stem, term, label): n for stem, term, label, n in totals.collect()}
-    toxic, clean = docs.get((False, "", 1), 0), docs.get((False, "", 0), 0)
-    found: dict[bool, dict[str, float]] = {False: {}, True: {}}
-    for stem, terms in ((False, whole), (True, starts)):
-        for term in terms:
-            a, b = docs.get((stem, term, 1), 0), docs.get((stem, term, 0), 0)
-            share = toxic / (toxic + clean)
-            evidence = 2 * sum(n * np.log(n / (p * (a + b))) for n, p in ((a, share), (b, 1 - share)) if n)
-            weight = np.log((a + 0.5) / (toxic + 1)) - np.log((b + 0.5) / (clean + 1))
-            if evidence >= LEAST_EVIDENCE and weight >= LEAST_LOG_ODDS:
-                found[stem][term] = float(weight)
-    return Lexicon(found[False], found[True])
+                count.update((False, w, label) for w in own)
+                count.update((True, w, label) for w in {w[:n] for w in own for n in STEM_SIZES if len(w) >= n})
+            keys = list(count)
+            yield pa.record_batch({
+                "stem": pa.array([k[0] for k in keys], pa.bool_()), "term": pa.array([k[1] for k in keys], pa.string()),
+                "label": pa.array([k[2] for k in keys], pa.int32()), "docs": pa.array(list(count.values()), pa.int64()),
+            })
+
+    size = dict(rows.groupBy("label").count().collect())
+    toxic, clean = size.get(1, 0), size.get(0, 0)
+    share = toxic / max(1, toxic + clean)
+
+    def of(label: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("label") == label, F.col("docs"))), F.lit(0)).cast("double")
+
+    def surprise(docs: str, expected: float) -> Column:
+        """A term's documents of one label times the log of how far they exceed their expected number."""
+        n = F.col(docs)
+        return F.when(n > 0, n * F.log(n / (expected * (F.col("toxic") + F.col("clean"))))).otherwise(0.0)
+
+    docs = rows.mapInArrow(counted, "stem boolean, term string, label int, docs long").groupBy("stem", "term").agg(of(1).alias("toxic"), of(0).alias("clean"))
+    weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
+    proven = (
+        docs.join(common, ["stem", "term"]).withColumn("weight", weight).where(F.col("weight") >= LEAST_LOG_ODDS)
+        .where(2 * (surprise("toxic", share) + surprise("clean", 1 - share)) >= LEAST_EVIDENCE).select("stem", "term", "weight").collect()
+    )
+    return Lexicon({r.term: r.weight for r in proven if not r.stem}, {r.term: r.weight for r in proven if r.stem})
 
 
 def fit_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:

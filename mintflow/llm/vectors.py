@@ -21,7 +21,7 @@ from mintflow.llm.components import connected_components, join_roots
 from mintflow.llm.tables import stored
 
 CELL_ROWS = 4000
-MOST_PIVOTS = 2048
+LEAST_PIVOTS, MOST_PIVOTS = 8, 2048
 TILE_ROWS = 4000
 STRIP_ROWS = 500
 CLOSE_CALL = 1e-9
@@ -59,7 +59,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float) -> DataFrame:
     rows = vectors.count()
     if not rows:
         return vectors.select("node", F.col("copies").alias("links"), F.col("node").alias("root"))
-    sample = vectors.orderBy(F.xxhash64("node")).limit(max(1, min(MOST_PIVOTS, rows // CELL_ROWS))).select("vector")
+    sample = vectors.orderBy(F.xxhash64("node")).limit(max(LEAST_PIVOTS, min(MOST_PIVOTS, rows // CELL_ROWS))).select("vector")
     pivots = unit(np.array([r[0] for r in sample.collect()], float))
     radius = math.sqrt(max(0.0, 2 - 2 * least_cosine)) + CLOSE_CALL
     apart = np.linalg.norm(pivots[:, None] - pivots[None], axis=2)
