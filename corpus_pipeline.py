@@ -1,6 +1,7 @@
 """Builds a training corpus from raw documents: filter, deduplicate, clean, mix, tokenize.
 
-Each stage takes the documents that the one before it kept, as a stored table.
+Each stage takes the documents that the one before it kept, as a stored table.  What a
+filter rejects is stored by key first: while that is small, whole documents needn't move.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     own = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.coalesce("text", F.lit("")))
     key = F.md5(own.cast("binary")).alias("key")
     known = docs.select("doc_id", key).join(labels, "doc_id").select("key", "quality")
-    rejected = score_quality(docs.select(key, "text"), known, "key").where(F.col("quality_score") < LEAST_QUALITY).select("key")
+    rejected = stored(score_quality(docs.select(key, "text"), known, "key").where(F.col("quality_score") < LEAST_QUALITY).select("key"))
     return packed(docs, key).join(rejected, "key", "left_anti").select("document.*")
 
 
@@ -38,11 +39,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null ids come last.  Of rows that repeat the smallest id, one stays.
     """
-    # numbered in the order of ids; the hash parts equal ones, so that any number of them sorts in many tasks
-    ordered = packed(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")))
-    rows = stored(ordered.withColumn("row", F.monotonically_increasing_id()))
+    rows = stored(packed(docs, "doc_id").withColumn("row", F.monotonically_increasing_id()))
     groups = simhash_groups(rows.select("row", "document.text"), shingle=3, max_bits=2, id_column="row")
-    return rows.join(groups.where("row <> component_id").select("row"), "row", "left_anti").select("document.*")
+    order = F.struct(F.isnull("doc_id"), "doc_id", "row")
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    copies = stored(rows.select("row").join(kept, "row", "left_anti"))
+    return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every text, as little-endian unsigned 32-bit integers, and a digest of what they decode to."""
-    encoded = encode_texts(docs, tokenizer_file()).select("doc_id", "source", "n_tokens", "tokens")
+    encoded = stored(encode_texts(docs, tokenizer_file()).select("doc_id", "source", "n_tokens", "tokens"))
     digest = F.sha2(F.col("decoded").cast("binary"), 256)
     return decode_tokens(encoded, tokenizer_file()).withColumn("decoded_sha256", digest).drop("decoded")
 
