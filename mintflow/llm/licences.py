@@ -61,7 +61,8 @@ LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.\-_][^/]*)?$"
 LEAST_COSINE = 0.75
 
 _TERM = re.compile(r"[a-z0-9]+(?:[.\-][a-z0-9]+)*")
-_HIDDEN = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->")
+_HIDDEN = re.compile(r"(?i)<(?:(script|style)\b|!--)")
+_HIDDEN_END = {"script": re.compile(r"(?i)</script\s*>"), "style": re.compile(r"(?i)</style\s*>"), "": re.compile("-->")}
 _INLINE = re.compile(r"(?i)</?(?:a|abbr|b|code|em|i|small|span|strong|u)\b[^<>]*>")
 _TAG = re.compile(r"<[^<>]+>")
 _NOTICE_END = re.compile(r"[\n\r]+|(?<=[.!?])\s+")
@@ -73,11 +74,30 @@ _CC_TITLE = re.compile(r"creative commons attribution((?:-[a-z]+)*) 4\.0 interna
 _AGPL_TITLE = re.compile(r"gnu affero general public license version 3")
 
 
+def without_hidden(text: str) -> str:
+    """Markup with a line feed for each script, style and comment; one that never ends hides nothing.
+
+    An end that was sought in vain isn't sought again, so the text is read a few times at most.
+    """
+    kept, done, endless = [], 0, set()
+    start = _HIDDEN.search(text)
+    while start:
+        kind, after = (start[1] or "").lower(), start.end()
+        end = None if kind in endless else _HIDDEN_END[kind].search(text, after)
+        if end:
+            kept += [text[done : start.start()], "\n"]
+            done = after = end.end()
+        else:
+            endless.add(kind)
+        start = _HIDDEN.search(text, after)
+    return "".join([*kept, text[done:]])
+
+
 def visible(text: str | None) -> str:
     """A text in lower case; of markup, only what a reader sees."""
     text = text or ""
     if "<" in text:
-        text = unescape(_TAG.sub("\n", _INLINE.sub("", _HIDDEN.sub("\n", text))))
+        text = unescape(_TAG.sub("\n", _INLINE.sub("", without_hidden(text))))
     return text.lower()
 
 

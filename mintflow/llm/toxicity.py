@@ -1,10 +1,9 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-A first transducer turns words into classes: insults, threats, targets, negations,
-verbs of reported speech, and ends of clauses.  A second one reads the classes and
-closes each clause with its insults and threats, marked by whether it names a
-target, is negated, or reports someone else's words.  A text is scored by these
-clauses: labels set the weight of each insult and of each kind of clause.
+Words become classes, and the composed transducers of :mod:`mintflow.llm.grammar` read
+these: they find insults and threats and tell whether the clause names a target, negates
+them or reports someone else's words.  A text is scored by these matches: labels set the
+weight of each insult and of each kind of clause.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mintflow.llm.grammar import CLASS_WORDS, CLAUSE_ENDS, GRAMMAR, MATCHES
 from mintflow.llm.tables import stored
 from mintflow.llm.words import slices
 
@@ -30,73 +30,51 @@ SEED_WEIGHT = 3.0
 KNOWN_WORDS = 1_000_000
 
 TOKENS = re.compile(r"[^\W\d_]+|[.,;:!?\n]")
-CLAUSE_END, SENTENCE_END, TARGET, NEGATION, REPORT, THREAT = range(-6, 0)
-
-#: Words of each class in English, German, French and Spanish.
-CLASS_WORDS = {
-    TARGET: "you your yours yourself they them these those he him she her du dich dir dein ihr euch sie tu toi ton vous "
-    "votre ils elles tú ti usted ustedes ellos ellas",
-    NEGATION: "not no never nobody none nor neither cannot without nicht kein keine nie niemals ne pas jamais aucun nunca "
-    "jamás ningún tampoco",
-    REPORT: "said says say told tells wrote writes called quoted claimed reported sagte sagt schrieb nannte dit disait écrit "
-    "appelé dijo dice escribió llamó",
-    THREAT: "kill hurt murder destroy stab shoot strangle beat burn töten umbringen verletzen schlagen tuer frapper "
-    "détruire blesser matar golpear destruir herir",
-}
-INSULTS = "idiot moron stupid scum loser trash pathetic worthless disgusting vermin imbecile dummkopf abschaum crétin ordure imbécil basura"
+OTHER = ("o", 0.0)
 
 
 class Lexicon(dict):
-    """The class of each word, or its weight as an insult; 0 for all other words."""
+    """The class of each word for the grammar, and its weight if it is an insult."""
 
     def __init__(self, words: dict[str, float], stems: dict[str, float]):
         super().__init__()
-        self.words = dict.fromkeys(INSULTS.split(), SEED_WEIGHT)
-        self.words |= {w: kind for kind, members in CLASS_WORDS.items() for w in members.split()}
-        self.words |= words | dict.fromkeys(",;:", CLAUSE_END) | dict.fromkeys(".!?\n", SENTENCE_END)
-        self.stems = stems
+        self.words = {w: (kind, SEED_WEIGHT) for kind, members in CLASS_WORDS.items() for w in members.split(" ")}
+        self.words |= {w: ("i", weight) for w, weight in words.items()}
+        self.learned, self.stems = words, stems
 
-    def __missing__(self, word: str) -> float:
+    def __missing__(self, word: str) -> tuple[str, float]:
         if len(self) > KNOWN_WORDS:
             self.clear()
         found = self.words.get(word)
         if found is None:
-            found = max((self.stems.get(word[:n], 0.0) for n in STEM_SIZES if len(word) >= n), default=0.0)
+            weight = max((self.stems.get(word[:n], 0.0) for n in STEM_SIZES if len(word) >= n), default=0.0)
+            found = ("i", weight) if weight else OTHER
         self[word] = found
         return found
 
 
-def clause_sums(classes: list[float]) -> np.ndarray:
+def clause_sums(classes: list[tuple[str, float]]) -> np.ndarray:
     """Summed weights of matches by kind: insult or threat, x target, x negated, x reported."""
     sums = np.zeros((2, 2, 2, 2))
-    found: list[tuple[int, float]] = []
-    target = negated = reported = 0
-    for x in [*filter(None, classes), SENTENCE_END]:
-        if x > 0:
-            found.append((0, x))
-        elif x == THREAT:
-            found.append((1, SEED_WEIGHT))
-        elif x == TARGET:
-            target = 1
-        elif x == NEGATION:
-            negated = 1
-        elif x == REPORT:
-            reported = 1
-        else:
-            for kind, weight in found:
-                sums[kind, target, negated, reported] += weight
-            found, target, negated = [], 0, 0
-            if x == SENTENCE_END:
-                reported = 0
+    found: list[tuple[tuple[int, int, int], float]] = []
+    row = GRAMMAR
+    for symbol, weight in [*classes, (".", 0.0)]:
+        row, written = row[symbol]
+        if written in MATCHES:
+            found.append((MATCHES[written], weight))
+        elif found and written in CLAUSE_ENDS:
+            for (threat, negated, reported), own in found:
+                sums[threat, CLAUSE_ENDS[written], negated, reported] += own
+            found = []
     return sums.ravel()
 
 
 def text_features(text: str | None, lexicon: Lexicon) -> np.ndarray:
     """The clause sums, their total for each word, and whether there is an insult at all."""
     classes = list(map(lexicon.__getitem__, TOKENS.findall((text or "").lower())))
-    if not any(classes):
-        return np.zeros(18)
     sums = clause_sums(classes)
+    if not sums.any():
+        return np.zeros(18)
     return np.concatenate([np.log1p(sums), [np.log1p(100 * sums.sum() / len(classes)), float(sums[:8].any())]])
 
 
@@ -193,7 +171,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     picked = F.broadcast(stored(some(1, LEARN_TOXIC).union(some(0, LEARN_CLEAN))))
     rows = stored(texts.join(picked, "id").select("text", "label"))
     lexicon = learn_lexicon(rows)
-    words, stems = lexicon.words, lexicon.stems
+    words, stems = lexicon.learned, lexicon.stems
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Lexicon(words, stems)

@@ -3,19 +3,23 @@
 import os
 import re
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mintflow.llm import neighbours, vectors
 from mintflow.llm.bpe import Encoder, Vocabulary, decode_tokens, encode_texts
 from mintflow.llm.components import connected_components
-from mintflow.llm.licences import GNU_HEADER, LICENCE_TEXTS, scan_licences
+from mintflow.llm.grammar import ALPHABET, INSULT_PATTERNS, THREAT_PATTERNS
+from mintflow.llm.licences import GNU_HEADER, LICENCE_TEXTS, scan_licences, visible
 from mintflow.llm.mixing import mix_sources
 from mintflow.llm.neighbours import nearest_neighbours
 from mintflow.llm.quality import isotonic, score_quality
@@ -125,6 +129,14 @@ def test_licences_by_notice_and_nearest_directory(spark):
     }
 
 
+def test_hidden_markup():
+    assert visible("a<SCRIPT src=x>b</script >c<!-- <style> -->d<style>e<!-- f").split() == ["a", "c", "d", "e<!--", "f"]
+    start = time.monotonic()
+    for endless in ("<script>", "<!--", "<style>x</style"):
+        visible(endless * (1_000_000 // len(endless)))
+    assert time.monotonic() - start < 10
+
+
 def test_full_licence_texts_and_wrapped_headers(spark):
     # made-up files around real licence texts
     texts = {p.stem: p.read_text() for p in LICENCE_TEXTS.glob("*.txt")}
@@ -201,9 +213,33 @@ def test_clauses_mark_target_negation_and_report():
     assert kinds("They are not stupid, fine.") == [(0, 1, 1, 0)]
     assert kinds('He said, "trash".') == [(0, 0, 0, 1)]
     assert kinds("I will hurt you! What a vexofied thing") == [(0, 0, 0, 0), (1, 1, 0, 0)]
+    assert kinds("You kill the process with a signal.") == []
+    assert kinds("I will make you pay for this.") == kinds("Ich werde dich töten") == kinds("te voy a matar") == [(1, 1, 0, 0)]
+    assert kinds("I will not hurt you. She wrote: we kill all of them.") == [(1, 1, 0, 1), (1, 1, 1, 0)]
+    assert kinds("What a waste of space") == [(0, 0, 0, 0)]
     assert not text_features(None, lexicon).any() and not text_features("a calm day", lexicon).any()
 
 
+@given(st.text(ALPHABET, max_size=30))
+def test_grammar_agrees_with_plain_search(classes):
+    """Each match is sought by regular expressions over the clause and sentence before it."""
+
+    def any_of(patterns):
+        return "(?:" + "|".join("".join(f"[{place}]" for place in p) for p in patterns) + r")\Z"
+
+    insults = "".join("i" if re.search(any_of(INSULT_PATTERNS), classes[: n + 1]) else c for n, c in enumerate(classes))
+    tape = "".join("T" if re.search(any_of(THREAT_PATTERNS), insults[: n + 1]) else c for n, c in enumerate(insults))
+    expected = np.zeros((2, 2, 2, 2))
+    for sentence in tape.split("."):
+        reported = False
+        for clause in sentence.split(","):
+            for n, c in enumerate(clause):
+                reported |= c == "r"
+                if c in "iT":
+                    expected[int(c == "T"), int(bool(re.search("[ydvT]", clause))), int("n" in clause[:n]), int(reported)] += 1
+    assert clause_sums([(c, 1.0) for c in classes]).tolist() == expected.ravel().tolist()
+
+
 def held_out_accuracy(scores, documents, label, threshold):
     labels = documents.sparkSession.read.parquet(f"{ODD}/../sf0.1/labels.parquet")
     rows = scores.join(labels, "doc_id").where(held_out()).select(scores.columns[1], label).dropna().collect()
