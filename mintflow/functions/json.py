@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _END = "_end"
 
@@ -44,8 +45,11 @@ def with_doc(df: DataFrame, text: str, fields: tuple[str, ...], *keep: str, name
     field reads the parsed column; after a plain projection the optimizer
     would push the predicate below it and substitute the whole parse into
     every reference (tens of parses per row).  A NULL body gives a NULL
-    ``name``; no row is added or dropped.
+    ``name``; no row is added or dropped.  A column that holds parsed bodies already is
+    taken as it is.
     """
+    if isinstance(df.schema[text].dataType, StructType):
+        return df.select(*keep, F.col(text).alias(name))
     return df.select(*keep, F.explode(_one_body(text, *fields)).alias(name))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 import warnings
 from functools import reduce
 
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintflow.operators import writes
-from mintflow.plans import blocks, quality, refresh, supply, users, volume
+from mintflow.plans import blocks, models, quality, supply, users, volume
+from mintflow.plans.prepared import prepared_sources
 from mintflow.sources import Sources
 from mintflow.spec import HUB, ChainSpec
 
@@ -93,19 +95,21 @@ def _row_counts(spark: SparkSession, out_root: str, names: list[str]) -> DataFra
 def build_all(src: Sources, out_root: str, as_of: dt.datetime, spec: ChainSpec = HUB) -> DataFrame:
     """Full refresh of every model, in dependency order, ignoring stored state.
 
+    Transactions and messages are first stored in the form that the models share.
     Tables are written under ``out_root``, the block counts partitioned by day and in
     files of at most ``ROWS_PER_FILE`` rows; the declared tests run on what was written.
     Returns ``(model, row_count)``; a strict-cast failure fails the job and leaves the
     tables that it didn't reach as they were.
     """
     spark = src.spark
-    frames = model_frames(src, as_of, spec)
-    for name in MODELS:
-        if name == "block_tx_counts_view":
-            writes.write_view(frames[name], name)
-        else:
-            partition_by = "block_date" if name in PARTITIONED else None
-            writes.write_table(frames[name], os.path.join(out_root, name), partition_by, ROWS_PER_FILE)
+    with prepared_sources(src, os.path.join(out_root, f"prepared-{uuid.uuid4().hex}"), spec) as own:
+        frames = model_frames(own, as_of, spec)
+        for name in MODELS:
+            if name == "block_tx_counts_view":
+                writes.write_view(frames[name], name)
+            else:
+                partition_by = "block_date" if name in PARTITIONED else None
+                writes.write_table(frames[name], os.path.join(out_root, name), partition_by, ROWS_PER_FILE)
     tests = quality.declared_tests({n: _stored(spark, out_root, n) for n in MODELS})
     failing = [f"{r.model} {r.test}: {r.failures}" for r in tests.where(F.col("failures") > 0).collect()]
     if failing:
@@ -113,35 +117,28 @@ def build_all(src: Sources, out_root: str, as_of: dt.datetime, spec: ChainSpec =
     return _row_counts(spark, out_root, MODELS)
 
 
-def daily_refresh(src: Sources, out_root: str, as_of: dt.datetime, spec: ChainSpec = HUB) -> DataFrame:
+def daily_refresh(src: Sources, arrived: Sources, out_root: str, as_of: dt.datetime, spec: ChainSpec = HUB) -> DataFrame:
     """The scheduled daily run over tables stored under ``out_root``.
 
-    Incremental models are refreshed (supply by carry refresh, block counts by
-    their write strategy), the rest rebuilt; then the declared tests run and the
-    partitions that the incremental writes changed are compacted in place.  Returns
+    ``src`` holds all rows known by now and ``arrived`` those that came since the last run;
+    for the first run, both are the same.  Daily models are summed again for the days that
+    arrived rows touch, block counts follow their write strategy, the rest is rebuilt; then
+    the declared tests run.  Block counts are compacted where they changed.  Returns
     ``(model, action, row_count)`` plus one row per failing test.
     """
     spark = src.spark
-    actions = {}
-    frames = model_frames(src, as_of, spec)
-    for name in MODELS:
+    models.refresh_models(src, arrived, out_root, f"{as_of:%Y%m%dT%H%M%S}", spec)
+    actions = dict.fromkeys([*models.FLOW_TABLES, *models.DAILY_MODELS], "incremental")
+    for name, strategy in INCREMENTAL_BLOCKS.items():
         path = os.path.join(out_root, name)
-        if name == "usdc_circulating_supply_daily":
-            refresh.refresh_supply(src, path, refresh.USDC, spec)
-            actions[name] = "incremental"
-        elif name == "usdn_circulating_supply":
-            refresh.refresh_supply(src, path, refresh.USDN, spec)
-            actions[name] = "incremental"
-        elif name in INCREMENTAL_BLOCKS:
-            blocks.refresh_block_tx_counts(src, path, INCREMENTAL_BLOCKS[name], as_of)
-            writes.compact(spark, path, "block_date", ROWS_PER_FILE, blocks.in_window(as_of, blocks.INCREMENTAL_DAYS))
-            actions[name] = "incremental"
-        elif name == "block_tx_counts_view":
-            writes.write_view(frames[name], name)
-            actions[name] = "view"
-        else:
-            writes.write_table(frames[name], path, "block_date" if name in PARTITIONED else None, ROWS_PER_FILE)
-            actions[name] = "rebuilt"
+        blocks.refresh_block_tx_counts(src, path, strategy, as_of)
+        writes.compact(spark, path, "block_date", ROWS_PER_FILE, blocks.in_window(as_of, blocks.INCREMENTAL_DAYS))
+        actions[name] = "incremental"
+    counts = blocks.block_tx_counts(src, as_of, blocks.INCREMENTAL_DAYS)
+    writes.write_view(counts, "block_tx_counts_view")
+    writes.write_table(counts, os.path.join(out_root, "block_tx_counts_table"), "block_date", ROWS_PER_FILE)
+    writes.write_table(supply.usdc_circulating_supply(src, spec, as_of), os.path.join(out_root, "usdc_circulating_supply"))
+    actions |= {"block_tx_counts_view": "view", "block_tx_counts_table": "rebuilt", "usdc_circulating_supply": "rebuilt"}
     tests = quality.declared_tests({n: _stored(spark, out_root, n) for n in MODELS})
     counts = _row_counts(spark, out_root, MODELS)
     action_df = spark.createDataFrame([(k, v) for k, v in actions.items()], "model string, action string")

@@ -295,8 +295,9 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     clock = run_clock(src)
     before = clock - dt.timedelta(days=1)
     out = _fresh_folder(spark, "daily_refresh")
-    jobs.daily_refresh(src.within(end=ts_literal(before)), out, before)
-    return jobs.daily_refresh(src, out, clock)
+    seen = src.within(end=ts_literal(before), whole=())
+    jobs.daily_refresh(seen, seen, out, before)
+    return jobs.daily_refresh(src, src.within(start=ts_literal(before), whole=()), out, clock)
 
 
 # Backfills.

@@ -110,6 +110,12 @@ class Sources:
             out._frames[name] = self._conform(df, name)
         return out
 
+    def with_stored(self, **frames: DataFrame) -> Sources:
+        """A copy that reads some tables in a form made for its jobs: fewer rows or columns, or parsed bodies."""
+        out = self.with_frames()
+        out._frames |= frames
+        return out
+
     def _where(self, time: Callable[[Column], Column], day: Callable[[Column], Column], whole: Sequence[str]) -> Sources:
         """A copy whose tables, but for those left ``whole``, hold only rows of these times, which lie on these days."""
         out = Sources(self.spark, self.root, day_column=self.day_column)

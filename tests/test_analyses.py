@@ -4,6 +4,9 @@ All addresses, ids and amounts are invented for the tests.
 """
 
 import datetime as dt
+from decimal import Decimal
+
+import pytest
 
 from mintflow.functions.time import ts_literal
 from mintflow.operators import writes
@@ -67,6 +70,15 @@ def test_holders_sum_every_movement(spark):
     assert rows(ledger.usdn_holders(src)) == [("hub1a", 5.0, 1), ("hub1b", 5.0, 1), ("hub1c", -2.0, 4), ("hub1d", 5.0, 1)]
 
 
+@pytest.mark.parametrize("bands", [2, 7, 300])
+def test_ranks_across_bands(spark, bands):
+    micro = [-5, 0, 0, 10**30, 10**30 + 1] + [7] * 300 + [n * n for n in range(300)]  # one balance is held by half of all
+    held = spark.createDataFrame([(f"hub1{n}", Decimal(x)) for n, x in enumerate(micro)], "address string, micro decimal(38,0)")
+    found = [(r.micro, r["rank"]) for r in ledger.ranked(held, bands).collect()]
+    assert sorted(found) == sorted((x, 1 + sum(y > x for y in micro)) for x in micro)
+    assert ledger.ranked(held.limit(0), bands).count() == 0
+
+
 def test_peg_takes_prices_in_order_of_time(spark):
     trades = [swap("2025-03-07 12:00", "t", "uusdn", "uusdc", 10, 9), swap("2025-03-07 10:00", "t", "uusdc", "uusdn", 11, 10),
               swap("2025-03-07 11:00", "t", "uusdn", "uusdc", 20, 20), swap("2025-03-07 11:00", "none", "uusdn", "uusdc", 1, 50)]

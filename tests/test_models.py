@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mintflow.functions.time import ts_literal
 from mintflow.operators import writes
-from mintflow.plans import archive, messages, models, supply, users, volume
+from mintflow.plans import archive, jobs, messages, models, supply, users, volume
 from mintflow.spec import HUB
 from tests.builders import sources, ts
 from tests.test_marts import M, bridge, cctp, coins, day_seen, event, message, swap
@@ -141,3 +141,19 @@ def test_messages_are_decoded_once_and_learn_of_late_transactions(spark, tmp_pat
         ("s", None, None, [(None, "5")], 2), (None, None, " T ", [("uusdn", "7"), (None, None), (None, "3")], 1), (None, None, None, [("x", None)], 1),
         *[(None, None, None, None, 1)] * 3]
     assert {(r.successes, r.successes_at_height) for r in late} == {(3, 1)}
+
+
+def test_daily_runs_and_full_build_agree(chain, tmp_path):
+    as_of = dt.datetime(2025, 3, 11, 8)
+    daily, full, cut = str(tmp_path / "daily"), str(tmp_path / "full"), ts_literal(dt.datetime(2025, 3, 10))
+    seen = chain.within(end=cut, whole=())
+    jobs.daily_refresh(seen, seen, daily, as_of - dt.timedelta(days=1))
+    report = jobs.daily_refresh(chain, chain.within(start=cut, whole=()), daily, as_of)
+    assert {r.model for r in report.collect()} == set(jobs.MODELS)
+    assert_current(chain, daily)
+    jobs.build_all(chain, full, as_of)
+    for name, build in FULL.items():
+        stored = writes.read_table(chain.spark, f"{full}/{name}")
+        assert rows(stored.select(*build(chain).columns)) == rows(build(chain)), name
+    assert rows(writes.read_table(chain.spark, f"{full}/usdc_circulating_supply")) == rows(
+        writes.read_table(chain.spark, f"{daily}/usdc_circulating_supply"))
