@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mintflow.functions.time import ts_literal
 from mintflow.operators.quality import report_failures
 from mintflow.operators.writes import write_table
-from mintflow.plans import analyses, archive, blocks, jobs, ledger, messages, models, overview, quality, refresh, supply, trace, users, volume
+from mintflow.plans import analyses, archive, blocks, flows, holdings, jobs, ledger, messages, models, overview, quality, refresh, supply, trace, users, volume
 from mintflow.session import state_root
 from mintflow.sources import Sources, load_sources as _load_sources
 from mintflow.spec import HUB
@@ -338,6 +338,22 @@ def usdn_holders(spark: SparkSession, root: str) -> DataFrame:
     return ledger.usdn_holders(_src(spark, root))
 
 
+def usdn_ownership(spark: SparkSession, root: str) -> DataFrame:
+    return holdings.usdn_ownership(_src(spark, root))
+
+
+def usdn_yield_shares(spark: SparkSession, root: str) -> DataFrame:
+    return holdings.usdn_yield_shares(_src(spark, root))
+
+
+def bridge_positions(spark: SparkSession, root: str) -> DataFrame:
+    return flows.bridge_positions(_src(spark, root))
+
+
+def organic_volume(spark: SparkSession, root: str) -> DataFrame:
+    return flows.organic_volume(ledger.transfers(_src(spark, root)))
+
+
 def usdn_peg_daily(spark: SparkSession, root: str) -> DataFrame:
     return analyses.usdn_peg_daily(_src(spark, root))
 

@@ -26,6 +26,7 @@ class ChainSpec:
     burn_event_old: str = "hub.fiattokenfactory.MsgBurn"
     burn_event_new: str = "circle.fiattokenfactory.v1.MsgBurn"
     cctp_mint_event: str = "circle.cctp.v1.MintAndWithdraw"
+    cctp_received_event: str = "circle.cctp.v1.MessageReceived"
     # USDN events: portal receipt (block event), portal send (message event), index update (block event).
     portal_in_event: str = "hub.dollar.portal.v1.MTokenReceived"
     portal_out_event: str = "hub.dollar.portal.v1.USDNTokenSent"
