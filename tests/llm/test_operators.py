@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -28,7 +29,7 @@ from mintflow.llm.sharding import shard_by_bytes
 from mintflow.llm.simhash import near_fingerprints, simhash_groups
 from mintflow.llm.substrings import _met_twice, remove_repeated_passages
 from mintflow.llm.toxicity import Lexicon, clause_sums, score_toxicity, text_features, TOKENS
-from mintflow.llm.vectors import embedding_groups
+from mintflow.llm.vectors import embedding_groups, near_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
@@ -356,3 +357,22 @@ def test_counters_met_by_several_blocks():
     sent = [np.unique(rng.integers(0, 1 << 28, 50_000, np.uint64) & ~np.uint64(0xFFF)) for _ in range(3)] + [np.zeros(0, np.uint64)]
     times = Counter(x for cells in sent for x in cells.tolist())
     assert [list(x) for x in _met_twice(sent)] == [[times[c] > 1 for c in cells.tolist()] for cells in sent]
+
+
+def test_vectors_near_many_borders_are_copied_in_small_batches(spark, monkeypatch):
+    """Random vectors lie near most borders between cells, so each is copied many times."""
+    tasks, map_in_arrow = {}, DataFrame.mapInArrow
+
+    def noted(df, task, schema, *more, **named):
+        tasks[schema] = task
+        return map_in_arrow(df, task, schema, *more, **named)
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", noted)
+    monkeypatch.setattr("mintflow.llm.vectors.COPIED_BYTES", 1000 * 8 * 8, raising=False)
+    monkeypatch.setattr("mintflow.llm.vectors.CELL_ROWS", 50)
+    values = np.random.default_rng(1).normal(size=(2000, 8)).astype("f4")
+    batch = pa.record_batch({"node": np.arange(2000), "copies": np.ones(2000, np.int64), "vector": pa.array(list(values))})
+    near_vectors(spark.createDataFrame(pa.Table.from_batches([batch])), 0.5)
+    tiles = list(next(task for schema, task in tasks.items() if "side" in schema)(iter([batch])))
+    assert sum(t.num_rows for t in tiles) > 10_000
+    assert max(t.num_rows for t in tiles) <= 1000
