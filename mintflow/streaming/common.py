@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mintflow.operators import writes
 from mintflow.sources import SOURCE_SCHEMAS, Sources, conform
@@ -36,6 +37,7 @@ def read_streams(spark: SparkSession, folders: dict[str, str], max_files_per_tri
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    spark.conf.set("spark.sql.streaming.join.stateFormatVersion", "3")  # one store for each partition of a join, not four
     frames = {}
     for name, folder in folders.items():
         conform(spark.read.option("mergeSchema", "false").parquet(folder), name)
@@ -55,6 +57,21 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, table, batch_id))
 
 
+def read_batch(spark: SparkSession, root: str, table: str, schema: str | StructType, batch_id: int) -> DataFrame:
+    """The rows of ``table`` that one micro-batch wrote."""
+    return spark.read.schema(schema).parquet(batch_folder(root, table, batch_id))
+
+
+def arrived(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """One micro-batch's rows, stored once under ``arrived`` and read back in the session ``spark``.
+
+    The stateful joins behind the batch don't run again for each use of its rows.  Their session
+    can't adapt to the amount of data, as their state has a fixed number of partitions; ``spark`` can.
+    """
+    write_batch(batch, root, "arrived", batch_id)
+    return read_batch(spark, root, "arrived", batch.schema, batch_id)
+
+
 def _stored(spark: SparkSession, root: str, table: str) -> tuple[list[int], dict[int, str]]:
     """Batch ids stored for ``table`` and its complete rollups as ``{upto: path}``."""
     jvm = spark._jvm

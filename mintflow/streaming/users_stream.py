@@ -4,8 +4,8 @@ Message legs are joined to successful transactions on (tx_id, block_height)
 with a stream-stream inner join; bridge, swap and portal legs need no join.
 Each micro-batch then updates two state tables stored under its batch id:
 
-* ``pairs``: the distinct (date, address) pairs not seen before, partitioned by
-  date, so the check against earlier batches reads only the batch's days;
+* ``pairs``: the distinct (date, address) pairs not seen before, in order of the
+  date, so the check against earlier batches reads only the range of the batch's days;
 * ``first``: addresses whose first day is new or earlier than before.
 
 From these it derives per-day deltas of active and new users (a late row that
@@ -27,7 +27,7 @@ from mintflow.operators.daily import by_day
 from mintflow.plans import users
 from mintflow.spec import HUB, ChainSpec
 from mintflow.streaming.common import (
-    batch_folder, publish, read_batches, read_result, read_streams, roll_up, rollup_due, write_batch,
+    arrived, publish, read_batch, read_batches, read_result, read_streams, roll_up, rollup_due, write_batch,
 )
 
 TABLES = ("bridge_transfers", "swaps", "block_events", "tx_messages", "transactions")
@@ -46,34 +46,38 @@ def activity_stream(src, spec: ChainSpec) -> DataFrame:
 
 def apply_batch(spark: SparkSession, batch: DataFrame, out_root: str, batch_id: int, rollup_every: int = 100) -> None:
     """Fold one micro-batch of pairs into the stored state and publish the table."""
-    # stored once: the stateful join behind the batch must not run again for each use below
-    fresh = batch.select("date", "address").distinct().checkpoint(eager=True)
-    days = [r[0] for r in fresh.select("date").distinct().collect()]
-    seen = read_batches(spark, out_root, "pairs", PAIR_SCHEMA, before=batch_id, partition_by="date").where(F.col("date").isin(days))
-    new_pairs = fresh.join(seen, ["date", "address"], "left_anti").checkpoint(eager=True)
-    new_first = new_pairs.groupBy("address").agg(F.min("date").alias("first_new"))
+    fresh = arrived(spark, batch.select("date", "address"), out_root, batch_id).distinct()
+    first, last = fresh.agg(F.min("date"), F.max("date")).first()
+    seen = read_batches(spark, out_root, "pairs", PAIR_SCHEMA, before=batch_id).where(F.col("date").between(first, last))
+    write_batch(_by_date(fresh.join(seen, ["date", "address"], "left_anti")), out_root, "pairs", batch_id)
+    new_pairs = read_batch(spark, out_root, "pairs", PAIR_SCHEMA, batch_id)
+    new_first = new_pairs.groupBy("address").agg(F.min("date").alias("first_day"))
     known = read_batches(spark, out_root, "first", FIRST_SCHEMA, before=batch_id).join(
         new_first.select("address"), "address", "left_semi").groupBy("address").agg(F.min("first_day").alias("first_old"))
-    moved = new_first.join(known, "address", "left").where(
-        F.col("first_old").isNull() | (F.col("first_new") < F.col("first_old"))).checkpoint(eager=True)
+    moved = new_first.join(known, "address", "left").where(F.col("first_old").isNull() | (F.col("first_day") < F.col("first_old")))
+    write_batch(moved, out_root, "first", batch_id)
+    moved = read_batch(spark, out_root, "first", f"{FIRST_SCHEMA}, first_old date", batch_id)
     deltas = reduce(DataFrame.unionByName, [
         new_pairs.groupBy("date").agg(F.count(F.lit(1)).alias("d_active")).withColumn("d_new", F.lit(0).cast("bigint")),
-        moved.select(F.col("first_new").alias("date"), F.lit(0).cast("bigint").alias("d_active"), F.lit(1).cast("bigint").alias("d_new")),
+        moved.select(F.col("first_day").alias("date"), F.lit(0).cast("bigint").alias("d_active"), F.lit(1).cast("bigint").alias("d_new")),
         moved.where(F.col("first_old").isNotNull()).select(
             F.col("first_old").alias("date"), F.lit(0).cast("bigint").alias("d_active"), F.lit(-1).cast("bigint").alias("d_new")),
     ])
-    new_pairs.write.mode("overwrite").partitionBy("date").parquet(batch_folder(out_root, "pairs", batch_id))
-    write_batch(moved.select("address", F.col("first_new").alias("first_day")), out_root, "first", batch_id)
     write_batch(_sum_deltas(deltas), out_root, "deltas", batch_id)
     upto = rollup_due(batch_id, rollup_every)
     if upto is not None:
-        roll_up(spark, out_root, "pairs", PAIR_SCHEMA, upto, lambda d: d.distinct(), partition_by="date")
+        roll_up(spark, out_root, "pairs", PAIR_SCHEMA, upto, lambda d: _by_date(d.distinct()))
         roll_up(spark, out_root, "first", FIRST_SCHEMA, upto,
                 lambda d: d.groupBy("address").agg(F.min("first_day").alias("first_day")))
         roll_up(spark, out_root, "deltas", DELTA_SCHEMA, upto, _sum_deltas)
     publish(_result(read_batches(spark, out_root, "deltas", DELTA_SCHEMA)), out_root)
 
 
+def _by_date(pairs: DataFrame) -> DataFrame:
+    """Pairs in files of good size, each in order of the date, so that a range of days is a part of each file."""
+    return pairs.hint("rebalance").sortWithinPartitions("date")
+
+
 def _sum_deltas(deltas: DataFrame) -> DataFrame:
     return deltas.groupBy("date").agg(F.sum("d_active").cast("bigint").alias("d_active"), F.sum("d_new").cast("bigint").alias("d_new"))
 

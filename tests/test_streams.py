@@ -69,3 +69,13 @@ def test_late_transaction_and_earlier_first_day(spark, tmp_path):
         query.processAllAvailable()
         query.stop()
         assert [tuple(r) for r in users_stream.result(spark, out).collect()] == published
+
+
+def test_batch_of_many_days_is_stored_in_few_files(spark, tmp_path):
+    days = [D(2025, 3, 1) + dt.timedelta(days=n) for n in range(60)]
+    for batch_id, name in enumerate(("a", "b", "a")):
+        pairs = spark.createDataFrame([(day, name) for day in days], "date date, address string")
+        users_stream.apply_batch(spark, pairs, str(tmp_path), batch_id)
+    assert len(list((tmp_path / "pairs").rglob("*.parquet"))) < 30
+    found = [tuple(r) for r in users_stream.result(spark, str(tmp_path)).collect()]
+    assert found == [(day, 2, 2 * (day == days[0]), 2) for day in reversed(days)]
