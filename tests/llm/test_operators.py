@@ -12,7 +12,6 @@ import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -361,18 +360,19 @@ def test_counters_met_by_several_blocks():
 
 def test_vectors_near_many_borders_are_copied_in_small_batches(spark, monkeypatch):
     """Random vectors lie near most borders between cells, so each is copied many times."""
-    tasks, map_in_arrow = {}, DataFrame.mapInArrow
+    values = np.random.default_rng(1).normal(size=(2000, 8)).astype("f4")
+    batch = pa.record_batch({"node": np.arange(2000), "copies": np.ones(2000, np.int64), "vector": pa.array(list(values))})
+    frame = spark.createDataFrame(pa.Table.from_batches([batch]))
+    tasks, map_in_arrow = {}, type(frame).mapInArrow
 
     def noted(df, task, schema, *more, **named):
         tasks[schema] = task
         return map_in_arrow(df, task, schema, *more, **named)
 
-    monkeypatch.setattr(DataFrame, "mapInArrow", noted)
+    monkeypatch.setattr(type(frame), "mapInArrow", noted)
     monkeypatch.setattr("mintflow.llm.vectors.COPIED_BYTES", 1000 * 8 * 8, raising=False)
     monkeypatch.setattr("mintflow.llm.vectors.CELL_ROWS", 50)
-    values = np.random.default_rng(1).normal(size=(2000, 8)).astype("f4")
-    batch = pa.record_batch({"node": np.arange(2000), "copies": np.ones(2000, np.int64), "vector": pa.array(list(values))})
-    near_vectors(spark.createDataFrame(pa.Table.from_batches([batch])), 0.5)
+    near_vectors(frame, 0.5)
     tiles = list(next(task for schema, task in tasks.items() if "side" in schema)(iter([batch])))
     assert sum(t.num_rows for t in tiles) > 10_000
     assert max(t.num_rows for t in tiles) <= 1000
