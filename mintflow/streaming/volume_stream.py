@@ -23,7 +23,7 @@ from mintflow.functions.time import since
 from mintflow.operators.daily import channel_sums, running_total, spine_fill
 from mintflow.plans import volume
 from mintflow.spec import HUB, ChainSpec
-from mintflow.streaming.common import publish, read_batches, read_result, read_streams, roll_up, rollup_due, write_batch
+from mintflow.streaming.common import arrived, publish, read_batches, read_result, read_streams, roll_up, rollup_due, write_batch
 
 TABLES = ("block_events", "cctp_transactions", "message_events", "bridge_transfers", "swaps", "tx_messages", "transactions")
 USDN_TABLES = ("block_events", "message_events", "bridge_transfers", "swaps", "tx_messages", "transactions")
@@ -70,7 +70,7 @@ def _start(
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         amount = F.when(F.col("check").isNotNull(), F.raise_error(F.col("check"))).otherwise(F.col("amount"))
-        deltas = batch.groupBy("date", "channel").agg(F.sum(amount).alias("amount")).withColumn("check", F.lit(None).cast("string"))
+        deltas = arrived(spark, batch, out_root, batch_id).groupBy("date", "channel").agg(F.sum(amount).alias("amount")).withColumn("check", F.lit(None).cast("string"))
         write_batch(deltas, out_root, "deltas", batch_id)
         upto = rollup_due(batch_id, rollup_every)
         if upto is not None:
