@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mintflow.operators.users import day_sketches
 from mintflow.plans import users
 from mintflow.spec import HUB, ChainSpec
-from mintflow.streaming.common import publish, read_batches, read_result, read_streams, roll_up, rollup_due, write_batch
+from mintflow.streaming.common import arrived, publish, read_batches, read_result, read_streams, roll_up, rollup_due, write_batch
 
 TABLES = ("bridge_transfers", "cctp_transactions", "tx_messages", "swaps", "transactions")
 SKETCH_SCHEMA = "date date, sketch binary"
@@ -41,7 +41,7 @@ def start(
     pairs = users.usdc_activity_pairs(src, spec)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(day_sketches(batch), out_root, "sketches", batch_id)
+        write_batch(day_sketches(arrived(spark, batch, out_root, batch_id)), out_root, "sketches", batch_id)
         upto = rollup_due(batch_id, rollup_every)
         if upto is not None:
             roll_up(spark, out_root, "sketches", SKETCH_SCHEMA, upto, _merge)
