@@ -114,7 +114,11 @@ def test_archive_is_read_by_day(chain, spark, tmp_path):
     assert rows(volume.usdc_daily_vol(stored)) == rows(volume.usdc_daily_vol(chain))
 
     def plan(df):
-        return df._jdf.queryExecution().executedPlan().toString()
+        spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # long paths would be cut
+        try:
+            return df._jdf.queryExecution().executedPlan().toString()
+        finally:
+            spark.conf.unset("spark.sql.maxMetadataStringLength")
 
     scans = [line for line in plan(volume.usdn_daily_vol(stored)).splitlines() if "FileScan" in line and "swaps" in line]
     assert scans and all("PartitionFilters: [isnotnull(day" in line and "2025-03-05" in line for line in scans)
