@@ -133,7 +133,8 @@ def write_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def _write(
-    df: DataFrame, path: str, kind: str, partition_by: str | None, rows_per_file: int, emptied: Iterable[object] = (), batch: str = ""
+    df: DataFrame, path: str, kind: str, partition_by: str | None, rows_per_file: int, emptied: Iterable[object] = (), batch: str = "",
+    spread: bool = True,
 ) -> str:
     """Store ``df`` as the next version; returns its folder."""
     spark = df.sparkSession
@@ -146,7 +147,7 @@ def _write(
     stream.close()
     for value in emptied:
         fs.mkdirs(_files(spark, f"{out}/{partition_by}={value}")[1])
-    if partition_by:
+    if partition_by and spread:
         df = df.hint("rebalance", partition_by)
     writer = df.write.mode("append").option("maxRecordsPerFile", rows_per_file)
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(out)
@@ -174,16 +175,18 @@ def _known(spark: SparkSession, path: str, batch: str) -> bool:
 
 
 def replace_partitions(
-    df: DataFrame, path: str, partition_by: str, rows_per_file: int = 0, emptied: Iterable[object] = (), batch: str = ""
+    df: DataFrame, path: str, partition_by: str, rows_per_file: int = 0, emptied: Iterable[object] = (), batch: str = "",
+    spread: bool = True,
 ) -> None:
     """Replace the stored partitions that ``df`` has rows for, all at once.
 
+    Without ``spread`` rows are written where they are, which spares a few rows in one task a shuffle.
     Partitions of the values ``emptied`` lose their rows.  ``df`` may read the same table.
     A ``batch`` is a name without dots or slashes; one that has been stored before changes nothing.
     """
     if not _known(df.sparkSession, path, batch):
         _make_room(df.sparkSession, path, partition_by, rows_per_file)
-        _write(df, path, "part", partition_by, rows_per_file, emptied, batch)
+        _write(df, path, "part", partition_by, rows_per_file, emptied, batch, spread)
 
 
 def add_rows(df: DataFrame, path: str, partition_by: str, rows_per_file: int = 0, batch: str = "") -> None:

@@ -11,8 +11,10 @@ restarts from zero.
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
+from decimal import localcontext
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +59,10 @@ def refresh_supply(
     def flows_from(first: dt.date | None) -> DataFrame:
         return _daily_flows(src.within(start=ts_literal(first)) if first else src, series, spec)
 
-    _refresh(src.spark, flows_from, target, series, lookback, mode, _newest(src.spark, target, lookback))
+    def first_days(first: dt.date) -> list[Row]:
+        return flows_from(first).orderBy("date").limit(lookback + 2).collect()
+
+    _refresh(src.spark, flows_from, first_days, target, series, lookback, mode, _newest(src.spark, target, lookback))
     return writes.read_table(src.spark, target)
 
 
@@ -75,14 +80,14 @@ def _newest(spark: SparkSession, target: str, lookback: int) -> list[Row] | None
 
 
 def _refresh(
-    spark: SparkSession, flows_from: Callable[[dt.date | None], DataFrame], target: str, series: SupplySeries,
-    lookback: int, mode: str, newest: list[Row] | None,
+    spark: SparkSession, flows_from: Callable[[dt.date | None], DataFrame], first_days: Callable[[dt.date], list[Row]],
+    target: str, series: SupplySeries, lookback: int, mode: str, newest: list[Row] | None, spread: bool = True,
 ) -> bool:
     """One refresh with the daily flows from a given day on (None: all of them); tells whether it wrote anything.
 
-    The flows of the first recomputed days are compared with the stored ones.  Only days
-    from the first difference on are written, each a partition of its own; a refresh that
-    finds nothing new writes nothing.
+    The flows of the first recomputed days, by ``first_days``, are compared with the stored
+    ones.  Only days from the first difference on are written, each a partition of its own; a
+    refresh that finds nothing new writes nothing.
     """
     if not newest:
         if mode == "restart" and newest is not None:
@@ -91,25 +96,32 @@ def _refresh(
         writes.write_table(full.where(F.lit(False)) if mode == "restart" else full, target, "date")
         return True
     last = newest[0]["date"]
-    if mode == "carry":
-        first = last - dt.timedelta(days=lookback)
-        before = [r["total_micro"] for r in newest if r["date"] < first]
-        opening = F.lit(before[0] if before else 0).cast(supply.MICRO)
-    elif mode == "restart":
-        first, opening = last + dt.timedelta(days=1), None
-    else:
+    if mode not in ("carry", "restart"):
         raise ValueError(f"unknown refresh mode {mode!r}")
-    flows = flows_from(first)
+    first = last - dt.timedelta(days=lookback) if mode == "carry" else last + dt.timedelta(days=1)
     stored = {r["date"]: [r[k] for k in series.kinds] for r in newest if r["date"] >= first}
-    found = {r["date"]: [r[k] for k in series.kinds] for r in flows.orderBy("date").limit(lookback + 2).collect()}
+    found = {r["date"]: [r[k] for k in series.kinds] for r in first_days(first)}
     if found == stored:
         return False
     changed = min(d for d in stored.keys() | found.keys() if stored.get(d) != found.get(d))
-    batch = supply.publish_supply(flows, series.kinds, opening).where(F.col("date") >= F.lit(changed))
-    writes.replace_partitions(batch, target, "date", emptied=stored.keys() - found.keys())
+    opening = None
+    if mode == "carry":
+        before = [r["total_micro"] for r in newest if r["date"] < changed]
+        opening = F.lit(before[0] if before else 0).cast(supply.MICRO)
+    batch = supply.publish_supply(flows_from(changed), series.kinds, opening)
+    writes.replace_partitions(batch, target, "date", emptied=stored.keys() - found.keys(), spread=spread)
     return True
 
 
+def _newest_after(newest: list[Row], found: list[Row]) -> list[Row]:
+    """The newest stored days after a refresh that found these sums from its first day on, balances included."""
+    days = [r for r in newest if r["date"] < found[0]["date"]]
+    with localcontext(prec=76):
+        for r in found:
+            days.insert(0, Row(**r.asDict(), total_micro=(days[0]["total_micro"] if days else 0) + r["net"]))
+    return days[:3]
+
+
 def replay_supply(
     src: Sources, target: str, series: SupplySeries, spec: ChainSpec = HUB, start: dt.date | None = None
 ) -> DataFrame:
@@ -117,21 +129,30 @@ def replay_supply(
 
     Days run from ``start`` (default: the first flow day) to the last flow day, days
     without a flow included.  The sources are read once: their sums by day, one row
-    each, are checkpointed, and every refresh takes its days from there.  The stored
-    days are read again after a refresh that changed them.  After a stop, the run
-    resumes from the last stored date: refreshing a day again gives the same table.
+    each, are checkpointed, and every refresh takes its days from there.  A refresh
+    continues the balance that the one before it stored, and most write a single row: they
+    run without a shuffle.  After a stop, the run resumes from the last stored date:
+    refreshing a day again gives the same table.
     """
     spark = src.spark
     daily = _daily_flows(src, series, spec).coalesce(1).checkpoint()
-    first, last = daily.agg(F.min("date"), F.max("date")).first()
-    day, newest = start or first, _newest(spark, target, 1)
-    if newest:
-        day = newest[0]["date"]
-    while last is not None and day <= last:
-        seen = daily.where(F.col("date") <= F.lit(day))
-        if _refresh(spark, lambda since: seen.where(F.col("date") >= F.lit(since)) if since else seen, target, series, 1, "carry", newest):
-            newest = _newest(spark, target, 1)
-        day += dt.timedelta(days=1)
+    sums = sorted(daily.where(F.col("date").isNotNull()).collect(), key=lambda r: r["date"])  # a short row for each day
+    newest = _newest(spark, target, 1)
+    if sums:
+        day = newest[0]["date"] if newest else start or sums[0]["date"]
+        while day <= sums[-1]["date"]:
+            seen = sums[: bisect_right(sums, day, key=lambda r: r["date"])]
+
+            def flows_from(first: dt.date | None) -> DataFrame:
+                return daily.where(F.col("date").between(first or sums[0]["date"], day))
+
+            def first_days(first: dt.date) -> list[Row]:
+                return seen[bisect_left(seen, first, key=lambda r: r["date"]) :]
+
+            if _refresh(spark, flows_from, first_days, target, series, 1, "carry", newest, False):
+                found = first_days(newest[0]["date"] - dt.timedelta(days=1)) if newest else seen
+                newest = _newest_after(newest or [], found) if found else []
+            day += dt.timedelta(days=1)
     if newest is None:
         writes.write_table(supply.publish_supply(daily, series.kinds), target, "date")
     return writes.read_table(spark, target)

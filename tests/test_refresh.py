@@ -85,6 +85,15 @@ def test_replay_refreshes_every_day_and_resumes_after_a_stop(spark, tmp_path, mo
     assert len(os.listdir(target)) == 1 + 4
 
 
+def test_replay_continues_balances_without_reading_them_back(spark, tmp_path, monkeypatch):
+    src, target, read = _usdn(spark), os.path.join(str(tmp_path), "r"), []
+    newest = refresh._newest
+    monkeypatch.setattr(refresh, "_newest", lambda *args: read.append(args) or newest(*args))
+    out = refresh.published(refresh.replay_supply(src, target, refresh.USDN), refresh.USDN)
+    assert _rows(out) == _rows(supply.usdn_circulating_supply(src))
+    assert len(read) == 1
+
+
 def test_refresh_writes_only_days_that_changed(spark, tmp_path):
     src, target = _usdn(spark), os.path.join(str(tmp_path), "t")
     refresh.refresh_supply(src.within(end=ts_literal(D(2025, 3, 4))), target, refresh.USDN)
