@@ -7,6 +7,7 @@ from itertools import permutations
 
 import pytest
 
+from mintflow.llm import pages
 from mintflow.llm.divergence import source_divergence
 from mintflow.llm.filters import audit_document_filters
 from mintflow.llm.pages import extract_main_text, page_blocks
@@ -45,6 +46,16 @@ def test_text_that_a_host_repeats_goes_unless_it_is_an_article(spark):
     assert main_texts(spark, ("http://a.example/1", MENU), ("http://a.example/2", MENU)) == [menu, menu]
 
 
+def test_a_host_of_any_size_gives_the_same_texts(spark, monkeypatch):
+    notes = [" ".join(f"note{n // 2}word{i}" for i in range(9)) for n in range(24)]  # each on two pages
+    site = [(f"http://a.example/{n}", f"<p>own {n}</p>{MENU}<article>text {n}</article><p>{note}</p><p>{n} ends</p>") for n, note in enumerate(notes)]
+    site += [("http://b.example/", f"<p>{notes[0]}</p>"), ("http://a.example/empty", None)]
+    whole = [f"own {n}\n\ntext {n}\n\n{n} ends" for n in range(24)] + [notes[0], ""]
+    assert main_texts(spark, *site) == whole
+    monkeypatch.setattr(pages, "BUNDLE_BYTES", 100)
+    assert main_texts(spark, *site) == whole
+
+
 def test_long_unclosed_markup_takes_linear_time():
     for start in ("<script>", "<!--", "<!", '<a x="', "<a x='y\" ", "<", "<p", "</", "<b>", "</b>", "<div class=a>"):
         page_blocks(start * (1_000_000 // len(start)))
