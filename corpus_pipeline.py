@@ -1,7 +1,8 @@
 """Builds a training corpus from raw documents: filter, deduplicate, clean, mix, tokenize.
 
-Each stage takes the documents that the one before it kept, as a stored table.  What a
-filter rejects is stored by key first: while that is small, whole documents needn't move.
+Each stage takes the documents that the one before it kept, as a stored table.  Documents go
+through the quality classifier with their scores, so they are never shuffled to meet them.
+Copies are stored by key first: while they are few, whole documents needn't move.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ def packed(docs: DataFrame, *columns: Column | str, without: str = "") -> DataFr
     return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != without)).alias("document"), *columns)
 
 
+def unpacked(rows: DataFrame, docs: DataFrame, new: dict[str, Column]) -> DataFrame:
+    """The columns of ``docs`` from packed ``rows``, those in ``new`` with new values."""
+    return rows.select(*((new[c] if c in new else F.col("document")[c]).alias(c) for c in docs.columns))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects, each row by its own text: ids may be null or repeated."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out()).select("doc_id", "quality")
@@ -30,8 +36,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     own = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.coalesce("text", F.lit("")))
     key = F.md5(own.cast("binary")).alias("key")
     known = docs.select("doc_id", key).join(labels, "doc_id").select("key", "quality")
-    rejected = stored(score_quality(docs.select(key, "text"), known, "key").where(F.col("quality_score") < LEAST_QUALITY).select("key"))
-    return packed(docs, key).join(rejected, "key", "left_anti").select("document.*")
+    scored = score_quality(packed(docs, key, "text", without="text"), known, "key", kept=("document", "text"))
+    return unpacked(scored.where(F.col("quality_score") >= LEAST_QUALITY), docs, {"text": F.col("text")})
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +60,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     new = {"text": text}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
-    return cleaned.select(*((new[c] if c in new else F.col("document")[c]).alias(c) for c in docs.columns))
+    return unpacked(cleaned, docs, new)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

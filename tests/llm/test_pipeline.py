@@ -38,6 +38,12 @@ def test_filters_judge_rows_of_null_and_repeated_ids(spark):
     assert sorted(map(tuple, found), key=str) == sorted([(3, text), (None, other), (3, third)], key=str)
 
 
+def test_quality_filter_moves_no_documents(spark):
+    docs = spark.read.parquet(f"{ODD}/documents.parquet")
+    plan = corpus_pipeline.good_quality(spark, docs, ODD)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan and "Join" not in plan
+
+
 def test_mixed_sources_meet_their_targets(spark):
     # made-up texts: source a wants more words than it has, b and c fewer
     rows = [(i, "five words in each text", "en", s, 23) for i, s in enumerate("a" * 100 + "b" * 300 + "c" * 400)]
