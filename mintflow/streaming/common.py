@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mintflow.operators import writes
+from mintflow.operators.success import successful_keys
 from mintflow.sources import SOURCE_SCHEMAS, Sources, conform
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+FACT, KEY, FREE = "fact", "key", "free"
 
 
 def read_streams(spark: SparkSession, folders: dict[str, str], max_files_per_trigger: int | None = None) -> Sources:
@@ -31,13 +32,7 @@ def read_streams(spark: SparkSession, folders: dict[str, str], max_files_per_tri
 
     Tables are read with their declared schemas; a column stored with another type
     fails the query.  What a folder already holds must have every declared column.
-
-    The joins keep all history as state, so it goes to RocksDB on the executors' disks
-    instead of their memory.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-    spark.conf.set("spark.sql.streaming.join.stateFormatVersion", "3")  # one store for each partition of a join, not four
     frames = {}
     for name, folder in folders.items():
         conform(spark.read.option("mergeSchema", "false").parquet(folder), name)
@@ -65,13 +60,54 @@ def read_batch(spark: SparkSession, root: str, table: str, schema: str | StructT
 def arrived(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     """One micro-batch's rows, stored once under ``arrived`` and read back in the session ``spark``.
 
-    The stateful joins behind the batch don't run again for each use of its rows.  Their session
-    can't adapt to the amount of data, as their state has a fixed number of partitions; ``spark`` can.
+    What is behind the batch doesn't run again for each use of its rows, and ``spark`` adapts
+    to the amount of data, which the session of a stream doesn't.
     """
     write_batch(batch, root, "arrived", batch_id)
     return read_batch(spark, root, "arrived", batch.schema, batch_id)
 
 
+def to_join(facts: DataFrame, transactions: DataFrame, keys: Sequence[str], free: DataFrame | None = None) -> DataFrame:
+    """One stream of ``facts``, the ``keys`` of successful transactions, and rows that are ``free`` of that check."""
+    parts = [(FACT, facts), (KEY, successful_keys(transactions, keys)), (FREE, free)]
+    marked = [df.withColumn("part", F.lit(name)) for name, df in parts if df is not None]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marked)
+
+
+def join_arrived(
+    spark: SparkSession, batch: DataFrame, root: str, batch_id: int, keys: Sequence[str], rollup_every: int,
+) -> DataFrame:
+    """Facts whose successful transaction is known since this micro-batch of :func:`to_join`, and its free rows.
+
+    Each fact meets each of its transactions once, in the batch that brings the later one.  All
+    are stored under ``joined``, so nothing is lost however late the other one comes.  Earlier
+    rows are read column by column; with ``block_height`` among the ``keys``, only the files
+    that have heights of this batch.
+    """
+    write_batch(batch, root, "joined", batch_id)
+    new = read_batch(spark, root, "joined", batch.schema, batch_id)
+    old = read_batches(spark, root, "joined", batch.schema, before=batch_id)
+    values = [c for c in batch.columns if c not in (*keys, "part")]
+
+    def part(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(F.col("part") == name).select(*keys, *(values if name == FACT else []))
+
+    old_facts, old_keys = part(old, FACT), part(old, KEY)
+    if "block_height" in keys:
+        height = F.col("block_height")
+        ranges = {r.part: r for r in new.groupBy("part").agg(F.min(height).alias("low"), F.max(height).alias("high")).collect()}
+        within = {p: height.between(ranges[p].low, ranges[p].high) if p in ranges else F.lit(False) for p in (FACT, KEY)}
+        old_facts, old_keys = old_facts.where(within[KEY]), old_keys.where(within[FACT])
+    upto = rollup_due(batch_id, rollup_every)
+    if upto is not None:
+        roll_up(spark, root, "joined", batch.schema, upto, lambda rows: rows.where(F.col("part") != FREE))
+    return reduce(DataFrame.unionByName, [
+        part(new, FACT).join(part(new, KEY).unionByName(old_keys), list(keys)).select(*values),
+        old_facts.join(part(new, KEY), list(keys)).select(*values),
+        new.where(F.col("part") == FREE).select(*values),
+    ])
+
+
 def _stored(spark: SparkSession, root: str, table: str) -> tuple[list[int], dict[int, str]]:
     """Batch ids stored for ``table`` and its complete rollups as ``{upto: path}``."""
     jvm = spark._jvm
@@ -93,7 +129,7 @@ def _stored(spark: SparkSession, root: str, table: str) -> tuple[list[int], dict
 
 
 def read_batches(
-    spark: SparkSession, root: str, table: str, schema: str, before: int | None = None, partition_by: str | None = None,
+    spark: SparkSession, root: str, table: str, schema: str | StructType, before: int | None = None, partition_by: str | None = None,
 ) -> DataFrame:
     """All stored rows of ``table`` from batches before ``before`` (all batches when None).
 
@@ -116,7 +152,7 @@ def read_batches(
 
 
 def roll_up(
-    spark: SparkSession, root: str, table: str, schema: str, upto: int,
+    spark: SparkSession, root: str, table: str, schema: str | StructType, upto: int,
     fold: Callable[[DataFrame], DataFrame], partition_by: str | None = None,
 ) -> None:
     """Store ``fold`` of the rows of all batches before ``upto`` as one rollup (skipped when one exists).

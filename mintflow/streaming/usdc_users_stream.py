@@ -1,7 +1,7 @@
 """Daily active, new and cumulative USDC users kept current from streams of chain facts.
 
 The seven USDC legs read as streams give home-address ``(date, address)``
-pairs; their success join on ``tx_id`` becomes a stream-stream inner join.
+pairs; they count once their successful transaction has arrived, too.
 Each micro-batch is folded into the stored pair, first-day and delta tables
 exactly as for USDN users (see :mod:`mintflow.streaming.users_stream`).
 """
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mintflow.plans import users
 from mintflow.spec import HUB, ChainSpec
 from mintflow.streaming import users_stream
-from mintflow.streaming.common import read_streams
+from mintflow.streaming.common import read_streams, to_join
 
 TABLES = ("bridge_transfers", "cctp_transactions", "tx_messages", "swaps", "transactions")
 
@@ -24,8 +24,8 @@ def start(
     spec: ChainSpec = HUB, max_files_per_trigger: int | None = None, rollup_every: int = 100,
 ) -> StreamingQuery:
     src = read_streams(spark, {t: folders[t] for t in TABLES}, max_files_per_trigger)
-    pairs = users.usdc_activity_pairs(src, spec)
-    return users_stream.start_pairs(spark, pairs, out_root, checkpoint, "usdc_dau_stream", rollup_every)
+    rows = to_join(users.usdc_activity_facts(src, spec).drop("channel"), src.transactions, ["tx_id"])
+    return users_stream.start_pairs(spark, rows, ["tx_id"], out_root, checkpoint, "usdc_dau_stream", rollup_every)
 
 
 def result(spark: SparkSession, out_root: str) -> DataFrame | None:

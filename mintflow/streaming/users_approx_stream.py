@@ -1,7 +1,7 @@
 """Approximate daily active USDC users kept current from streams, with mergeable sketches.
 
-The seven USDC legs are read as streams; the legs' success join becomes a
-stream-stream inner join with ``transactions``.  Each micro-batch turns its
+The seven USDC legs are read as streams and joined to successful ``transactions``
+in whichever order they arrive.  Each micro-batch turns its
 ``(date, address)`` pairs into one HyperLogLog sketch per day and stores the
 sketches under its batch id.  Sketches of the same day merge by union, so
 rollups union the stored sketches per day and the published table is the
@@ -18,7 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from mintflow.operators.users import day_sketches
 from mintflow.plans import users
 from mintflow.spec import HUB, ChainSpec
-from mintflow.streaming.common import arrived, publish, read_batches, read_result, read_streams, roll_up, rollup_due, write_batch
+from mintflow.streaming.common import (
+    join_arrived, publish, read_batches, read_result, read_streams, roll_up, rollup_due, to_join, write_batch,
+)
 
 TABLES = ("bridge_transfers", "cctp_transactions", "tx_messages", "swaps", "transactions")
 SKETCH_SCHEMA = "date date, sketch binary"
@@ -38,17 +40,18 @@ def start(
     spec: ChainSpec = HUB, max_files_per_trigger: int | None = None, rollup_every: int = 100,
 ) -> StreamingQuery:
     src = read_streams(spark, {t: folders[t] for t in TABLES}, max_files_per_trigger)
-    pairs = users.usdc_activity_pairs(src, spec)
+    rows = to_join(users.usdc_activity_facts(src, spec).drop("channel"), src.transactions, ["tx_id"])
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(day_sketches(arrived(spark, batch, out_root, batch_id)), out_root, "sketches", batch_id)
+        pairs = join_arrived(spark, batch, out_root, batch_id, ["tx_id"], rollup_every)
+        write_batch(day_sketches(pairs), out_root, "sketches", batch_id)
         upto = rollup_due(batch_id, rollup_every)
         if upto is not None:
             roll_up(spark, out_root, "sketches", SKETCH_SCHEMA, upto, _merge)
         publish(_result(read_batches(spark, out_root, "sketches", SKETCH_SCHEMA)), out_root)
 
     return (
-        pairs.writeStream.outputMode("append")
+        rows.writeStream.outputMode("append")
         .foreachBatch(emit)
         .option("checkpointLocation", checkpoint)
         .queryName("usdc_dau_approx_stream")

@@ -1,7 +1,7 @@
 """Daily active, new and cumulative USDN users kept current from streams of chain facts.
 
-Message legs are joined to successful transactions on (tx_id, block_height)
-with a stream-stream inner join; bridge, swap and portal legs need no join.
+Message legs are joined to successful transactions on (tx_id, block_height), in whichever
+order they arrive; bridge, swap and portal legs need no join.
 Each micro-batch then updates two state tables stored under its batch id:
 
 * ``pairs``: the distinct (date, address) pairs not seen before, in order of the
@@ -17,6 +17,7 @@ rollup (distinct pairs, earliest first day per address, summed deltas).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from mintflow.operators.daily import by_day
 from mintflow.plans import users
 from mintflow.spec import HUB, ChainSpec
 from mintflow.streaming.common import (
-    arrived, publish, read_batch, read_batches, read_result, read_streams, roll_up, rollup_due, write_batch,
+    arrived, join_arrived, publish, read_batch, read_batches, read_result, read_streams, roll_up, rollup_due, to_join, write_batch,
 )
 
 TABLES = ("bridge_transfers", "swaps", "block_events", "tx_messages", "transactions")
@@ -36,14 +37,6 @@ FIRST_SCHEMA = "address string, first_day date"
 DELTA_SCHEMA = "date date, d_active bigint, d_new bigint"
 
 
-def activity_stream(src, spec: ChainSpec) -> DataFrame:
-    """Streaming ``(date, address)`` pairs of the seven USDN legs: the batch definition over stream sources.
-
-    Its success join becomes a stream-stream inner join.
-    """
-    return users.usdn_activity_pairs(src, spec)
-
-
 def apply_batch(spark: SparkSession, batch: DataFrame, out_root: str, batch_id: int, rollup_every: int = 100) -> None:
     """Fold one micro-batch of pairs into the stored state and publish the table."""
     fresh = arrived(spark, batch.select("date", "address"), out_root, batch_id).distinct()
@@ -91,12 +84,16 @@ def _result(deltas: DataFrame) -> DataFrame:
 
 
 def start_pairs(
-    spark: SparkSession, pairs: DataFrame, out_root: str, checkpoint: str, name: str, rollup_every: int = 100,
+    spark: SparkSession, rows: DataFrame, keys: Sequence[str], out_root: str, checkpoint: str, name: str, rollup_every: int = 100,
 ) -> StreamingQuery:
-    """Fold a stream of ``(date, address)`` pairs into the stored state after every micro-batch."""
+    """Join a stream of activity and transactions on ``keys`` and fold its pairs into the stored state after every micro-batch."""
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(spark, join_arrived(spark, batch, out_root, batch_id, keys, rollup_every), out_root, batch_id, rollup_every)
+
     return (
-        pairs.writeStream.outputMode("append")
-        .foreachBatch(lambda batch, batch_id: apply_batch(spark, batch, out_root, batch_id, rollup_every))
+        rows.writeStream.outputMode("append")
+        .foreachBatch(emit)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .start()
@@ -108,7 +105,9 @@ def start(
     spec: ChainSpec = HUB, max_files_per_trigger: int | None = None, rollup_every: int = 100,
 ) -> StreamingQuery:
     src = read_streams(spark, {t: folders[t] for t in TABLES}, max_files_per_trigger)
-    return start_pairs(spark, activity_stream(src, spec), out_root, checkpoint, "usdn_dau_stream", rollup_every)
+    free, messages = (df.drop("channel") for df in users.usdn_activity_facts(src, spec))
+    keys = ("tx_id", "block_height")
+    return start_pairs(spark, to_join(messages, src.transactions, keys, free), keys, out_root, checkpoint, "usdn_dau_stream", rollup_every)
 
 
 def result(spark: SparkSession, out_root: str) -> DataFrame | None:

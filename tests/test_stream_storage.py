@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from mintflow.streaming import common
 from mintflow.streaming.common import batch_folder, read_batches, roll_up, rollup_due, write_batch
 
 SCHEMA = "date date, n bigint"
@@ -65,3 +67,21 @@ def test_partitioned_batches_read_with_their_day(spark, tmp_path):
     more.write.partitionBy("date").parquet(batch_folder(root, "pairs", 3))
     got = read_batches(spark, root, "pairs", schema, partition_by="date").where(F.col("date") == dt.date(2025, 1, 2))
     assert sorted(tuple(r) for r in got.collect()) == [("b", dt.date(2025, 1, 2)), ("c", dt.date(2025, 1, 2)), ("c", dt.date(2025, 1, 2))]
+
+
+@pytest.mark.parametrize("keys", [["tx_id"], ["tx_id", "block_height"]])
+def test_facts_meet_each_transaction_once_in_any_order(spark, tmp_path, keys):
+    """Made-up batches: a transaction comes later, earlier, twice, failed or never; a replayed batch changes nothing."""
+    fact, tx, free = "tx_id string, block_height long, n int", "tx_id string, block_height long, tx_code int", "n int"
+    batches = [
+        ([("late", 1, 1), ("twice", 2, 2), ("never", 9, 3)], [("early", 3, 0), ("twice", 2, 0)], [(10,)]),
+        ([("early", 3, 4), ("failed", 4, 5)], [("late", 1, 0), ("failed", 4, 1)], []),
+        ([("late", 1, 6)], [("twice", 2, 0)], [(11,)]),
+    ]
+    found = []
+    for batch_id in (0, 1, 1, 2):
+        facts, txs, others = (spark.createDataFrame(r, s) for r, s in zip(batches[batch_id], (fact, tx, free)))
+        rows = common.to_join(facts.select(*keys, "n"), txs, keys, others)
+        joined = common.join_arrived(spark, rows, str(tmp_path), batch_id, keys, rollup_every=2)
+        found.append(sorted(r.n for r in joined.collect()))
+    assert found == [[2, 10], [1, 4], [1, 4], [2, 6, 11]]

@@ -69,6 +69,7 @@ def test_late_transaction_and_earlier_first_day(spark, tmp_path):
         query.processAllAvailable()
         query.stop()
         assert [tuple(r) for r in users_stream.result(spark, out).collect()] == published
+    assert not os.path.exists(os.path.join(ckpt, "state"))  # history is stored once, not copied between executors
 
 
 def test_batch_of_many_days_is_stored_in_few_files(spark, tmp_path):
