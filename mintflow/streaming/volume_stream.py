@@ -1,9 +1,9 @@
 """Daily volume by channel of USDC or USDN kept current from streams of chain facts.
 
 The facts of legs that need a successful transaction are joined to
-successful transactions with a stream-stream inner join (no watermark: a fact
-waits in state until its transaction arrives, and a transaction that arrives
-first waits for its facts).  The join emits every matched pair once.  Each micro-batch sums its
+successful transactions in whichever order they arrive (no watermark: a fact
+waits in storage until its transaction arrives, and a transaction that arrives
+first waits for its facts).  Every matched pair counts once.  Each micro-batch sums its
 pairs per (day, channel) and stores these deltas under its batch id, together
 with the block-event days it saw; the published table is the deltas summed
 per day on the day spine, with running totals.  Every ``rollup_every``
@@ -23,7 +23,9 @@ from mintflow.functions.time import since
 from mintflow.operators.daily import channel_sums, running_total, spine_fill
 from mintflow.plans import volume
 from mintflow.spec import HUB, ChainSpec
-from mintflow.streaming.common import arrived, publish, read_batches, read_result, read_streams, roll_up, rollup_due, write_batch
+from mintflow.streaming.common import (
+    join_arrived, publish, read_batches, read_result, read_streams, roll_up, rollup_due, to_join, write_batch,
+)
 
 TABLES = ("block_events", "cctp_transactions", "message_events", "bridge_transfers", "swaps", "tx_messages", "transactions")
 USDN_TABLES = ("block_events", "message_events", "bridge_transfers", "swaps", "tx_messages", "transactions")
@@ -59,18 +61,17 @@ def _start(
     spark: SparkSession, src, checked: DataFrame, unchecked: DataFrame | None, channels: list[str], spine_start,
     out_root: str, checkpoint: str, name: str, rollup_every: int,
 ) -> StreamingQuery:
-    ok = src.transactions.where(F.col("tx_code") == 0).select("tx_id")
-    paired = checked.join(ok, "tx_id", "inner").select("date", "channel", "amount", "check")
-    if unchecked is not None:
-        paired = paired.unionByName(unchecked.select("date", "channel", "amount", "check"))
+    columns = ("date", "channel", "amount", "check")
     days = src.block_events.where(since(spine_start)).select(
         F.to_date("block_timestamp").alias("date"), F.lit(SPINE).alias("channel"),
         F.lit(None).cast("decimal(38,6)").alias("amount"), F.lit(None).cast("string").alias("check"))
-    rows = paired.unionByName(days)
+    free = days if unchecked is None else unchecked.select(*columns).unionByName(days)
+    rows = to_join(checked.select("tx_id", *columns), src.transactions, ["tx_id"], free)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         amount = F.when(F.col("check").isNotNull(), F.raise_error(F.col("check"))).otherwise(F.col("amount"))
-        deltas = arrived(spark, batch, out_root, batch_id).groupBy("date", "channel").agg(F.sum(amount).alias("amount")).withColumn("check", F.lit(None).cast("string"))
+        paired = join_arrived(spark, batch, out_root, batch_id, ["tx_id"], rollup_every)
+        deltas = paired.groupBy("date", "channel").agg(F.sum(amount).alias("amount")).withColumn("check", F.lit(None).cast("string"))
         write_batch(deltas, out_root, "deltas", batch_id)
         upto = rollup_due(batch_id, rollup_every)
         if upto is not None:
